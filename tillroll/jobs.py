@@ -120,7 +120,7 @@ def profit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     saved = _store(spark, source_dir, "reports").replace(batch.REPORT_BUILDERS[name](_summary_rows(spark, source_dir)), name)
-    return saved.orderBy(*reports.REPORT_ORDER[name])
+    return saved.orderBy(*reports.report_order(name))
 
 
 def profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

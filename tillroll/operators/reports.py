@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(38,2)"
 
-# Sort keys of each report, so a saved report can be read back in order.
-REPORT_ORDER = {
-    "profit_by_year": [F.col("year").asc_nulls_first()],
-    "profit_by_year_category": [F.col("year").asc_nulls_first(), F.col("category").asc_nulls_first()],
-    "profit_by_customer": [F.col("total_profit").desc_nulls_last(), F.col("customer_name").asc_nulls_first()],
-    "profit_by_customer_year": [F.col("customer_name").asc_nulls_first(), F.col("year").asc_nulls_first()],
+# Sort keys of each report as (column, descending), so a saved report can be
+# read back in order. Ascending keys put NULL first, descending keys last.
+REPORT_SORT_KEYS = {
+    "profit_by_year": [("year", False)],
+    "profit_by_year_category": [("year", False), ("category", False)],
+    "profit_by_customer": [("total_profit", True), ("customer_name", False)],
+    "profit_by_customer_year": [("customer_name", False), ("year", False)],
 }
 
 
+def report_order(name: str) -> list:
+    """Sort columns of report ``name``."""
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in REPORT_SORT_KEYS[name]]
+
+
 def profit_by_year(summary: DataFrame) -> DataFrame:
     """Total profit per order year, NULL year first, not rounded further."""
     return (

@@ -64,7 +64,7 @@ def write_reports(store: TableStore, tables: dict, summary: DataFrame) -> dict[s
     out = {}
     for name in REPORT_TABLES:
         saved = store.replace(REPORT_BUILDERS[name](summary), tables[name])
-        out[name] = saved.orderBy(*reports.REPORT_ORDER[name])
+        out[name] = saved.orderBy(*reports.report_order(name))
     return out
 
 
