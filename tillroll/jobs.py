@@ -239,3 +239,104 @@ def unparsable_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def unparsable_list_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """List-price texts that give no money value."""
     return diagnostics.unparsable_list_prices(raw_product_rows(spark, source_dir))
+
+
+# -- landing files ---------------------------------------------------------------
+
+from tillroll.operators import merge  # noqa: E402
+from tillroll.plans import landing  # noqa: E402
+from tillroll.sources import order_files as orders_json  # noqa: E402
+from tillroll.sources import price_lists, workbooks  # noqa: E402
+from tillroll.sources.tables import read_in_stored_order  # noqa: E402
+
+
+def order_json_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid typed records of every arrived JSON order file."""
+    return orders_json.order_json_load(_read(spark, source_dir, "order_files"))
+
+
+def order_json_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unreadable order files and ill-typed order records."""
+    return orders_json.order_json_rejects(_read(spark, source_dir, "order_files"))
+
+
+def order_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality report per arrived order file."""
+    return orders_json.order_file_audit(_read(spark, source_dir, "order_files"))
+
+
+def product_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows of every uploaded price list."""
+    return price_lists.product_csv_load(_read(spark, source_dir, "product_files"))
+
+
+def product_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price-list records that cannot become product rows."""
+    return price_lists.product_csv_rejects(_read(spark, source_dir, "product_files"))
+
+
+def product_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality report per uploaded price list."""
+    return price_lists.product_file_audit(_read(spark, source_dir, "product_files"))
+
+
+def customer_workbook_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every readable customer workbook, as customer-column text."""
+    return workbooks.customer_workbook_load(_read(spark, source_dir, "customer_workbooks"))
+
+
+def customer_workbook_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer workbooks that cannot be opened."""
+    return workbooks.customer_workbook_rejects(_read(spark, source_dir, "customer_workbooks"))
+
+
+def customer_workbook_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality report per uploaded customer workbook."""
+    return workbooks.customer_workbook_audit(_read(spark, source_dir, "customer_workbooks"))
+
+
+def landing_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header names seen per landing source, normalized, with file counts and whether known."""
+    from tillroll.operators.landing_audit import header_drift
+
+    return header_drift(
+        workbooks.workbook_headers(_read(spark, source_dir, "customer_workbooks")),
+        price_lists.price_list_headers(_read(spark, source_dir, "product_files")),
+        orders_json.order_file_headers(_read(spark, source_dir, "order_files")),
+    )
+
+
+def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the customer table with its merge with every readable workbook."""
+    merged = landing.merged_customers(spark, f"{_folder(source_dir)}/customers.parquet", _read(spark, source_dir, "customer_workbooks"))
+    return _store(spark, source_dir, "landing").replace(merged, "customers_merged")
+
+
+def product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the product catalog with its merge with every price list."""
+    merged = landing.merged_products(spark, f"{_folder(source_dir)}/products.parquet", _read(spark, source_dir, "product_files"))
+    return _store(spark, source_dir, "landing").replace(merged, "products_merged")
+
+
+def order_lines_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the new valid order records once each; the whole order-line table after the append."""
+    return landing.append_order_files(
+        spark, _store(spark, source_dir, "append"), _read(spark, source_dir, "order_lines"), _read(spark, source_dir, "order_files")
+    )
+
+
+def profit_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved profit summary brought up to date with appended order files."""
+    return landing.update_profit_summary(
+        spark,
+        _store(spark, source_dir, "append"),
+        _read(spark, source_dir, "order_lines"),
+        _read(spark, source_dir, "customers"),
+        _read(spark, source_dir, "products"),
+        _read(spark, source_dir, "order_files"),
+    )
+
+
+def landing_to_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge landing files, then audit, both layers and the reports; (table_name, row_count) per table."""
+    return landing.landing_to_reports_run(spark, _settings(spark, source_dir, "landing_to_reports_run"))

@@ -89,6 +89,17 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.version_path(name, latest))
 
+    def read_all_versions(self, name: str, schema) -> DataFrame:
+        """Union of every complete version of ``name`` (an append-only table).
+
+        ``schema`` is required because a version may hold no rows and so no
+        data file to infer it from. Gives an empty DataFrame when none exists.
+        """
+        paths = [self.version_path(name, v) for v in self.versions(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def commit_version(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as saved.
 
