@@ -340,3 +340,51 @@ def profit_summary_incremental(spark: SparkSession, source_dir: str) -> DataFram
 def landing_to_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge landing files, then audit, both layers and the reports; (table_name, row_count) per table."""
     return landing.landing_to_reports_run(spark, _settings(spark, source_dir, "landing_to_reports_run"))
+
+
+# -- streams ------------------------------------------------------------------------
+
+from tillroll.streaming import jobs as streams  # noqa: E402
+
+
+def order_files_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed order records emitted by the order-file stream, each once."""
+    return streams.order_files_stream(spark, f"{_folder(source_dir)}/order_files.parquet", _store(spark, source_dir, "streams"))
+
+
+def order_stream_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running profit per order year over the order-file stream."""
+    return streams.order_stream_profit_by_year(
+        spark, f"{_folder(source_dir)}/order_files.parquet", _store(spark, source_dir, "streams")
+    )
+
+
+def stream_enriched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arriving order records enriched with customer and product attributes."""
+    return streams.stream_enriched_orders(
+        spark,
+        f"{_folder(source_dir)}/order_files.parquet",
+        _read(spark, source_dir, "customers"),
+        _read(spark, source_dir, "products"),
+        _store(spark, source_dir, "streams"),
+    )
+
+
+def workbook_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table kept current by the workbook stream."""
+    return streams.workbook_stream_upsert(
+        spark,
+        f"{_folder(source_dir)}/customers.parquet",
+        f"{_folder(source_dir)}/customer_workbooks.parquet",
+        _store(spark, source_dir, "streams"),
+    )
+
+
+def price_list_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product catalog kept current by the price-list stream."""
+    return streams.price_list_stream_upsert(
+        spark,
+        f"{_folder(source_dir)}/products.parquet",
+        f"{_folder(source_dir)}/product_files.parquet",
+        _store(spark, source_dir, "streams"),
+    )
