@@ -133,7 +133,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def _column(name: str):
     position = F.array_position(F.col("header"), F.lit(name))
-    return F.when(position > 0, F.nullif(F.element_at(F.col("fields"), position.cast("int")), F.lit("")))
+    return F.when(position > 0, F.nullif(F.try_element_at(F.col("fields"), position.cast("int")), F.lit("")))
 
 
 def _classified(files: DataFrame) -> DataFrame:
