@@ -110,8 +110,10 @@ def _records_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 texts.append(text)
                 fields.append(parts)
                 headers.append(header)
+        if not names:
+            continue
         yield pd.DataFrame(
-            {"file_name": names, "uploaded_at": times, "line_number": lines, "record": texts, "fields": fields, "raw_header": headers}
+            {"file_name": names, "uploaded_at": pd.Series(times, dtype="datetime64[us]"), "line_number": lines, "record": texts, "fields": fields, "raw_header": headers}
         )
 
 

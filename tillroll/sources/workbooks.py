@@ -232,7 +232,11 @@ def _grid_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             emit(file_name, True, None, None, header, None)
             for number, cells in rows[1:]:
                 emit(file_name, True, None, number, header, cells)
-        yield pd.DataFrame(out)
+        if not out["file_name"]:
+            continue
+        frame = pd.DataFrame(out)
+        frame["uploaded_at"] = pd.Series(out["uploaded_at"], dtype="datetime64[us]")
+        yield frame
 
 
 def workbook_grid(workbooks: DataFrame) -> DataFrame:
@@ -287,7 +291,11 @@ def _rejects_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 times.append(uploaded_at)
                 reasons.append(UNREADABLE_FILE)
                 sizes.append(len(data))
-        yield pd.DataFrame({"file_name": names, "uploaded_at": times, "reason": reasons, "size_bytes": sizes})
+        if not names:
+            continue
+        yield pd.DataFrame(
+            {"file_name": names, "uploaded_at": pd.Series(times, dtype="datetime64[us]"), "reason": reasons, "size_bytes": sizes}
+        )
 
 
 def customer_workbook_audit(workbooks: DataFrame) -> DataFrame:
