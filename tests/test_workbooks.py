@@ -73,7 +73,8 @@ def _files(spark):
             (1, HEADER),
             (2, [("A", ("num", "5000000001")), ("B", ("shared", "1")), ("C", ("inline", " X@EXAMPLE.COM")), ("D", ("num", "5551234567.0")),
                  ("E", ("num", "2072")), ("F", ("bool", "1"))]),
-            (3, [("A", ("num", "7")), ("B", ("error", None)), ("D", ("num", "1.5"))]),
+            (3, [("A", ("num", "7")), ("B", ("error", None)), ("C", ("inline", "")), ("D", ("num", "1.5"))]),
+            (5, [("B", ("inline", ""))]),
             (4, [("A", None), ("B", None)]),
             (6, [("C", ("inline", "lonely@example.com"))]),
         ]],
@@ -97,7 +98,7 @@ def test_load_maps_headers_and_values(spark):
         "5000000001", "Ann Lee", " X@EXAMPLE.COM", "5551234567", "2072")
     assert first.address is None and first.segment is None
     second = rows[("good.xlsx", 3)]
-    assert (second.customer_id, second.customer_name, second.phone) == ("7", None, "1.5")
+    assert (second.customer_id, second.customer_name, second.email, second.phone) == ("7", None, None, "1.5")
     cover = rows[("cover.xlsx", 2)]
     assert cover.customer_id is None and cover.customer_name is None
 

@@ -11,7 +11,7 @@ Decoding rules: the first sheet in workbook order is read; its first row is
 the header. Cell values become text: shared and inline strings as stored
 (rich-text runs joined), numbers in their stored form with whole numbers
 written without a decimal point, booleans as 'TRUE' or 'FALSE', formula
-results as cached, and error cells as NULL. A row counts when at least one
+results as cached, and error cells and cells holding empty text as NULL. A row counts when at least one
 of its cells holds a value.
 """
 
@@ -152,22 +152,25 @@ def _cell_value(cell, shared: list[str]) -> tuple[bool, str | None]:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(_q("is"))
-        return (node is not None, None if node is None else _text_of(node))
+        text = None if node is None else _text_of(node)
+        # A cell holding empty text shows as empty, and empty cells are NULL.
+        return (bool(text), text or None)
     v = cell.find(_q("v"))
     raw = None if v is None else v.text
     if raw is None:
         return False, None
     if kind == "s":
         try:
-            return True, shared[int(raw)]
+            text = shared[int(raw)]
         except (ValueError, IndexError):
             return True, None
+        return (bool(text), text or None)
     if kind == "b":
         return True, "TRUE" if raw.strip() == "1" else "FALSE"
     if kind == "e":
         return True, None
     if kind in ("str", "d"):
-        return True, raw
+        return (raw != "", raw or None)
     return True, _number_text(raw)
 
 
