@@ -96,3 +96,33 @@ def test_incremental_summary_equals_full_recompute(spark):
     expected = Counter(tuple(r) for r in full.collect())
     assert Counter(tuple(r) for r in incremental.collect()) == expected
     assert Counter(tuple(r) for r in again.collect()) == expected
+
+
+def _split_landing(spark, source, target, time_column):
+    files = spark.read.parquet(source)
+    names = [r.file_name for r in files.select("file_name").orderBy(time_column, "file_name").collect()]
+    half = max(1, len(names) // 2)
+
+    def arrive(group):
+        files.where(F.col("file_name").isin(group)).coalesce(1).write.mode("append").parquet(target)
+
+    return names[:half], names[half:], arrive
+
+
+def test_stream_upserts_over_several_batches_equal_batch_upserts(spark, scratch):
+    folder = f"{data_dir()}/sf0.01"
+    store = TableStore(spark, f"{scratch}/out")
+    first, rest, arrive = _split_landing(spark, f"{folder}/customer_workbooks.parquet", f"{scratch}/wb", "uploaded_at")
+    # The later uploads arrive first, so folding must not depend on arrival order.
+    arrive(rest)
+    streams.workbook_stream_upsert(spark, f"{folder}/customers.parquet", f"{scratch}/wb", store)
+    arrive(first)
+    merged = streams.workbook_stream_upsert(spark, f"{folder}/customers.parquet", f"{scratch}/wb", store)
+    assert Counter(merged.collect()) == Counter(jobs.customer_upsert(spark, folder).collect())
+
+    first, rest, arrive = _split_landing(spark, f"{folder}/product_files.parquet", f"{scratch}/pl", "uploaded_at")
+    arrive(rest)
+    streams.price_list_stream_upsert(spark, f"{folder}/products.parquet", f"{scratch}/pl", store)
+    arrive(first)
+    catalog = streams.price_list_stream_upsert(spark, f"{folder}/products.parquet", f"{scratch}/pl", store)
+    assert Counter(catalog.collect()) == Counter(jobs.product_upsert(spark, folder).collect())

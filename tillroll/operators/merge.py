@@ -22,6 +22,10 @@ from tillroll.schema import CUSTOMER_COLUMNS, ORDER_LINE_COLUMNS, PRODUCT_COLUMN
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# Ordering of upload candidates: the greatest tuple wins.
+CUSTOMER_ORDER = ("uploaded_at", "file_name", "sheet_row")
+PRODUCT_ORDER = ("uploaded_at", "file_name", "line_number")
+
 
 def integer_key(text: Column) -> Column:
     """Key text as bigint when it is an integer after trimming, else NULL."""
@@ -29,20 +33,42 @@ def integer_key(text: Column) -> Column:
     return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
 
 
-def _upsert(base: DataFrame, updates: DataFrame, key: str, columns: tuple[str, ...], order_cols: tuple[str, ...]) -> DataFrame:
-    """Generic latest-wins upsert.
+def winners(updates: DataFrame, key: str, columns: tuple[str, ...], order_cols: tuple[str, ...]) -> DataFrame:
+    """The winning candidate per key: greatest ``order_cols`` tuple.
 
-    ``base`` holds the stored rows with ``_file`` and ``_row`` giving their
-    stored position. ``updates`` holds candidate rows with a bigint ``key``,
-    the value columns, ``header`` (names the file carries) and the ordering
-    columns; the greatest ``order_cols`` tuple wins per key.
+    ``updates`` holds a bigint ``key``, the value columns, ``header`` (names
+    the file carries) and the ordering columns. Returns key, ``_rank`` (the
+    winning ordering tuple) and ``_win`` (its values and header). ``max_by``
+    is partially aggregated on the map side, so a hot key is cheap.
     """
     value_cols = [c for c in columns if c != key]
     rank = F.struct(*[F.col(c) for c in order_cols])
-    winners = updates.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols], F.col("header")), rank).alias("_win")
+    return updates.groupBy(key).agg(
+        F.max(rank).alias("_rank"),
+        F.max_by(F.struct(*[F.col(c) for c in value_cols], F.col("header")), rank).alias("_win"),
     )
-    touched = winners.select(key)
+
+
+def fold_winners(previous: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    """Combine two winner tables; the result is the winner over both sets of candidates.
+
+    Taking a maximum is associative and commutative, so folding uploads in
+    any grouping or order gives the same winners as one pass over all of them.
+    """
+    both = new if previous is None else previous.unionByName(new)
+    return both.groupBy(key).agg(F.max("_rank").alias("_rank"), F.max_by("_win", "_rank").alias("_win"))
+
+
+def apply_winners(base: DataFrame, best: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """Replace the stored rows of every winning key by one row built from its winner.
+
+    ``base`` holds the stored rows with ``_file`` and ``_row`` giving their
+    stored position. A column the winner's file does not carry keeps the
+    value of the key's first stored row (NULL for a new key). Rows with a
+    NULL key or a key no file mentions are kept unchanged, repeats included.
+    """
+    value_cols = [c for c in columns if c != key]
+    touched = best.select(key)
     first_stored = (
         base.join(touched, key, "left_semi")
         .groupBy(key)
@@ -53,11 +79,36 @@ def _upsert(base: DataFrame, updates: DataFrame, key: str, columns: tuple[str, .
         carried = F.array_contains(F.col("_win.header"), F.lit(c))
         return F.when(carried, F.col(f"_win.{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
 
-    rebuilt = winners.join(first_stored, key, "left").select(*[F.col(key) if c == key else pick(c) for c in columns])
+    rebuilt = best.join(first_stored, key, "left").select(*[F.col(key) if c == key else pick(c) for c in columns])
     kept = base.join(touched, key, "left_anti").select(*columns)
     return kept.unionByName(rebuilt)
 
 
+def customer_candidates(workbook_rows: DataFrame) -> DataFrame:
+    """Workbook rows as upsert candidates: integer ids only, ordered by upload, file and row."""
+    return workbook_rows.select(
+        integer_key(F.col("customer_id")).alias("customer_id"),
+        *[F.col(c) for c in CUSTOMER_COLUMNS if c != "customer_id"],
+        F.col("norm_header").alias("header"),
+        "uploaded_at",
+        "file_name",
+        "sheet_row",
+    ).where(F.col("customer_id").isNotNull())
+
+
+def customer_winners(workbook_rows: DataFrame) -> DataFrame:
+    """Winning workbook row per customer id."""
+    return winners(customer_candidates(workbook_rows), "customer_id", CUSTOMER_COLUMNS, CUSTOMER_ORDER)
+
+
+def product_winners(price_list_rows: DataFrame) -> DataFrame:
+    """Winning price-list row per product id."""
+    updates = price_list_rows.select(*PRODUCT_COLUMNS, "header", "uploaded_at", "file_name", "line_number").where(
+        F.col("product_id").isNotNull()
+    )
+    return winners(updates, "product_id", PRODUCT_COLUMNS, PRODUCT_ORDER)
+
+
 def customer_upsert(stored: DataFrame, workbook_rows: DataFrame) -> DataFrame:
     """Merge workbook rows into the customer table, latest upload winning per id.
 
@@ -66,15 +117,7 @@ def customer_upsert(stored: DataFrame, workbook_rows: DataFrame) -> DataFrame:
     uploaded_at, sheet_row and norm_header. Rows whose id text is not an
     integer are ignored; ties break on file name, then sheet row.
     """
-    updates = workbook_rows.select(
-        integer_key(F.col("customer_id")).alias("customer_id"),
-        *[F.col(c) for c in CUSTOMER_COLUMNS if c != "customer_id"],
-        F.col("norm_header").alias("header"),
-        "uploaded_at",
-        "file_name",
-        "sheet_row",
-    ).where(F.col("customer_id").isNotNull())
-    return _upsert(stored, updates, "customer_id", CUSTOMER_COLUMNS, ("uploaded_at", "file_name", "sheet_row"))
+    return apply_winners(stored, customer_winners(workbook_rows), "customer_id", CUSTOMER_COLUMNS)
 
 
 def product_upsert(stored: DataFrame, price_list_rows: DataFrame) -> DataFrame:
@@ -83,14 +126,7 @@ def product_upsert(stored: DataFrame, price_list_rows: DataFrame) -> DataFrame:
     ``price_list_rows`` are loaded CSV rows with file_name, uploaded_at,
     line_number and header; the price stays text.
     """
-    updates = price_list_rows.select(*PRODUCT_COLUMNS, "header", "uploaded_at", "file_name", "line_number").where(
-        F.col("product_id").isNotNull()
-    )
-    return _upsert(stored, updates, "product_id", PRODUCT_COLUMNS, ("uploaded_at", "file_name", "line_number"))
-
-
-def _null_safe_key(cols: tuple[str, ...]) -> list[Column]:
-    return [F.col(c) for c in cols]
+    return apply_winners(stored, product_winners(price_list_rows), "product_id", PRODUCT_COLUMNS)
 
 
 def new_order_lines(existing: DataFrame, records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import day_first_date
 from tillroll.functions.money import order_price
 from tillroll.operators import cleaning, enrich, merge
-from tillroll.schema import ORDER_LINE_COLUMNS
+from tillroll.schema import CUSTOMER_COLUMNS, ORDER_LINE_COLUMNS, PRODUCT_COLUMNS
 from tillroll.sources import order_files as orders_json
 from tillroll.sources import price_lists, workbooks
 from tillroll.sources.store import TableStore
@@ -133,36 +133,43 @@ def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-WORKBOOK_ROW_DDL = (
-    "file_name string, uploaded_at timestamp_ntz, sheet_row int, norm_header array<string>, customer_id string, "
-    "customer_name string, email string, phone string, address string, segment string, country string, city string, "
-    "state string, postal_code string, region string"
-)
-PRICE_ROW_DDL = (
-    "file_name string, uploaded_at timestamp_ntz, line_number int, header array<string>, product_id bigint, "
-    "product_name string, category string, sub_category string, price_per_product string, state string"
-)
+def _fold_and_apply(
+    spark: SparkSession, store: TableStore, batch_winners: DataFrame, batch_id: int, key: str, columns, stored: str, table: str
+) -> None:
+    """Fold a micro-batch's winners into the saved winners, then rebuild the merged table.
+
+    Winners are saved per micro-batch id: version ``n`` holds the winners
+    over batches ``0..n``. A replayed batch overwrites its own version, so
+    a restart never folds a batch twice; a later batch always starts from the
+    newest complete version below its own id.
+    """
+    name = f"{table}_winners"
+    earlier = [v for v in store.versions(name) if v < batch_id]
+    previous = spark.read.schema(batch_winners.schema).parquet(store.version_path(name, earlier[-1])) if earlier else None
+    folded = merge.fold_winners(previous, batch_winners, key)
+    folded.write.mode("overwrite").parquet(store.version_path(name, batch_id))
+    best = spark.read.schema(batch_winners.schema).parquet(store.version_path(name, batch_id))
+    store.commit_version(merge.apply_winners(read_in_stored_order(spark, stored), best, key, columns), table)
 
 
 def workbook_stream_upsert(spark: SparkSession, customers: str, customer_workbooks: str, store: TableStore) -> DataFrame:
     """Keep the customer table current as workbooks arrive.
 
-    Each micro-batch decodes its workbooks and saves their rows (and the
-    unreadable files) under its batch id, then rebuilds the customer table
-    as the upsert of the stored customers with *all* rows saved so far and
-    commits it as a new version. The result depends only on which workbooks
-    have arrived, not on how they were cut into micro-batches or how often the
-    job restarted.
+    Each micro-batch decodes its workbooks, records unreadable ones, folds the
+    winning row per customer id into the saved winners (a table with one row
+    per updated id, so its size is bounded by the customer table, not by the
+    rows landed), and rebuilds the customer table from the stored customers
+    and those winners as a new version. The result depends only on which
+    workbooks have arrived, not on micro-batch boundaries or restarts.
     """
     stream = landing_stream(spark, customer_workbooks)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        workbooks.workbook_rows(batch).write.mode("overwrite").parquet(_batch_path(store, "workbook_rows", batch_id))
         workbooks.customer_workbook_rejects(batch).write.mode("overwrite").parquet(
             _batch_path(store, "workbook_rejects", batch_id)
         )
-        rows = store.read_all_versions("workbook_rows", _ddl(spark, WORKBOOK_ROW_DDL))
-        store.commit_version(merge.customer_upsert(read_in_stored_order(spark, customers), rows), "customers")
+        batch_winners = merge.customer_winners(workbooks.workbook_rows(batch))
+        _fold_and_apply(spark, store, batch_winners, batch_id, "customer_id", CUSTOMER_COLUMNS, customers, "customers")
 
     _run(stream.writeStream.foreachBatch(write_batch), store.path("_checkpoints/workbook_stream_upsert"))
     latest = store.read_latest("customers")
@@ -177,10 +184,9 @@ def price_list_stream_upsert(spark: SparkSession, products: str, product_files:
     stream = landing_stream(spark, product_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        price_lists.price_list_rows(batch).write.mode("overwrite").parquet(_batch_path(store, "price_list_rows", batch_id))
         price_lists.product_csv_rejects(batch).write.mode("overwrite").parquet(_batch_path(store, "price_list_rejects", batch_id))
-        rows = store.read_all_versions("price_list_rows", _ddl(spark, PRICE_ROW_DDL))
-        store.commit_version(merge.product_upsert(read_in_stored_order(spark, products), rows), "products")
+        batch_winners = merge.product_winners(price_lists.price_list_rows(batch))
+        _fold_and_apply(spark, store, batch_winners, batch_id, "product_id", PRODUCT_COLUMNS, products, "products")
 
     _run(stream.writeStream.foreachBatch(write_batch), store.path("_checkpoints/price_list_stream_upsert"))
     latest = store.read_latest("products")
