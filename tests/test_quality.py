@@ -7,6 +7,7 @@ import pytest
 from tillroll.operators import quality
 from tillroll.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
 
+# Made-up sources for the test, with known NULLs and repeated keys.
 CUSTOMER_ROWS = [
     (1, "Alice", "a@x.com", "123", "Addr1"),
     (2, None, "b@x.com", "456", "Addr2"),

@@ -13,10 +13,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, diagnostics, enrich, quality, reports
-from tillroll.plans import batch
+from tillroll.operators.landing_audit import header_drift
+from tillroll.plans import batch, landing
+from tillroll.schema import SALES_SOURCES
 from tillroll.settings import Settings
+from tillroll.sources import order_files as orders_json
+from tillroll.sources import price_lists, workbooks
 from tillroll.sources.store import TableStore, work_root
 from tillroll.sources.tables import read_source
+from tillroll.streaming import jobs as streams
 
 
 def _folder(source_dir: str) -> str:
@@ -193,8 +198,6 @@ def approx_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_layer_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality report applied to the raw layer."""
-    from tillroll.schema import SALES_SOURCES
-
     frames = {
         "customers": raw_customer_rows(spark, source_dir),
         "products": raw_product_rows(spark, source_dir),
@@ -243,11 +246,6 @@ def unparsable_list_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- landing files ---------------------------------------------------------------
 
-from tillroll.operators import merge  # noqa: E402
-from tillroll.plans import landing  # noqa: E402
-from tillroll.sources import order_files as orders_json  # noqa: E402
-from tillroll.sources import price_lists, workbooks  # noqa: E402
-from tillroll.sources.tables import read_in_stored_order  # noqa: E402
 
 
 def order_json_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,8 +295,6 @@ def customer_workbook_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header names seen per landing source, normalized, with file counts and whether known."""
-    from tillroll.operators.landing_audit import header_drift
-
     return header_drift(
         workbooks.workbook_headers(_read(spark, source_dir, "customer_workbooks")),
         price_lists.price_list_headers(_read(spark, source_dir, "product_files")),
@@ -344,7 +340,6 @@ def landing_to_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------------
 
-from tillroll.streaming import jobs as streams  # noqa: E402
 
 
 def order_files_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,8 +90,16 @@ def top_customers_by_profit(by_customer: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows for a quick look; reads only as many partitions as needed."""
+def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """``n`` rows for a quick look.
+
+    Without ``order_by`` any ``n`` rows are returned and only as many
+    partitions as needed are read. With it, the first ``n`` in that order
+    are returned through a top-k (each partition keeps its best ``n``), not a
+    full sort.
+    """
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
     return df.limit(n)
 
 
