@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm import hashing
 from tillroll.sources.tables import read_source
@@ -76,16 +77,16 @@ def fit(labelled: DataFrame) -> Classifier:
 
 
 def identify_languages(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add lang_pred and score to rows that have doc_id, text and held_out.
+    """Add lang_pred and score to each row by its text alone.
 
     lang_pred is a learned language, or `und` with a score of 0 if the text is null or has no letter, or if
-    nothing was learned. score lies between 0 and 1. Only the text counts. Columns other than doc_id, text and
-    held_out are left out.
+    nothing was learned. score lies between 0 and 1. Columns of the input with one of these names are replaced.
     """
+    kept = F.struct(*(name for name in documents.columns if name not in ("lang_pred", "score"))).alias("row")
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return documents.select("doc_id", "text", "held_out", lettered).mapInArrow(
-        lambda batches: _classify(batches, classifier), "doc_id long, text string, held_out boolean, lang_pred string, score double"
-    )
+    rows = documents.select(kept, "text", lettered)
+    schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(lambda batches: _classify(batches, classifier), schema).select("row.*", "lang_pred", "score")
 
 
 def _strings(text: np.ndarray) -> np.ndarray:
@@ -125,8 +126,7 @@ def _classify(batches: Iterator[pa.RecordBatch], classifier: Classifier) -> Iter
             likely = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
             best[lettered] = values.argmax(axis=1)
             score[lettered] = 1 / likely.sum(axis=1)
-        columns = [batch["doc_id"], batch["text"], batch["held_out"], pa.array(languages[best], pa.string()), pa.array(score)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "held_out", "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages[best], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
 
 
 def _scores(texts: list[np.ndarray], weights: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm import hashing
 from tillroll.llm.repeated_passages import covered_spans
@@ -38,8 +39,8 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
 def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove each run of 50 bytes or more that also occurs in a document with a smaller doc_id.
 
-    Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the
-    bytes left). With `whole_characters`, a run's ends move inwards to whole characters, so
+    Returns each row with n_bytes, n_removed, n_spans (removed runs) and kept (the bytes left) in place of its
+    text and of columns with these names. With `whole_characters`, a run's ends move inwards to whole characters, so
     that `kept` is valid text. A null text has no bytes. A row without doc_id keeps all its bytes and
     takes none from others; rows that share a doc_id take none from each other.
     """
@@ -57,7 +58,11 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _remove(batches, whole_characters)
 
-    return texts.join(repeated, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    others = F.struct(*(name for name in documents.columns if name not in ("text", "n_bytes", "n_removed", "n_spans", "kept"))).alias("row")
+    rows = documents.select(others, "doc_id", "text").join(repeated, "doc_id", "left")
+    added = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    schema = T.StructType([rows.schema["row"], *added, T.StructField("kept", T.BinaryType())])
+    return rows.mapInArrow(remove, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def _repeats_of_different_pieces(holders: DataFrame) -> DataFrame:
@@ -195,7 +200,7 @@ def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterat
             removed.append(len(data) - len(kept[-1]))
             counts.append(len(spans))
         numbers = [pa.array(column, pa.int64()) for column in (sizes, removed, counts)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *numbers, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.RecordBatch.from_arrays([batch["row"], *numbers, pa.array(kept, pa.binary())], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _repeated_windows(text: np.ndarray, keys: np.ndarray, windows: np.ndarray) -> np.ndarray:
