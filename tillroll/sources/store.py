@@ -17,6 +17,9 @@ Two write modes are offered:
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "version="
@@ -27,8 +30,9 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
 
     An explicit ``root`` wins; otherwise ``spark.checkpoint.dir`` from the
     session's configuration, then the checkpoint folder set on the running
-    context. Raises when none is set, rather than falling back to a folder on
-    one machine that other executors cannot see.
+    context. When none is set, a session that runs on this machine alone gets a
+    temporary folder as its checkpoint folder; on a cluster, where executors
+    could not see such a folder, this raises.
     """
     if root:
         return root.rstrip("/")
@@ -38,6 +42,9 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError(
         "No shared folder for job output: pass a root, or set spark.checkpoint.dir "
         "to a folder every executor can reach."
