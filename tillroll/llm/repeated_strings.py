@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tillroll.llm import hashing
 from tillroll.llm.repeated_passages import covered_spans
-from tillroll.llm.shared_seeds import list_rows, member, shared_seeds
+from tillroll.llm.shared_seeds import list_rows, long_lists, member, shared_seeds
 from tillroll.llm.storage import saved
 from tillroll.sources.tables import read_source
 
@@ -46,11 +46,12 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     """
     texts = documents.select("doc_id", "text")
     near = texts.join(saved(shared_seeds(texts, _seeds), "document-seeds"), "doc_id")
-    pieces = saved(near.mapInArrow(_cut, "doc_id long, seed long, piece_key long, piece binary"), "pieces")
-    holders = pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
-    holders = saved(holders, "distinct-pieces")
-    copied = pieces.join(holders.drop("piece"), ["seed", "piece_key"]).where("doc_id > first").select("doc_id", "piece_key", F.lit(-1).cast("long").alias("windows"))
-    repeated = copied.union(_repeats_of_different_pieces(holders))
+    cut = saved(near.mapInArrow(_cut, "doc_id long, seeds array<long>, piece_keys array<long>"), "pieces")
+    pieces = cut.select("doc_id", F.explode(F.arrays_zip("seeds", "piece_keys")).alias("piece"))
+    pieces = pieces.select("doc_id", F.col("piece.seeds").alias("seed"), F.col("piece.piece_keys").alias("piece_key"))
+    holders = saved(pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first")), "distinct-pieces")
+    copied = pieces.join(holders, ["seed", "piece_key"]).where("doc_id > first").select("doc_id", "piece_key", F.lit(-1).cast("long").alias("windows"))
+    repeated = copied.union(_repeats_of_different_pieces(holders, texts))
     repeated = repeated.groupBy("doc_id", "piece_key").agg(F.bit_or("windows").alias("windows"))
     repeated = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("piece_key", "windows"))).alias("found"))
     repeated = saved(repeated.select("doc_id", "found.piece_key", "found.windows"), "repeated-pieces")
@@ -65,10 +66,13 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     return rows.mapInArrow(remove, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _repeats_of_different_pieces(holders: DataFrame) -> DataFrame:
+def _repeats_of_different_pieces(holders: DataFrame, texts: DataFrame) -> DataFrame:
     """Windows that pieces of one seed share without being equal: doc_id, piece_key, windows."""
     sizes = holders.groupBy("seed").agg(F.count("*").alias("size")).where("size > 1")
-    held = saved(holders.join(sizes, "seed"), "contested-pieces")
+    wanted = holders.join(sizes, "seed").groupBy(F.col("first").alias("doc_id"))
+    wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("piece_key", "size"))).alias("pieces"))
+    wanted = saved(wanted.select("doc_id", "pieces.piece_key", "pieces.size"), "contested-keys")
+    held = saved(texts.join(wanted, "doc_id").mapInArrow(_fetch, "first long, seed long, size long, piece_key long, piece binary"), "contested-pieces")
     groups = held.count() // GROUP_PIECES + 1
     grouped = held.where(F.col("size") <= CROWDED_PIECES).withColumn("part", F.pmod(F.xxhash64("seed"), F.lit(groups)))
     scanned = grouped.select("part", "first", "piece_key", "piece").groupBy("part").applyInArrow(_scan, "doc_id long, piece_key long, windows long")
@@ -87,6 +91,8 @@ def _seeds(text: np.ndarray) -> np.ndarray:
 
 def _pieces(text: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window of each piece, and the window after its last one."""
+    if not len(seeds):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     starts = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1])))
     ends = np.append(starts[1:], len(seeds))
     while (long := ends - starts > PIECE_WINDOWS).any():
@@ -96,22 +102,36 @@ def _pieces(text: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seed and key of each piece around a shared seed."""
     for batch in batches:
-        ids, seeds, keys, pieces = [], [], [], []
-        for doc_id, text, shared in zip(batch["doc_id"].to_pylist(), hashing.text_bytes(batch["text"]), list_rows(batch["seeds"]), strict=True):
+        seeds, keys = [], []
+        for text, shared in zip(hashing.text_bytes(batch["text"]), list_rows(batch["seeds"]), strict=True):
             found = _seeds(text)
-            if not len(found):
-                continue
             starts, ends = _pieces(text, found)
             mine = member(found[starts], shared)
-            starts, ends, data = starts[mine], ends[mine] + LEAST_BYTES - 1, text.tobytes()
-            ids.append(np.full(len(starts), doc_id, np.int64))
-            seeds.append(found[starts])
-            keys.append(hashing.span_hashes(text, starts, ends))
-            pieces += [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-        if pieces:
-            columns = [np.concatenate(ids), np.concatenate(seeds).view(np.int64), np.concatenate(keys).view(np.int64), pa.array(pieces, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "seed", "piece_key", "piece"])
+            seeds.append(found[starts[mine]])
+            keys.append(hashing.span_hashes(text, starts[mine], ends[mine] + LEAST_BYTES - 1))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], long_lists(seeds), long_lists(keys)], ["doc_id", "seeds", "piece_keys"])
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the pieces with the wanted keys, each once; keys ascend."""
+    for batch in batches:
+        rows: list[tuple[np.ndarray, ...]] = []
+        pieces: list[bytes] = []
+        wanted = zip(batch["doc_id"].to_pylist(), hashing.text_bytes(batch["text"]), list_rows(batch["piece_key"]), list_rows(batch["size"]), strict=True)
+        for doc_id, text, keys, sizes in wanted:
+            found, keys = _seeds(text), keys.view(np.int64)
+            starts, ends = _pieces(text, found)
+            own, first = np.unique(hashing.span_hashes(text, starts, ends + LEAST_BYTES - 1).view(np.int64), return_index=True)
+            place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            mine = keys[place] == own
+            own, first, place, data = own[mine], first[mine], place[mine], text.tobytes()
+            rows.append((np.full(len(own), doc_id, np.int64), found[starts[first]].view(np.int64), sizes[place].view(np.int64), own))
+            pieces += [data[start : end + LEAST_BYTES - 1] for start, end in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        if rows:
+            numbers = [pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(pieces, pa.binary())], ["first", "seed", "size", "piece_key", "piece"])
 
 
 def _scan(table: pa.Table) -> pa.Table:

@@ -31,7 +31,7 @@ def shared_seeds(documents: DataFrame, window_seeds: Callable[[np.ndarray], np.n
             yield pa.RecordBatch.from_arrays([batch["doc_id"], long_lists(found)], ["doc_id", "seeds"])
 
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    seeds = saved(texts.mapInArrow(find, "doc_id long, seeds array<long>"), "seeds").select("doc_id", F.explode("seeds").alias("seed"))
+    seeds = texts.mapInArrow(find, "doc_id long, seeds array<long>").select("doc_id", F.explode("seeds").alias("seed"))
     held = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = saved(held.where("first < last").select("seed"), "shared-seeds")
     return seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
