@@ -9,12 +9,14 @@ most false candidates; the full sets then decide about the rest.
 
 A band that n documents share never becomes n * n pairs. Two rounds compare each document with
 one pivot of the band. A third round compares only what is still in different components, and
-leaves out the pairs within the band's largest component.
+leaves out the pairs within the band's largest component. It estimates by one bit of 1,024 minima,
+so that few pairs are left for the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,29 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import hashing
 from tillroll.llm.components import connected_components
+from tillroll.llm.shared_seeds import long_lists
 from tillroll.llm.storage import saved
 from tillroll.sources.tables import read_source
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-MINIMA, BAND_ROWS, KEPT_BITS = 128, 4, 4
-#: Four standard deviations of the estimate below the similarity that counts.
-LEAST_ESTIMATE = 0.59
+BAND_ROWS = 4
 
-_FACTORS = np.random.default_rng(5).integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+class Signature(NamedTuple):
+    """Number of minima, bits kept of each (4 or 1), and the least estimate for a pair to be compared in full.
+
+    That estimate lies four standard deviations below the similarity that counts.
+    """
+
+    minima: int
+    bits: int
+    least: float
+
+
+COARSE, FINE = Signature(128, 4, 0.59), Signature(1024, 1, 0.667)
+
+_FACTORS = np.random.default_rng(5).integers(0, 2**63, FINE.minima, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +82,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = verified if links is None else links.union(verified)
         tested = verified.select("a", "b") if tested is None else tested.union(verified.select("a", "b"))
     components = connected_components(links.where("similar").select("a", "b"))
-    rest = _verify(_open_pairs(sets, components).join(tested, ["a", "b"], "left_anti"), texts)
+    rest = _verify(_open_pairs(sets, components, texts).join(tested, ["a", "b"], "left_anti"), texts)
     links = links.union(saved(rest, "verified")).where("similar").select("a", "b")
 
     components = connected_components(links.union(copies))
@@ -94,10 +109,10 @@ def _pivot_pairs(sets: DataFrame, order: Column) -> DataFrame:
     )
     left = sets.select(F.col("set_id").alias("a"), F.col("bits").alias("a_bits"))
     right = sets.select(F.col("set_id").alias("b"), F.col("bits").alias("b_bits"))
-    return pairs.join(left, "a").join(right, "b").where(_estimate("a_bits", "b_bits") >= LEAST_ESTIMATE).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_alike("a_bits", "b_bits", COARSE)).select("a", "b")
 
 
-def _open_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
+def _open_pairs(sets: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of a band that are in different components, if their estimate is high enough."""
     labelled = sets.join(components, sets.set_id == components.node, "left").withColumn("label", F.coalesce("component", "set_id"))
     labelled = saved(labelled.select("set_id", "bands", "bits", "label"), "labelled-sets")
@@ -106,6 +121,8 @@ def _open_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy("band").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels")).where("labels > 1")
     )
     members = saved(_banded(labelled, "label", "bits").join(largest, "band").drop("labels"), "open-bands")
+    fine = texts.join(members.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id").mapInArrow(_fine_bits, "set_id long, fine array<long>")
+    members = members.join(saved(fine, "fine-signatures"), "set_id")
     left, right = members.where("label <> main").alias("l"), members.alias("r")
     return (
         left.join(
@@ -113,23 +130,28 @@ def _open_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
             (F.col("l.band") == F.col("r.band"))
             & (F.col("l.label") != F.col("r.label"))
             & ((F.col("r.label") == F.col("r.main")) | (F.col("l.set_id") > F.col("r.set_id")))
-            & (_estimate("l.bits", "r.bits") >= LEAST_ESTIMATE),
+            & _alike("l.bits", "r.bits", COARSE)
+            & _alike("l.fine", "r.fine", FINE),
         )
         .select(F.greatest("l.set_id", "r.set_id").alias("a"), F.least("l.set_id", "r.set_id").alias("b"))
         .distinct()
     )
 
 
-def _estimate(left: str, right: str) -> Column:
-    """Similarity by the share of equal 4-bit groups, less the 1 in 16 that chance makes equal."""
+def _alike(left: str, right: str, signature: Signature) -> Column:
+    """Whether the estimated similarity is high enough.
+
+    The estimate is the share of minima with equal bits, less what chance makes equal.
+    """
     unequal = F.lit(0)
-    for k in range(MINIMA * KEPT_BITS // 64):
+    for k in range(signature.minima * signature.bits // 64):
         differ = F.col(left)[k].bitwiseXOR(F.col(right)[k])
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2))
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
-        unequal = unequal + F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
-    chance = 2.0**-KEPT_BITS
-    return (1 - unequal / MINIMA - chance) / (1 - chance)
+        if signature.bits == 4:
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2))
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x1111111111111111))
+        unequal = unequal + F.bit_count(differ)
+    chance = 2.0**-signature.bits
+    return (1 - unequal / signature.minima - chance) / (1 - chance) >= signature.least
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -158,27 +180,36 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SIGNATURE = "doc_id long, n_shingles long, set_key string, bands array<long>, bits array<long>"
 
 
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The least value of each of `count` hash functions over a set that isn't empty."""
+    parts = np.array_split(shingles, len(shingles) // 2048 + 1)
+    least = np.min([np.multiply.outer(_FACTORS[:count], part).min(axis=1) for part in parts], axis=0)
+    return hashing.mix(least + np.arange(count, dtype=np.uint64))
+
+
+def _pack(minima: np.ndarray, signature: Signature) -> np.ndarray:
+    """The kept bits of all minima in 64-bit integers."""
+    kept = (minima >> np.uint64(20)).astype(np.uint8)
+    if signature.bits == 1:
+        return np.packbits(kept & 1).view(np.uint64)
+    return (kept[::2] & 15 | kept[1::2] << 4).view(np.uint64)
+
+
+def _fine_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [_pack(_minima(_shingles(text), FINE.minima), FINE) for text in hashing.text_bytes(batch["text"])]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], long_lists(bits)], ["set_id", "fine"])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bands, longs = MINIMA // BAND_ROWS, MINIMA * KEPT_BITS // 64
     for batch in batches:
-        sizes, keys, minima = [], [], np.zeros((len(batch), MINIMA), np.uint64)
-        for row, text in enumerate(hashing.text_bytes(batch["text"])):
+        sizes, keys, bands, bits = [], [], [], []
+        for text in hashing.text_bytes(batch["text"]):
             shingles = _shingles(text)
+            minima = _minima(shingles, COARSE.minima) if len(shingles) else shingles
             sizes.append(len(shingles))
             keys.append(f"{hashing.mix(shingles).sum():016x}{(shingles * shingles).sum():016x}{len(shingles):x}" if len(shingles) else None)
-            if len(shingles):
-                minima[row] = np.min([np.multiply.outer(_FACTORS, part).min(axis=1) for part in np.array_split(shingles, len(shingles) // 4096 + 1)], axis=0)
-        mixed = hashing.mix(minima + np.arange(MINIMA, dtype=np.uint64))
-        banded = hashing.mix((mixed.reshape(-1, bands, BAND_ROWS) * _FACTORS[:BAND_ROWS]).sum(axis=2, dtype=np.uint64))
-        nibbles = (mixed >> np.uint64(20)).astype(np.uint8) & 15
-        packed = (nibbles[:, ::2] | nibbles[:, 1::2] << 4).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(sizes, pa.int64()),
-                pa.array(keys, pa.string()),
-                pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * bands, banded.view(np.int64).ravel()),
-                pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * longs, packed.ravel()),
-            ],
-            ["doc_id", "n_shingles", "set_key", "bands", "bits"],
-        )
+            bands.append(hashing.mix((minima.reshape(-1, BAND_ROWS) * _FACTORS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(len(minima) // BAND_ROWS, dtype=np.uint64)))
+            bits.append(_pack(minima, COARSE))
+        columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.string()), long_lists(bands), long_lists(bits)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "set_key", "bands", "bits"])
