@@ -9,7 +9,7 @@ most false candidates; the full sets then decide about the rest.
 
 A band that n documents share never becomes n * n pairs. Two rounds compare each document with
 one pivot of the band. A third round compares only what is still in different components, and
-leaves out the pairs within the band's largest component. It estimates by one bit of 1,024 minima,
+leaves out the pairs within the band's largest component. It estimates by one bit of 2,048 minima,
 so that few pairs are left for the full sets.
 """
 
@@ -45,7 +45,7 @@ class Signature(NamedTuple):
     least: float
 
 
-COARSE, FINE = Signature(128, 4, 0.59), Signature(1024, 1, 0.667)
+COARSE, FINE = Signature(128, 4, 0.59), Signature(2048, 1, 0.69)
 
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, FINE.minima, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
