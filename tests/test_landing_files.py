@@ -10,6 +10,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.sources import order_files as orders_json
@@ -116,6 +117,35 @@ def test_unreadable_and_odd_json_bodies(spark):
     ]
 
 
+def test_no_valid_order_file_is_lost(spark):
+    # Made-up order files for the test: line breaks around the array, a repeated key, two arrays, a very long body.
+    long_text = "x" * 100_000
+    bodies = {
+        "breaks.json": '\r\n\t[\n{"Order ID": 1, "Price": 1.50}\n]\n',
+        "repeated.json": '[{"Order ID": 1, "Order ID": 2}, {"Order ID": 3}]',
+        "two.json": '[{"Order ID": 1}] [{"Order ID": 2}]',
+        "nan.json": '[{"Price": NaN}]',
+        "comma.json": '[{"Order ID": 1},]',
+        "long.json": "[" + ",".join(f'{{"Order ID": {k}, "Note": "{long_text}"}}' for k in range(100)) + "]",
+    }
+    files = spark.createDataFrame([(*row, None) for row in bodies.items()], "file_name string, body string, arrived_at timestamp_ntz")
+    loaded = Counter(row.file_name for row in orders_json.order_json_load(files).collect())
+    assert loaded == {"breaks.json": 1, "repeated.json": 2, "long.json": 100}
+    rejects = {row.file_name: row.reason for row in orders_json.order_json_rejects(files).collect()}
+    assert rejects == dict.fromkeys(("two.json", "nan.json", "comma.json"), "unreadable_file")
+
+
+def test_rejected_record_is_the_text_as_written(spark):
+    files = spark.createDataFrame([("a.json", None, '[ {"b": 1.50,  "Order ID": "7"} ]')], "file_name string, arrived_at timestamp_ntz, body string")
+    assert [row.record for row in orders_json.order_json_rejects(files).collect()] == ['{"b": 1.50,  "Order ID": "7"}']
+
+
+def test_files_of_one_block_are_decoded_by_several_tasks(spark):
+    files = spark.createDataFrame([(f"{k}.json", None, "[{}]") for k in range(40)], "file_name string, arrived_at timestamp_ntz, body string")
+    parsed = orders_json.parse_order_files(files.coalesce(1))
+    assert len({row.task for row in parsed.select(F.spark_partition_id().alias("task")).collect()}) > 3
+
+
 def _brute_force_csv(folder: str):
     loaded, rejected = Counter(), Counter()
     rows = duckdb.sql(f"select file_name, body from read_parquet('{folder}/product_files.parquet')").fetchall()

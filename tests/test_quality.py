@@ -9,22 +9,25 @@ from tillroll.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
 
 # Made-up sources for the test, with known NULLs and repeated keys.
 CUSTOMER_ROWS = [
-    (1, "Alice", "a@x.com", "123", "Addr1"),
-    (2, None, "b@x.com", "456", "Addr2"),
-    (2, "Bob", "b@x.com", None, "Addr2"),
-    (None, "Charlie", None, "789", None),
+    (41, "Oona Peltier", None, "555 0134", "9 Quay Row"),
+    (41, "Oona Peltier", "oona@mail.test", "555 0134", "9 Quay Row"),
+    (42, "Teo Brandt", "teo@mail.test", None, "1 Mill End"),
+    (43, "Iva Lund", "iva@mail.test", "555 0177", "3 Fen Way"),
+    (None, None, "nobody@mail.test", "555 0100", None),
 ]
 PRODUCT_ROWS = [
-    (10, "Widget", "A", "X", "100"),
-    (20, None, None, None, None),
-    (20, "Gadget", "B", "Y", "200"),
-    (None, "Thing", "C", "Z", "300"),
+    (7, "Desk lamp", "Home", "Lighting", "19.90"),
+    (8, "Stapler", None, "Office", None),
+    (8, "Stapler", "Supplies", "Office", "4.25"),
+    (9, None, "Supplies", None, "1.10"),
+    (None, "Cable", "Tech", "Wiring", "3.00"),
 ]
 ORDER_ROWS = [
-    (100, 1, 10, "1/8/2025", 1),
-    (200, 2, 20, None, None),
-    (200, 2, 20, "3/8/2025", 2),
-    (None, 3, None, "4/8/2025", 3),
+    (9001, 41, 7, "14/2/2021", 3),
+    (9002, 42, 8, None, 1),
+    (9002, 42, 9, "2/11/2022", None),
+    (9002, 43, 7, "2/11/2022", 6),
+    (None, 41, None, "30/6/2023", 2),
 ]
 
 
@@ -41,16 +44,16 @@ def inputs(spark):
 def test_report_values(spark, inputs):
     rows = {r.source: r for r in quality.quality_report(spark, inputs).collect()}
     c = rows["customers"]
-    assert c.file_exists and c.missing_columns == [] and c.total_rows == 4 and c.unique_ids == 2
+    assert c.file_exists and c.missing_columns == [] and c.total_rows == 5 and c.unique_ids == 3
     assert c.missing_values == {"customer_id": 1, "customer_name": 1, "email": 1, "phone": 1, "address": 1}
     assert c.null_columns == ["customer_id", "customer_name", "email", "phone", "address"]
-    assert c.ids_with_missing_values == ["2"] and c.duplicate_ids == ["2"]
+    assert c.ids_with_missing_values == ["41", "42"] and c.duplicate_ids == ["41"]
     p = rows["products"]
-    assert p.ids_with_missing_values == ["20"] and p.duplicate_ids == ["20"] and p.unique_ids == 2
+    assert p.ids_with_missing_values == ["8", "9"] and p.duplicate_ids == ["8"] and p.unique_ids == 3
     o = rows["order_lines"]
     assert o.missing_values["customer_id"] == 0 and o.missing_values["order_id"] == 1
     assert o.null_columns == ["order_id", "product_id", "order_date", "quantity"]
-    assert o.ids_with_missing_values == ["200"] and o.duplicate_ids == ["200"]
+    assert o.ids_with_missing_values == ["9002"] and o.duplicate_ids == ["9002"]
 
 
 def test_missing_source_and_missing_column(spark, inputs):
@@ -60,9 +63,9 @@ def test_missing_source_and_missing_column(spark, inputs):
     )
     rows = {r.source: r for r in report.collect()}
     c = rows["customers"]
-    assert c.file_exists and c.missing_columns == ["email"] and c.total_rows == 4 and c.unique_ids == 2
+    assert c.file_exists and c.missing_columns == ["email"] and c.total_rows == 5 and c.unique_ids == 3
     assert c.null_columns == list(CUSTOMERS.required) and set(c.missing_values.values()) == {None}
-    assert c.ids_with_missing_values == [] and c.duplicate_ids == ["2"]
+    assert c.ids_with_missing_values == [] and c.duplicate_ids == ["41"]
     p = rows["products"]
     assert not p.file_exists and p.missing_columns == list(PRODUCTS.required) and p.total_rows == 0
     assert p.unique_ids == 0 and p.duplicate_ids == [] and p.ids_with_missing_values == []
@@ -83,10 +86,10 @@ def test_warning_lists_null_columns(spark, inputs):
 
 def test_companions_agree_with_report(spark, inputs):
     dup = {(r.source, r.key_value): r.rows for r in quality.duplicate_keys(inputs).collect()}
-    assert dup == {("customers", 2): 2, ("products", 20): 2, ("order_lines", 200): 2}
+    assert dup == {("customers", 41): 2, ("products", 8): 2, ("order_lines", 9002): 3}
     bad = {(r.source, r.key_value): r.bad_rows for r in quality.keys_with_nulls(inputs).collect()}
-    assert bad == {("customers", 2): 2, ("products", 20): 1, ("order_lines", 200): 1}
+    assert bad == {("customers", 41): 1, ("customers", 42): 1, ("products", 8): 1, ("products", 9): 1, ("order_lines", 9002): 2}
     counts = {(r.source, r.column_name): (r.position, r.null_count) for r in quality.null_counts(inputs).collect()}
     assert counts[("order_lines", "quantity")] == (5, 1) and counts[("customers", "customer_id")] == (1, 1)
     approx = {r.source: r.approx_unique_ids for r in quality.approx_quality_report(inputs).collect()}
-    assert approx == {"customers": 2.0, "products": 2.0, "order_lines": 2.0}
+    assert approx == {"customers": 3.0, "products": 3.0, "order_lines": 2.0}

@@ -81,7 +81,9 @@ def sales_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """One quality report row per sales source, as stored."""
-    return quality.quality_report(spark, _audit_inputs(spark, source_dir))
+    report = _store(spark, source_dir, "audit").replace(quality.quality_report(spark, _audit_inputs(spark, source_dir)), "quality_audit")
+    quality.warn_null_columns(report)
+    return report
 
 
 def raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,7 +167,9 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     outputs = {"enriched_orders": lines, "profit_summary": summary}
     for name, build in batch.REPORT_BUILDERS.items():
         outputs[name] = build(summary)
-    return reports.report_reconciliation(outputs)
+    found = _store(spark, source_dir, "reports").replace(reports.report_reconciliation(outputs), "report_reconciliation")
+    reports.require_matches(found)
+    return found
 
 
 # -- audit companions -------------------------------------------------------
@@ -224,9 +228,12 @@ def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated dimension keys and the order lines they multiply."""
-    return diagnostics.dimension_key_conflicts(
+    conflicts = diagnostics.dimension_key_conflicts(
         raw_customer_rows(spark, source_dir), raw_product_rows(spark, source_dir), raw_order_line_rows(spark, source_dir)
     )
+    conflicts = _store(spark, source_dir, "audit").replace(conflicts, "dimension_key_conflicts")
+    diagnostics.warn_key_conflicts(conflicts)
+    return conflicts
 
 
 def customer_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,8 +256,11 @@ def unparsable_list_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_json_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid typed records of every arrived JSON order file."""
-    return orders_json.order_json_load(_read(spark, source_dir, "order_files"))
+    """Valid typed records of every arrived JSON order file; the rest goes to the table order_json_rejects."""
+    store = _store(spark, source_dir, "loads")
+    parsed = store.replace(orders_json.parse_order_files(_read(spark, source_dir, "order_files")), "parsed_order_files")
+    store.replace(orders_json.rejected(parsed), "order_json_rejects")
+    return orders_json.loaded(parsed)
 
 
 def order_json_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,7 +274,9 @@ def order_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product rows of every uploaded price list."""
+    """Product rows of every uploaded price list; malformed records go to the table product_csv_rejects."""
+    rejects = price_lists.product_csv_rejects(_read(spark, source_dir, "product_files"))
+    _store(spark, source_dir, "loads").replace(rejects, "product_csv_rejects")
     return price_lists.product_csv_load(_read(spark, source_dir, "product_files"))
 
 
@@ -279,7 +291,9 @@ def product_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_workbook_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of every readable customer workbook, as customer-column text."""
+    """Rows of every readable customer workbook, as text; the others go to the table customer_workbook_rejects."""
+    rejects = workbooks.customer_workbook_rejects(_read(spark, source_dir, "customer_workbooks"))
+    _store(spark, source_dir, "loads").replace(rejects, "customer_workbook_rejects")
     return workbooks.customer_workbook_load(_read(spark, source_dir, "customer_workbooks"))
 
 

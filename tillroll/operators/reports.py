@@ -118,3 +118,10 @@ def report_reconciliation(outputs: dict[str, DataFrame], base: str = "enriched_o
     # One row per output, so a single-partition window over them is free.
     base_total = F.max(F.when(F.col("report") == base, F.col("grand_total"))).over(Window.partitionBy(F.lit(0)))
     return stacked.select("report", "grand_total", F.col("grand_total").eqNullSafe(base_total).alias("matches"))
+
+
+def require_matches(reconciliation: DataFrame) -> None:
+    """Raise when a grand total of :func:`report_reconciliation` differs from that of the lines."""
+    wrong = [row.report for row in reconciliation.where("NOT matches").collect()]
+    if wrong:
+        raise ValueError(f"Totals differ from those of the enriched order lines: {', '.join(wrong)}")

@@ -53,6 +53,7 @@ REJECT_SCHEMA = T.StructType(
 APPENDED = "order_lines_appended"
 LEDGER = "loaded_order_files"
 ORDER_REJECTS = "order_json_rejects"
+PARSED = "parsed_order_files"
 
 
 def merged_customers(spark: SparkSession, customers_location: str, workbook_files: DataFrame) -> DataFrame:
@@ -95,12 +96,11 @@ def append_order_files(
     ledger = store.read_all_versions(ledger_name, LEDGER_SCHEMA)
     new_files = order_files.join(ledger.select("file_name"), "file_name", "left_anti")
     if not new_files.isEmpty():
-        parsed = orders_json.parse_order_files(new_files)
-        elements = orders_json.order_elements(parsed)
-        records = elements.where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
+        parsed = store.replace(orders_json.parse_order_files(new_files), PARSED)
+        records = orders_json.order_elements(parsed).where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
         existing = order_line_table(store, order_lines, appended_name)
         store.commit_version(merge.new_order_lines(existing, records), appended_name)
-        store.commit_version(orders_json.order_json_rejects(new_files), rejects_name)
+        store.commit_version(orders_json.rejected(parsed), rejects_name)
         store.commit_version(new_files.select("file_name", F.col("arrived_at").cast("timestamp_ntz")), ledger_name)
     return order_line_table(store, order_lines, appended_name)
 

@@ -1,26 +1,27 @@
-"""Decoding arrived JSON order files with Spark's own JSON support.
+"""Decoding arrived JSON order files, in the tasks that read them.
 
-Each file body should be one JSON array of order-line objects. The body is
-parsed to a VARIANT inside the JVM, so type checks (is this a JSON integer or
-a number written as text?) run as built-in expressions, with no Python.
+Each file body should be one JSON array of order-line objects. Its elements are found and typed one by one, so
+neither the size of a body nor one odd record affects the other records.
 
-Object keys are normalized ('Order Date' and 'Order_Date' both mean
-order_date). An element is a valid record when it is an object whose
-order_id, customer_id, product_id and quantity are JSON integers or null,
-whose price is a JSON number or null, and whose order_date is a string or
-null. Missing keys give NULL and other keys are ignored.
+Object keys are normalized ('Order Date' and 'Order_Date' both mean order_date; the first spelling counts, and of a
+repeated key its last value). An element is a valid record when it is an object whose order_id, customer_id,
+product_id and quantity are JSON integers or null, whose price is a JSON number or null, and whose order_date is a
+string or null. Missing keys give NULL and other keys are ignored.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_header
+from tillroll.sources.tables import spread_files
 
-# Record fields and the JSON types each accepts besides null.
 INTEGER_FIELDS = ("order_id", "customer_id", "product_id", "quantity")
 ORDER_RECORD_FIELDS = ("order_id", "customer_id", "product_id", "order_date", "quantity", "price")
 REQUIRED_ORDER_KEYS = ("order_id", "customer_id", "product_id", "order_date", "quantity")
@@ -28,80 +29,125 @@ REQUIRED_ORDER_KEYS = ("order_id", "customer_id", "product_id", "order_date", "q
 UNREADABLE_FILE = "unreadable_file"
 BAD_RECORD = "bad_record"
 
-
-def _field(entries: Column, name: str) -> Column:
-    """The value of the first key that normalizes to ``name``; NULL when absent."""
-    matches = F.filter(entries, lambda e: normalize_header(e["key"]) == F.lit(name))
-    return F.get(matches, 0)["value"]
-
-
-def _type_ok(value: Column, name: str) -> Column:
-    kind = F.schema_of_variant(value)
-    present_ok = kind == F.lit("VOID")
-    if name in INTEGER_FIELDS:
-        allowed = kind == F.lit("BIGINT")
-    elif name == "price":
-        allowed = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    else:
-        allowed = kind == F.lit("STRING")
-    return value.isNull() | present_ok | allowed
+FIELD_TYPES = {
+    "file_name": pa.string(),
+    "arrived_at": pa.timestamp("us"),
+    "record_index": pa.int32(),
+    **dict.fromkeys(("order_id", "customer_id", "product_id"), pa.int64()),
+    "order_date": pa.string(),
+    "quantity": pa.int64(),
+    "price": pa.float64(),
+    "valid": pa.bool_(),
+    "record": pa.string(),
+    "keys": pa.list_(pa.string()),
+}
+PARSED_SCHEMA = (
+    "file_name string, arrived_at timestamp_ntz, record_index int, order_id bigint, customer_id bigint, product_id bigint, "
+    "order_date string, quantity bigint, price double, valid boolean, record string, keys array<string>"
+)
+ROWS_TOGETHER = 10_000
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_constant=_no_constant)
+
+
+def array_elements(body: str | None) -> list[tuple[int, int]] | None:
+    """Start and end of each element of a JSON array; None when the body is anything else."""
+    at = _SPACE.match(body or "").end()
+    if not body or body[at : at + 1] != "[":
+        return None
+    found: list[tuple[int, int]] = []
+    at = _SPACE.match(body, at + 1).end()
+    closed = body[at : at + 1] == "]"
+    while not closed:
+        try:
+            _, end = _DECODER.raw_decode(body, at)
+        except (ValueError, RecursionError):
+            return None
+        found.append((at, end))
+        at = _SPACE.match(body, end).end()
+        closed = body[at : at + 1] == "]"
+        if not closed:
+            if body[at : at + 1] != ",":
+                return None
+            at = _SPACE.match(body, at + 1).end()
+    return found if _SPACE.match(body, at + 1).end() == len(body) else None
+
+
+def _text(value: str) -> str:
+    """The string with any half of a surrogate pair replaced, which no UTF-8 text can hold."""
+    return value.encode("utf-8", "replace").decode("utf-8")
+
+
+def _typed(element: object) -> tuple[dict[str, object], list[str] | None]:
+    """The record's fields with `valid`, and an object's keys as written."""
+    if not isinstance(element, dict):
+        return {"valid": False}, None
+    values: dict[str, object] = {}
+    for key, value in element.items():
+        values.setdefault(re.sub(r"[ -]", "_", key.lower()), value)
+    fields = {name: values.get(name) for name in ORDER_RECORD_FIELDS}
+    whole = all(fields[name] is None or type(fields[name]) is int and -(2**63) <= fields[name] < 2**63 for name in INTEGER_FIELDS)
+    try:
+        fields["price"] = None if fields["price"] is None else float(fields["price"]) if type(fields["price"]) in (int, float) else False
+    except OverflowError:
+        fields["price"] = float("inf")
+    date = fields["order_date"]
+    valid = whole and fields["price"] is not False and (date is None or isinstance(date, str))
+    if valid and date is not None:
+        fields["order_date"] = _text(date)
+    return {**fields, "valid": True} if valid else {"valid": False}, [_text(key) for key in element]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_name, arrived_at, body in zip(*(batch[name].to_pylist() for name in ("file_name", "arrived_at", "body")), strict=True):
+            file = {"file_name": file_name, "arrived_at": arrived_at}
+            elements = array_elements(body)
+            rows = [{**file, "valid": elements is not None}]
+            for index, (start, end) in enumerate(elements or []):
+                fields, keys = _typed(_DECODER.raw_decode(body, start)[0])
+                rows.append({**file, "record_index": index, **fields, "record": body[start:end], "keys": keys})
+                if len(rows) == ROWS_TOGETHER:
+                    yield _batch(rows)
+                    rows = []
+            if rows:
+                yield _batch(rows)
+
+
+def _batch(rows: list[dict[str, object]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row.get(name) for row in rows], kind) for name, kind in FIELD_TYPES.items()], list(FIELD_TYPES))
 
 
 def parse_order_files(files: DataFrame) -> DataFrame:
-    """One row per file: file_name, arrived_at, readable and its elements.
+    """One row per file and one per element of each readable file.
 
-    ``readable`` is true when the body is a valid JSON array; the body must
-    start with ``[`` and end with ``]`` (so trailing junk after the array is
-    rejected) and parse completely. ``elements`` is an ``array<variant>``.
+    A file's row has no record_index, and `valid` says whether its body is a JSON array. An element's row has its
+    position, the six record fields (NULL unless it is `valid`), `record` (its text as written) and `keys` (an
+    object's keys as written).
     """
-    body = F.trim(F.col("body"))
-    doc = F.expr("try_parse_json(body)")
-    elements = doc.try_cast("array<variant>")
-    shaped = body.startswith("[") & body.endswith("]")
-    return files.select(
-        "file_name",
-        "arrived_at",
-        F.when(shaped, elements).alias("elements"),
-    ).withColumn("readable", F.col("elements").isNotNull())
+    columns = files.select("file_name", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"), "body")
+    return spread_files(columns).mapInArrow(_parse, PARSED_SCHEMA)
 
 
 def order_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of each readable file, typed and checked.
+    """The rows of elements in what :func:`parse_order_files` gives."""
+    return parsed.where("record_index IS NOT NULL")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Unreadable files (record_index NULL) and ill-typed records, with the reason.
 
-    Columns: file_name, arrived_at, record_index, the six record fields,
-    valid (the element is a well-typed object), record (its JSON text) and
-    keys (the object's keys as written, NULL for non-objects).
+    Columns: file_name, record_index, reason ('unreadable_file' or 'bad_record'), record (the element's text as
+    written; NULL for a file).
     """
-    exploded = parsed.where("readable").select(
-        "file_name", "arrived_at", F.posexplode("elements").alias("record_index", "element")
-    )
-    element = F.col("element")
-    entries = F.map_entries(element.try_cast("map<string,variant>"))
-    is_object = F.schema_of_variant(element).startswith("OBJECT")
-    with_entries = exploded.select(
-        "file_name",
-        "arrived_at",
-        F.col("record_index").cast("int").alias("record_index"),
-        element,
-        is_object.alias("_is_object"),
-        entries.alias("_entries"),
-    )
-    values = {name: _field(F.col("_entries"), name) for name in ORDER_RECORD_FIELDS}
-    type_checks = [_type_ok(values[name], name) for name in ORDER_RECORD_FIELDS]
-    valid = F.col("_is_object") & reduce(lambda a, b: a & b, type_checks)
-    typed = {
-        name: (values[name].try_cast("double") if name == "price" else values[name].try_cast("string") if name == "order_date" else values[name].try_cast("bigint"))
-        for name in ORDER_RECORD_FIELDS
-    }
-    return with_entries.select(
-        "file_name",
-        "arrived_at",
-        "record_index",
-        *[F.when(valid, typed[name]).alias(name) for name in ORDER_RECORD_FIELDS],
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.to_json(element).alias("record"),
-        F.when(F.col("_is_object"), F.transform("_entries", lambda e: e["key"])).alias("keys"),
-    )
+    reason = F.when(F.col("record_index").isNull(), UNREADABLE_FILE).otherwise(BAD_RECORD)
+    return parsed.where("NOT valid").select("file_name", "record_index", reason.alias("reason"), "record")
 
 
 def order_json_load(files: DataFrame) -> DataFrame:
@@ -110,27 +156,17 @@ def order_json_load(files: DataFrame) -> DataFrame:
     Columns: file_name, record_index, order_id, customer_id, product_id,
     order_date (text as written), quantity, price. Duplicates are kept.
     """
-    rows = order_elements(parse_order_files(files)).where("valid")
-    return rows.select("file_name", "record_index", *ORDER_RECORD_FIELDS)
+    return loaded(parse_order_files(files))
 
 
-def order_json_rejects(files: DataFrame) -> DataFrame:
-    """Unreadable files (record_index NULL) and ill-typed records, with the reason.
+def loaded(parsed: DataFrame) -> DataFrame:
+    """The valid records in what :func:`parse_order_files` gives."""
+    return order_elements(parsed).where("valid").select("file_name", "record_index", *ORDER_RECORD_FIELDS)
 
-    Columns: file_name, record_index, reason ('unreadable_file' or
-    'bad_record'), record (the element's JSON text; NULL for a file).
-    """
-    parsed = parse_order_files(files)
-    bad_files = parsed.where(~F.col("readable")).select(
-        "file_name",
-        F.lit(None).cast("int").alias("record_index"),
-        F.lit(UNREADABLE_FILE).alias("reason"),
-        F.lit(None).cast("string").alias("record"),
-    )
-    bad_records = order_elements(parsed).where(~F.col("valid")).select(
-        "file_name", "record_index", F.lit(BAD_RECORD).alias("reason"), "record"
-    )
-    return bad_files.unionByName(bad_records)
+
+def order_json_rejects(files: DataFrame) -> DataFrame:
+    """Unreadable order files and ill-typed records; see :func:`rejected`."""
+    return rejected(parse_order_files(files))
 
 
 def order_file_audit(files: DataFrame) -> DataFrame:
@@ -143,44 +179,30 @@ def order_file_audit(files: DataFrame) -> DataFrame:
     rows, as sorted text). One aggregate per file; no row leaves its file's
     group until the final, per-file result.
     """
-    parsed = parse_order_files(files)
-    elements = order_elements(parsed)
-    norm_keys = F.transform(F.coalesce("keys", F.array().cast("array<string>")), lambda k: normalize_header(k))
-    per_order = elements.groupBy("file_name", "order_id").agg(
-        F.count_if("valid").alias("_loaded"),
-        F.count_if(~F.col("valid")).alias("_rejected"),
-        F.array_distinct(F.flatten(F.collect_list(norm_keys))).alias("_keys"),
-        *[F.max(F.when(F.col("valid"), F.col(c).isNull())).alias(f"_null_{c}") for c in REQUIRED_ORDER_KEYS],
+    element = F.col("record_index").isNotNull()
+    keys = F.transform("keys", lambda key: normalize_header(key))
+    good = element & F.col("valid")
+    per_order = parse_order_files(files).groupBy("file_name", "order_id").agg(
+        F.max(~element & F.col("valid")).alias("readable"),
+        F.count_if(good).alias("_loaded"),
+        F.count_if(element & ~F.col("valid")).alias("_rejected"),
+        *[F.max(F.array_contains(keys, name)).alias(f"_seen_{name}") for name in REQUIRED_ORDER_KEYS],
+        *[F.max(good & F.col(name).isNull()).alias(f"_null_{name}") for name in REQUIRED_ORDER_KEYS],
     )
-    per_file = per_order.groupBy("file_name").agg(
+    known = F.col("order_id").isNotNull()
+
+    def named(flag: str, wanted: bool) -> Column:
+        each = [F.when(F.coalesce(F.max(flag + name), F.lit(False)) == wanted, F.lit(name)) for name in REQUIRED_ORDER_KEYS]
+        return F.array_compact(F.array(*each))
+
+    return per_order.groupBy("file_name").agg(
+        F.max("readable").alias("readable"),
+        named("_seen_", False).alias("missing_columns"),
         F.sum("_loaded").alias("total_rows"),
         F.sum("_rejected").alias("rejected_rows"),
-        F.count(F.when((F.col("_loaded") > 0) & F.col("order_id").isNotNull(), True)).alias("unique_ids"),
-        F.array_distinct(F.flatten(F.collect_list("_keys"))).alias("_keys"),
-        *[F.max(f"_null_{c}").alias(f"_null_{c}") for c in REQUIRED_ORDER_KEYS],
-        F.sort_array(
-            F.collect_list(F.when((F.col("_loaded") > 1) & F.col("order_id").isNotNull(), F.col("order_id").cast("string")))
-        ).alias("duplicate_ids"),
-    )
-    required = F.array(*[F.lit(c) for c in REQUIRED_ORDER_KEYS])
-    missing = F.filter(required, lambda c: ~F.array_contains(F.coalesce("_keys", F.array().cast("array<string>")), c))
-    nulls = F.filter(
-        F.array(*[F.when(F.col(f"_null_{c}"), F.lit(c)) for c in REQUIRED_ORDER_KEYS]), lambda c: c.isNotNull()
-    )
-    empty = F.array().cast("array<string>")
-    return (
-        parsed.select("file_name", "readable")
-        .join(per_file, "file_name", "left")
-        .select(
-            "file_name",
-            "readable",
-            F.when(F.col("readable"), missing).otherwise(required).alias("missing_columns"),
-            F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"),
-            F.coalesce("unique_ids", F.lit(0)).cast("bigint").alias("unique_ids"),
-            F.when(F.col("readable"), F.coalesce(nulls, empty)).otherwise(empty).alias("null_columns"),
-            F.coalesce("duplicate_ids", empty).alias("duplicate_ids"),
-        )
+        F.count_if((F.col("_loaded") > 0) & known).alias("unique_ids"),
+        named("_null_", True).alias("null_columns"),
+        F.sort_array(F.collect_list(F.when((F.col("_loaded") > 1) & known, F.col("order_id").cast("string")))).alias("duplicate_ids"),
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_header
+from tillroll.sources.tables import one_file_each, spread_files
 from tillroll.schema import PRODUCT_COLUMNS
 
 REQUIRED_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "sub_category", "price_per_product")
@@ -98,7 +99,7 @@ def split_csv_records(text: str) -> list[tuple[str, list[str]]]:
 
 def _records_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Records of each file, each carrying the file's header fields (no join needed later)."""
-    for batch in batches:
+    for batch in one_file_each(batches):
         names, times, lines, texts, fields, headers = [], [], [], [], [], []
         for file_name, uploaded_at, body in zip(batch["file_name"], batch["uploaded_at"], batch["body"]):
             records = split_csv_records(body or "")
@@ -124,7 +125,7 @@ def all_csv_records(files: DataFrame) -> DataFrame:
     header fields as written) and header (normalized). A file with an empty
     body gives no rows.
     """
-    records = files.select("file_name", "uploaded_at", "body").mapInPandas(_records_of_files, RECORD_SCHEMA)
+    records = spread_files(files.select("file_name", "uploaded_at", "body")).mapInPandas(_records_of_files, RECORD_SCHEMA)
     return records.withColumn("header", F.transform("raw_header", lambda h: normalize_header(h)))
 
 

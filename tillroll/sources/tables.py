@@ -6,6 +6,9 @@ column pruning reach the scan) or by a catalog table name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +53,19 @@ def read_in_stored_order(spark: SparkSession, location: str) -> DataFrame:
     """
     df = read_source(spark, location)
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal landing files out by name before they are decoded.
+
+    A table of files can lie in one block that a single task would read and decode. The number of partitions is
+    given, so adaptive execution doesn't merge them again because the files are small before decoding.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+
+
+def one_file_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each batch one by one, so that a decoder holds one file's rows at a time."""
+    for batch in batches:
+        for place in range(len(batch)):
+            yield batch.iloc[place : place + 1]

@@ -22,7 +22,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
@@ -33,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_header
+from tillroll.sources.tables import one_file_each, spread_files
 from tillroll.schema import CUSTOMER_COLUMNS
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -97,7 +97,7 @@ def _number_text(raw: str) -> str:
         value = Decimal(text)
     except InvalidOperation:
         return raw
-    if value.is_finite() and value == value.to_integral_value():
+    if value.is_finite() and value.adjusted() <= 308 and value == value.to_integral_value():
         return str(int(value))
     return raw
 
@@ -185,7 +185,7 @@ def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
         workbook, sheet = _first_sheet_part(archive)
         shared = _shared_strings(archive, workbook)
         root = ElementTree.fromstring(_read_part(archive, sheet))
-    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, ValueError) as err:
+    except Exception as err:  # zip files fail in many ways: unknown compression, encryption, missing parts, ...
         raise UnreadableWorkbook(str(err)) from err
     data = root.find(_q("sheetData"))
     rows: list[tuple[int, list[str | None]]] = []
@@ -212,7 +212,7 @@ def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
 
 
 def _grid_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in one_file_each(batches):
         out = {k: [] for k in ("file_name", "uploaded_at", "readable", "reason", "sheet_row", "header", "cells")}
 
         def emit(name, readable, reason, row, header, cells):
@@ -249,7 +249,7 @@ def workbook_grid(workbooks: DataFrame) -> DataFrame:
     first row's cells as written), cells and norm_header. Each file has one marker row with NULL
     sheet_row, then one row per data row.
     """
-    grid = workbooks.select("file_name", "uploaded_at", "content").mapInPandas(_grid_of_files, GRID_SCHEMA)
+    grid = spread_files(workbooks.select("file_name", "uploaded_at", "content")).mapInPandas(_grid_of_files, GRID_SCHEMA)
     return grid.withColumn("norm_header", F.transform("header", lambda h: normalize_header(h)))
 
 
@@ -277,7 +277,7 @@ def customer_workbook_load(workbooks: DataFrame) -> DataFrame:
 
 def customer_workbook_rejects(workbooks: DataFrame) -> DataFrame:
     """Workbooks that cannot be opened: file_name, uploaded_at, reason, size_bytes."""
-    return workbooks.select("file_name", "uploaded_at", "content").mapInPandas(
+    return spread_files(workbooks.select("file_name", "uploaded_at", "content")).mapInPandas(
         _rejects_of_files, "file_name string, uploaded_at timestamp_ntz, reason string, size_bytes bigint"
     )
 
@@ -325,7 +325,7 @@ def customer_workbook_audit(workbooks: DataFrame) -> DataFrame:
     )
     required = F.array(*[F.lit(c) for c in REQUIRED_CUSTOMER_COLUMNS])
     header = F.coalesce("norm_header", F.array().cast("array<string>"))
-    missing = F.filter(required, lambda c: ~F.array_contains(header, c))
+    missing = F.filter(required, lambda c: ~F.array_contains(F.array_compact(header), c))
     nulls = F.filter(F.array(*[F.when(F.col(f"_null_{c}"), F.lit(c)) for c in REQUIRED_CUSTOMER_COLUMNS]), lambda c: c.isNotNull())
     empty = F.array().cast("array<string>")
     return markers.join(per_file, "file_name", "left").select(

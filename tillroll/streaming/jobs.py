@@ -60,14 +60,14 @@ def order_files_stream(spark: SparkSession, order_files: str, store: TableStore)
     stream = landing_stream(spark, order_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        elements = orders_json.order_elements(orders_json.parse_order_files(batch)).persist()
+        parsed = orders_json.parse_order_files(batch).persist()
         try:
-            elements.where("valid").select(*RECORD_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            orders_json.loaded(parsed).write.mode("overwrite").parquet(
                 _batch_path(store, "order_records", batch_id)
             )
-            orders_json.order_json_rejects(batch).write.mode("overwrite").parquet(_batch_path(store, "order_rejects", batch_id))
+            orders_json.rejected(parsed).write.mode("overwrite").parquet(_batch_path(store, "order_rejects", batch_id))
         finally:
-            elements.unpersist()
+            parsed.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), store.path("_checkpoints/order_files_stream"))
     return store.read_all_versions("order_records", RECORD_SCHEMA)
