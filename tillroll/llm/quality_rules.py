@@ -35,8 +35,9 @@ def rate(documents: DataFrame) -> DataFrame:
     """
     measured = measure(documents)
     count = documents.count()
-    sample = measure(documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count // SAMPLE_DOCUMENTS + 1)) == 0))
-    order = cheapest_first(saved(sample.where("NOT base_failed"), "quality-sample"), rejections())
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count // SAMPLE_DOCUMENTS + 1)) == 0
+    sample = measure(saved(documents.where(chosen).select("doc_id", "text"), "quality-sample"))
+    order = cheapest_first(saved(sample.where("NOT base_failed"), "measured-sample"), rejections())
     verdict = F.when(F.col("base_failed"), F.lit(None))
     for name, rejects in order.items():
         verdict = verdict.when(rejects, F.lit(name))
