@@ -22,7 +22,7 @@ from tillroll.sources.tables import read_source
 LONGEST, END = 2048, 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task remembers before it starts afresh, and texts whose new words are encoded together.
-REMEMBERED_WORDS, TEXTS_TOGETHER = 800_000, 500
+REMEMBERED_WORDS, TEXTS_TOGETHER = 1_400_000, 500
 
 _remembered: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
