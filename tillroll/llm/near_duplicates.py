@@ -113,14 +113,18 @@ def _pivot_pairs(sets: DataFrame, order: Column) -> DataFrame:
 
 
 def _open_pairs(sets: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of a band that are in different components, if their estimate is high enough."""
+    """Pairs of a band that are in different components, if their estimate is high enough.
+
+    A pair with several bands in common comes from the first of them only.
+    """
     labelled = sets.join(components, sets.set_id == components.node, "left").withColumn("label", F.coalesce("component", "set_id"))
     labelled = saved(labelled.select("set_id", "bands", "bits", "label"), "labelled-sets")
     largest = (
         _banded(labelled, "label").groupBy("band", "label").count()
         .groupBy("band").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels")).where("labels > 1")
     )
-    members = saved(_banded(labelled, "label", "bits").join(largest, "band").drop("labels"), "open-bands")
+    placed = labelled.select("*", F.posexplode("bands").alias("place", "band"))
+    members = saved(placed.join(largest, "band").drop("labels"), "open-bands")
     fine = texts.join(members.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id").mapInArrow(_fine_bits, "set_id long, fine array<long>")
     members = members.join(saved(fine, "fine-signatures"), "set_id")
     left, right = members.where("label <> main").alias("l"), members.alias("r")
@@ -131,7 +135,8 @@ def _open_pairs(sets: DataFrame, components: DataFrame, texts: DataFrame) -> Dat
             & (F.col("l.label") != F.col("r.label"))
             & ((F.col("r.label") == F.col("r.main")) | (F.col("l.set_id") > F.col("r.set_id")))
             & _alike("l.bits", "r.bits", COARSE)
-            & _alike("l.fine", "r.fine", FINE),
+            & _alike("l.fine", "r.fine", FINE)
+            & ~F.arrays_overlap(F.slice("l.bands", 1, F.col("l.place")), F.slice("r.bands", 1, F.col("r.place"))),
         )
         .select(F.greatest("l.set_id", "r.set_id").alias("a"), F.least("l.set_id", "r.set_id").alias("b"))
         .distinct()
