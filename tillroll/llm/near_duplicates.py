@@ -123,10 +123,10 @@ def _open_pairs(sets: DataFrame, components: DataFrame, texts: DataFrame) -> Dat
         _banded(labelled, "label").groupBy("band", "label").count()
         .groupBy("band").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels")).where("labels > 1")
     )
-    placed = labelled.select("*", F.posexplode("bands").alias("place", "band"))
+    placed = labelled.select("set_id", "label", F.posexplode("bands").alias("place", "band"))
     members = saved(placed.join(largest, "band").drop("labels"), "open-bands")
     fine = texts.join(members.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id").mapInArrow(_fine_bits, "set_id long, fine array<long>")
-    members = members.join(saved(fine, "fine-signatures"), "set_id")
+    members = members.join(labelled.select("set_id", "bands", "bits"), "set_id").join(saved(fine, "fine-signatures"), "set_id")
     left, right = members.where("label <> main").alias("l"), members.alias("r")
     return (
         left.join(
