@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tillroll.operators import merge
 from tillroll.plans import landing
+from tillroll.settings import Settings
 from tillroll.schema import CUSTOMER_COLUMNS
 from tillroll.sources.store import TableStore
 
@@ -127,9 +129,66 @@ def test_append_skips_present_records_and_resumes(spark, scratch):
     assert rejects == Counter({("b.json", 1): 1})
 
 
-def test_add_profit_totals_is_null_safe(spark):
-    ddl = "year int, category string, sub_category string, customer_name string, total_profit decimal(38,2)"
-    a = spark.createDataFrame([(None, "A", "x", None, Decimal("1.00")), (2020, "A", "x", "N", None)], ddl)
-    b = spark.createDataFrame([(None, "A", "x", None, Decimal("2.50")), (2021, "B", "y", "M", Decimal("3.00")), (2020, "A", "x", "N", None)], ddl)
-    out = Counter(tuple(r) for r in merge.add_profit_totals(a, b).collect())
-    assert out == Counter({(None, "A", "x", None, Decimal("3.50")): 1, (2020, "A", "x", "N", None): 1, (2021, "B", "y", "M", Decimal("3.00")): 1})
+def test_profit_summary_follows_new_files_and_renamed_customers(spark, scratch):
+    # Made-up sales: product 100 is in the catalog twice, and customer 12 is unknown.
+    lines = spark.createDataFrame(
+        [(1, 10, 100, "1/1/2024", 2, 1.5, "old.json", None), (1, 10, 100, "1/1/2024", 2, 1.5, "again.json", None), (2, 12, None, "bad", 1, 4.0, "old.json", None)],
+        LINE_DDL,
+    )
+    products = spark.createDataFrame(
+        [(100, "Pen", "Office", "Writing", "1.5", "Ohio"), (100, "Pen", "Office", None, "1.5", "Ohio")],
+        "product_id bigint, product_name string, category string, sub_category string, price_per_product string, state string",
+    )
+    files = [_order_file("a.json", 1, '[{"Order ID": 3, "Customer ID": 10, "Product ID": 100, "Order_Date": "5/6/2024", "Quantity": 3, "Price": 2.0}]')]
+    more = files + [_order_file("b.json", 2, '[{"Order ID": 4, "Customer ID": 10, "Product ID": 7, "Order_Date": "5/6/2025", "Quantity": 1, "Price": 9.0}]')]
+    store = TableStore(spark, scratch)
+
+    def summary(name, arrived):
+        customer = ", ".join(f"'x' AS {c}" for c in CUSTOMER_COLUMNS if c not in ("customer_id", "customer_name"))
+        customers = spark.sql(f"SELECT 10L AS customer_id, '{name}' AS customer_name, {customer}")
+        order_files = spark.createDataFrame(arrived, "file_name string, arrived_at timestamp_ntz, body string")
+        return Counter(tuple(r) for r in landing.update_profit_summary(spark, store, lines, customers, products, order_files).collect())
+
+    unknown = (None, "Unknown", "Unknown-sub-category", None, Decimal("4.00"))
+    sold = [(2024, "Office", "Writing", Decimal("9.00")), (2024, "Office", "Unknown-sub-category", Decimal("9.00"))]
+    before = Counter([unknown, *((y, c, s, "Ann Ray", total) for y, c, s, total in sold)])
+    assert summary("Ann Ray", files) == before
+    assert summary("Ann Ray", files) == before
+    sold.append((2025, "Unknown", "Unknown-sub-category", Decimal("9.00")))
+    assert summary("Ann Moor", more) == Counter([unknown, *((y, c, s, "Ann Moor", total) for y, c, s, total in sold)])
+
+
+def test_files_are_decoded_once_even_after_a_stop(spark, scratch):
+    store = TableStore(spark, scratch)
+    asked = []
+
+    def decode(files):
+        asked.append(files)
+        return files.select("file_name", F.length("body").alias("size"))
+
+    def run(rows):
+        found = landing.decoded_once(store, spark.createDataFrame(rows, "file_name string, body string"), decode, "sizes")
+        return Counter(tuple(r) for r in found.collect())
+
+    real_commit = store.commit_version
+
+    def stop_before_record(df, name, version=None):
+        if name == "sizes_files":
+            raise RuntimeError("stopped")
+        return real_commit(df, name, version)
+
+    store.commit_version = stop_before_record
+    with pytest.raises(RuntimeError):
+        run([("a", "xx"), (None, "x")])
+    store.commit_version = real_commit
+    assert run([("a", "xx"), (None, "x")]) == Counter({("a", 2): 1, (None, 1): 1})
+    assert run([("a", "changed"), (None, "x"), ("b", "xxx")]) == Counter({("a", 2): 1, (None, 1): 1, ("b", 3): 1})
+
+
+def test_landing_run_reports_what_it_saved(spark, scratch):
+    settings = Settings.for_folder(f"{data_dir()}/sf0.001", warehouse=scratch)
+    first = {r.table_name: r.row_count for r in landing.landing_to_reports_run(spark, settings).collect()}
+    assert set(first) == set(settings.tables.values())
+    assert first == {name: spark.read.parquet(f"{scratch}/{name}").count() for name in first}
+    assert first["order_lines_loaded"] > spark.read.parquet(settings.sources["order_lines"]).count()
+    assert {r.table_name: r.row_count for r in landing.landing_to_reports_run(spark, settings).collect()} == first

@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tillroll import jobs
 from tillroll.sql import oracle_queries
 
-SORTED_JOBS = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year", "top_customers_by_profit"}
+SORTED_JOBS = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year", "top_customers_by_profit", "customer_lifetime_value"}
 
 
 def _folders():

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, diagnostics, enrich, quality, reports
+from tillroll.operators import cleaning, diagnostics, enrich, insights, quality, reports
 from tillroll.operators.landing_audit import header_drift
 from tillroll.plans import batch, landing
 from tillroll.schema import SALES_SOURCES
@@ -102,9 +102,9 @@ def raw_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write and return the enriched customer table."""
+    """Write and return the enriched customer table; it reads the order lines twice, so their raw table is saved first."""
     df = enrich.enriched_customers(
-        raw_customer_rows(spark, source_dir), raw_order_line_rows(spark, source_dir), raw_product_rows(spark, source_dir)
+        raw_customer_rows(spark, source_dir), raw_order_lines(spark, source_dir), raw_product_rows(spark, source_dir)
     )
     return _store(spark, source_dir, "enriched").replace(df, "enriched_customers")
 
@@ -251,6 +251,21 @@ def unparsable_list_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.unparsable_list_prices(raw_product_rows(spark, source_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order dates, orders and gross sales per customer id, best customers first."""
+    return insights.customer_lifetime_value(raw_order_line_rows(spark, source_dir))
+
+
+def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of order lines loaded 30 or more days after their order date, per source file and month."""
+    return insights.late_order_lines(_read(spark, source_dir, "order_lines"))
+
+
+def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category texts that differ only by case or surrounding white space."""
+    return insights.category_spelling_variants(raw_product_rows(spark, source_dir), raw_order_line_rows(spark, source_dir))
+
+
 # -- landing files ---------------------------------------------------------------
 
 

@@ -151,3 +151,26 @@ def profit_summary(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(
         F.year("order_date").alias("year"), "category", "sub_category", "customer_name"
     ).agg(F.sum("profit").cast(SUM_TYPE).alias("total_profit"))
+
+
+def profit_totals(lines: DataFrame) -> DataFrame:
+    """Total profit of order lines by order year, customer id and product id."""
+    profit = (order_price(F.col("price")) * F.col("quantity")).cast(SUM_TYPE)
+    return lines.groupBy(F.year(day_first_date(F.col("order_date"))).alias("year"), "customer_id", "product_id").agg(
+        F.sum(profit).cast(SUM_TYPE).alias("profit")
+    )
+
+
+def summary_of_totals(totals: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """The profit summary from totals by id; the same rows as from the lines themselves."""
+    return (
+        totals.join(raw_customers.select("customer_id", "customer_name").where("customer_id IS NOT NULL"), "customer_id", "left")
+        .join(raw_products.select("product_id", "category", "sub_category").where("product_id IS NOT NULL"), "product_id", "left")
+        .groupBy(
+            "year",
+            F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
+            F.coalesce("sub_category", F.lit(UNKNOWN_SUB_CATEGORY)).alias("sub_category"),
+            "customer_name",
+        )
+        .agg(F.sum("profit").cast(SUM_TYPE).alias("total_profit"))
+    )

@@ -156,16 +156,3 @@ def new_order_lines(existing: DataFrame, records: DataFrame) -> DataFrame:
         F.col("_first.file_name").alias("source_file"),
         F.col("_first.arrived_at").cast("timestamp_ntz").alias("loaded_at"),
     )
-
-
-def add_profit_totals(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Add two profit summaries group by group (NULL-safe keys; NULL + x = x)."""
-    keys = ("year", "category", "sub_category", "customer_name")
-    left = a.select(*keys, F.col("total_profit").alias("_a"))
-    right = b.select(*keys, F.col("total_profit").alias("_b"))
-    condition = reduce(lambda x, y: x & y, [left[k].eqNullSafe(right[k]) for k in keys])
-    joined = left.join(right, condition, "full_outer")
-    total = F.when(F.col("_a").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_a")).otherwise(F.col("_a") + F.col("_b"))
-    return joined.select(
-        *[F.coalesce(left[k], right[k]).alias(k) for k in keys], total.cast("decimal(38,2)").alias("total_profit")
-    )

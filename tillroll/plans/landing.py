@@ -15,6 +15,8 @@ present.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from tillroll.operators import cleaning, enrich, merge, quality
 from tillroll.plans import batch
 from tillroll.schema import ORDER_LINE_COLUMNS, ORDER_LINE_TYPES, SALES_SOURCES, conform
-from tillroll.settings import BATCH_TABLES, Settings
+from tillroll.settings import BATCH_TABLES, LANDING_SOURCE_NAMES, LANDING_TABLES, Settings
 from tillroll.sources import order_files as orders_json
 from tillroll.sources import price_lists, workbooks
 from tillroll.sources.store import TableStore
@@ -54,38 +56,44 @@ APPENDED = "order_lines_appended"
 LEDGER = "loaded_order_files"
 ORDER_REJECTS = "order_json_rejects"
 PARSED = "parsed_order_files"
+PROFIT_TOTALS = "profit_totals"
 
 
 def merged_customers(spark: SparkSession, customers_location: str, workbook_files: DataFrame) -> DataFrame:
     """The customer table with every readable workbook merged in."""
-    stored = read_in_stored_order(spark, customers_location)
-    return merge.customer_upsert(stored, workbooks.workbook_rows(workbook_files))
+    return merge.customer_upsert(read_in_stored_order(spark, customers_location), workbooks.workbook_rows(workbook_files))
 
 
 def merged_products(spark: SparkSession, products_location: str, price_list_files: DataFrame) -> DataFrame:
     """The product catalog with every price list merged in."""
-    stored = read_in_stored_order(spark, products_location)
-    return merge.product_upsert(stored, price_lists.price_list_rows(price_list_files))
+    return merge.product_upsert(read_in_stored_order(spark, products_location), price_lists.price_list_rows(price_list_files))
+
+
+def decoded_once(store: TableStore, files: DataFrame, decode: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """What `decode` makes of all files so far; only files not seen under `name` are decoded.
+
+    The files of a version are recorded after its rows. Rows without such a record come from a run that
+    stopped in between; the next run writes over them.
+    """
+    record = f"{name}_files"
+    seen = store.read_all_versions(record, "seen string")
+    new_files = files.join(seen, F.col("file_name").eqNullSafe(F.col("seen")), "left_anti")
+    if not new_files.isEmpty():
+        store.commit_version(decode(new_files), name, version=len(store.versions(record)))
+        store.commit_version(new_files.select(F.col("file_name").alias("seen")), record)
+    return store.read_all_versions(name, decode(files).schema)
 
 
 def _base_lines(order_lines: DataFrame) -> DataFrame:
     return conform(order_lines, ORDER_LINE_TYPES)
 
 
-def order_line_table(store: TableStore, order_lines: DataFrame, appended_name: str = APPENDED) -> DataFrame:
+def order_line_table(store: TableStore, order_lines: DataFrame) -> DataFrame:
     """The whole order-line table: stored lines plus every appended version."""
-    return _base_lines(order_lines).unionByName(store.read_all_versions(appended_name, LINE_SCHEMA))
+    return _base_lines(order_lines).unionByName(store.read_all_versions(APPENDED, LINE_SCHEMA))
 
 
-def append_order_files(
-    spark: SparkSession,
-    store: TableStore,
-    order_lines: DataFrame,
-    order_files: DataFrame,
-    appended_name: str = APPENDED,
-    ledger_name: str = LEDGER,
-    rejects_name: str = ORDER_REJECTS,
-) -> DataFrame:
+def append_order_files(spark: SparkSession, store: TableStore, order_lines: DataFrame, order_files: DataFrame) -> DataFrame:
     """Append the valid records of not-yet-loaded order files; return the whole table.
 
     Records are taken in order of arrival, file name and position; a record
@@ -93,21 +101,21 @@ def append_order_files(
     skipped. Appended lines carry source_file and loaded_at from their file.
     Rejects of the new files are written beside them.
     """
-    ledger = store.read_all_versions(ledger_name, LEDGER_SCHEMA)
+    ledger = store.read_all_versions(LEDGER, LEDGER_SCHEMA)
     new_files = order_files.join(ledger.select("file_name"), "file_name", "left_anti")
     if not new_files.isEmpty():
         parsed = store.replace(orders_json.parse_order_files(new_files), PARSED)
         records = orders_json.order_elements(parsed).where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
-        existing = order_line_table(store, order_lines, appended_name)
-        store.commit_version(merge.new_order_lines(existing, records), appended_name)
-        store.commit_version(orders_json.rejected(parsed), rejects_name)
-        store.commit_version(new_files.select("file_name", F.col("arrived_at").cast("timestamp_ntz")), ledger_name)
-    return order_line_table(store, order_lines, appended_name)
+        existing = order_line_table(store, order_lines)
+        store.commit_version(merge.new_order_lines(existing, records), APPENDED)
+        store.commit_version(orders_json.rejected(parsed), ORDER_REJECTS)
+        store.commit_version(new_files.select("file_name", F.col("arrived_at").cast("timestamp_ntz")), LEDGER)
+    return order_line_table(store, order_lines)
 
 
-def order_rejects(store: TableStore, rejects_name: str = ORDER_REJECTS) -> DataFrame:
+def order_rejects(store: TableStore) -> DataFrame:
     """All order-file rejects written so far, each once even if a file was parsed twice."""
-    return store.read_all_versions(rejects_name, REJECT_SCHEMA).dropDuplicates(["file_name", "record_index", "reason"])
+    return store.read_all_versions(ORDER_REJECTS, REJECT_SCHEMA).dropDuplicates(["file_name", "record_index", "reason"])
 
 
 def update_profit_summary(
@@ -119,70 +127,56 @@ def update_profit_summary(
     order_files: DataFrame,
     summary_name: str = "profit_summary_incremental",
 ) -> DataFrame:
-    """Append new order files, then fold each new appended version into the saved summary.
+    """Append new order files, then bring the saved profit summary up to date.
 
-    Summary version ``v`` covers the stored lines plus appended versions
-    ``0 .. v-1``, so a run resumes exactly where the last one stopped and
-    folding the same lines twice is impossible. Only the new lines are
-    enriched and summed; the saved summary is merged with them group by group.
+    Order lines are summed once, per year, customer id and product id: version 0
+    of the totals covers the stored lines, version ``v + 1`` the appended version
+    ``v``. A run resumes where the last one stopped, and no line counts twice.
+    Names and categories are joined to the totals on each run, so changes of
+    customers and products show in the summary.
     """
     append_order_files(spark, store, order_lines, order_files)
-    raw_customers = cleaning.raw_customers(customers)
-    raw_products = cleaning.raw_products(products)
-
-    def summary_of(lines: DataFrame) -> DataFrame:
-        return enrich.profit_summary(enrich.enriched_orders(lines, raw_customers, raw_products))
-
-    if store.latest_version(summary_name) is None:
-        store.commit_version(summary_of(cleaning.raw_order_lines(order_lines)), summary_name)
-    appended_versions = store.versions(APPENDED)
-    while True:
-        covered = store.latest_version(summary_name)
-        if covered >= len(appended_versions):
-            break
-        batch_lines = store.spark.read.schema(LINE_SCHEMA).parquet(store.version_path(APPENDED, appended_versions[covered]))
-        delta = summary_of(batch_lines.select(*ORDER_LINE_COLUMNS))
-        store.commit_version(merge.add_profit_totals(store.read_latest(summary_name), delta), summary_name)
-    return store.read_latest(summary_name)
+    if store.latest_version(PROFIT_TOTALS) is None:
+        store.commit_version(enrich.profit_totals(cleaning.raw_order_lines(order_lines)), PROFIT_TOTALS)
+    for version in store.versions(APPENDED)[store.latest_version(PROFIT_TOTALS):]:
+        lines = spark.read.schema(LINE_SCHEMA).parquet(store.version_path(APPENDED, version))
+        store.commit_version(enrich.profit_totals(lines), PROFIT_TOTALS)
+    totals = store.read_all_versions(PROFIT_TOTALS, enrich.profit_totals(order_lines).schema)
+    summary = enrich.summary_of_totals(totals, cleaning.raw_customers(customers), cleaning.raw_products(products))
+    return store.replace(summary, summary_name)
 
 
 def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Merge landing files into the stored tables, then audit, build both layers and the reports.
 
     Returns (table_name, row_count) for every table written. Running again
-    with no new files gives the same tables.
+    with no new files gives the same tables and decodes no file again: what
+    was read from each file is kept in the folder ``progress`` beside the tables.
     """
     store = batch.store_for(spark, settings)
+    progress = TableStore(spark, f"{store.root}/progress")
     tables = dict(settings.tables)
-    landing = {name: read_source(spark, loc) for name, loc in settings.landing.items()}
-
-    customers = store.replace(
-        merged_customers(spark, settings.sources["customers"], landing["customer_workbooks"]), tables["customers_merged"]
-    )
-    store.replace(workbooks.customer_workbook_rejects(landing["customer_workbooks"]), tables["customer_workbook_rejects"])
-    products = store.replace(
-        merged_products(spark, settings.sources["products"], landing["product_files"]), tables["products_merged"]
-    )
-    store.replace(price_lists.product_csv_rejects(landing["product_files"]), tables["product_csv_rejects"])
-    lines = append_order_files(
-        spark,
-        store,
-        read_source(spark, settings.sources["order_lines"]),
-        landing["order_files"],
-        appended_name=tables["order_lines_loaded"],
-        ledger_name=tables["loaded_order_files"],
-        rejects_name=tables["order_json_rejects"] + "_versions",
-    )
-    store.replace(order_rejects(store, tables["order_json_rejects"] + "_versions"), tables["order_json_rejects"])
+    books, lists, order_files = (read_source(spark, settings.landing[name]) for name in LANDING_SOURCE_NAMES)
+
+    stored = read_in_stored_order(spark, settings.sources["customers"])
+    uploads = decoded_once(progress, books, workbooks.workbook_rows, "workbook_rows")
+    customers = store.replace(merge.customer_upsert(stored, uploads), tables["customers_merged"])
+    rejects = decoded_once(progress, books, workbooks.customer_workbook_rejects, "workbook_rejects")
+    store.replace(rejects, tables["customer_workbook_rejects"])
+
+    stored = read_in_stored_order(spark, settings.sources["products"])
+    uploads = decoded_once(progress, lists, price_lists.price_list_rows, "price_list_rows")
+    products = store.replace(merge.product_upsert(stored, uploads), tables["products_merged"])
+    rejects = decoded_once(progress, lists, price_lists.product_csv_rejects, "price_list_rejects")
+    store.replace(rejects, tables["product_csv_rejects"])
+
+    lines = append_order_files(spark, progress, read_source(spark, settings.sources["order_lines"]), order_files)
+    lines = store.replace(lines, tables["order_lines_loaded"])
+    store.replace(order_rejects(progress), tables["order_json_rejects"])
+    store.replace(progress.read_all_versions(LEDGER, LEDGER_SCHEMA), tables["loaded_order_files"])
 
     frames = {"customers": customers, "products": products, "order_lines": lines}
     report = quality.quality_report(spark, [quality.AuditInput(rules, frames[rules.name]) for rules in SALES_SOURCES])
     quality.warn_null_columns(report)
     batch.run_layers(spark, store, tables, customers, products, lines)
-
-    counts = [(tables[n], store.read(tables[n]).count()) for n in BATCH_TABLES]
-    for name in ("customers_merged", "products_merged", "customer_workbook_rejects", "product_csv_rejects", "order_json_rejects"):
-        counts.append((tables[name], store.read(tables[name]).count()))
-    counts.append((tables["order_lines_loaded"], lines.count()))
-    counts.append((tables["loaded_order_files"], store.read_all_versions(tables["loaded_order_files"], LEDGER_SCHEMA).count()))
-    return spark.createDataFrame(counts, batch.RUN_RESULT_SCHEMA)
+    return batch.row_counts(spark, store, tables, BATCH_TABLES + LANDING_TABLES)

@@ -107,15 +107,17 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit_version(self, df: DataFrame, name: str) -> DataFrame:
+    def commit_version(self, df: DataFrame, name: str, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as saved.
 
         A version folder counts only once Spark has written its ``_SUCCESS``
         marker, so a write cut short is ignored by readers and simply
-        overwritten by the next attempt.
+        overwritten by the next attempt. An explicit ``version`` is written over.
         """
-        latest = self.latest_version(name)
-        target = self.version_path(name, 0 if latest is None else latest + 1)
+        if version is None:
+            latest = self.latest_version(name)
+            version = 0 if latest is None else latest + 1
+        target = self.version_path(name, version)
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
