@@ -84,7 +84,7 @@ def identify_languages(documents: DataFrame, classifier: Classifier) -> DataFram
     """
     kept = F.struct(*(name for name in documents.columns if name not in ("lang_pred", "score"))).alias("row")
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    rows = documents.select(kept, "text", lettered)
+    rows = documents.select(kept, lettered)
     schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(lambda batches: _classify(batches, classifier), schema).select("row.*", "lang_pred", "score")
 
@@ -121,7 +121,7 @@ def _classify(batches: Iterator[pa.RecordBatch], classifier: Classifier) -> Iter
         lettered = batch["lettered"].to_numpy(zero_copy_only=False) & (len(classifier.languages) > 0)
         best, score = np.full(len(batch), len(classifier.languages)), np.zeros(len(batch))
         if lettered.any():
-            texts = [text for text, known in zip(hashing.text_bytes(batch["text"]), lettered.tolist(), strict=True) if known]
+            texts = [text for text, known in zip(hashing.text_bytes(batch["row"].field("text")), lettered.tolist(), strict=True) if known]
             values = np.concatenate([_scores(texts[k : k + BATCH_TEXTS], classifier.weights) for k in range(0, len(texts), BATCH_TEXTS)])
             likely = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
             best[lettered] = values.argmax(axis=1)

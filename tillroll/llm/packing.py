@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import hashing
+from tillroll.llm.shared_seeds import in_ascending
 from tillroll.sources.tables import read_source
 
 LONGEST, END = 2048, 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a task remembers before it starts afresh, and texts whose new words are encoded together.
-REMEMBERED_WORDS, TEXTS_TOGETHER = 1_400_000, 500
+#: Words whose ids a task remembers before it starts afresh, texts whose new words are encoded together, and words encoded at once.
+REMEMBERED_WORDS, TEXTS_TOGETHER, WORDS_AT_ONCE = 2_000_000, 1000, 10_000
 
-_remembered: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+
+class Words(NamedTuple):
+    """Known words by ascending hash, and where each one's ids start and end in `ids`."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+
+
+_remembered: dict[int, tuple[Tokenizer, Words]] = {}
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,28 +84,61 @@ def _encode(texts: list[np.ndarray], definition: str) -> Iterator[bytes]:
     """Each text's token ids and the end id, as little-endian unsigned 32-bit integers."""
     key = hash(definition)
     if key not in _remembered:
-        _remembered[key] = Tokenizer.from_str(definition), {}
-    tokenizer, words = _remembered[key]
+        _remembered[key] = Tokenizer.from_str(definition), _no_words()
+    tokenizer, known = _remembered[key]
     end = END.to_bytes(4, "little")
     if not _splits_at_spaces(tokenizer):
         for text in texts:
-            yield _ids(tokenizer, [text.tobytes()])[0] + end
+            yield np.array(_ids(tokenizer, [text.tobytes()])[0], "<u4").tobytes() + end
         return
-    if len(words) > REMEMBERED_WORDS:
-        words.clear()
-    split = [text.tobytes().split() for text in texts]
-    new = list({word for text in split for word in text if word not in words})
-    words.update(zip(new, _ids(tokenizer, new), strict=True))
-    for text in split:
-        yield b"".join(map(words.__getitem__, text)) + end
+    spans = [hashing.word_spans(text) for text in texts]
+    hashes = [hashing.span_hashes(text, *span) for text, span in zip(texts, spans, strict=True)]
+    last = np.cumsum([len(words) for words in hashes])
+    distinct, first, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    if len(known.hashes) > REMEMBERED_WORDS:
+        known = _no_words()
+    new = ~in_ascending(distinct, known.hashes)
+    holders = np.searchsorted(last, first[new], side="right")
+    places = first[new] - last[holders]  # counted from the end of the text
+    strings = [texts[k][spans[k][0][place] : spans[k][1][place]].tobytes() for k, place in zip(holders.tolist(), places.tolist(), strict=True)]
+    known = _with_words(known, distinct[new], tokenizer, strings)
+    _remembered[key] = tokenizer, known
+
+    entry = np.searchsorted(known.hashes, distinct)[word]
+    starts, sizes = known.starts[entry], known.ends[entry] - known.starts[entry]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    ids = known.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    bounds = ends[np.concatenate(([0], last))].tolist()
+    for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
+        yield ids[start:stop].tobytes() + end
+
+
+def _no_words() -> Words:
+    return Words(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4"))
+
+
+def _with_words(known: Words, hashes: np.ndarray, tokenizer: Tokenizer, strings: list[bytes]) -> Words:
+    """Add words with these ascending hashes."""
+    sizes, ids = [], [known.ids]
+    for k in range(0, len(strings), WORDS_AT_ONCE):
+        found = _ids(tokenizer, strings[k : k + WORDS_AT_ONCE])
+        sizes += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+    ends = len(known.ids) + np.cumsum(sizes, dtype=np.int64)
+    places = np.searchsorted(known.hashes, hashes)
+    return Words(
+        np.insert(known.hashes, places, hashes),
+        np.insert(known.starts, places, ends - np.array(sizes, np.int64)),
+        np.insert(known.ends, places, ends),
+        np.concatenate(ids),
+    )
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words, so that each word has to be encoded only once."""
     whole, *parts = _ids(tokenizer, [b"One  two\n.\tthree ", b"One", b"two", b".", b"three"])
-    return whole == b"".join(parts)
+    return whole == list(chain.from_iterable(parts))
 
 
-def _ids(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encoded = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-    return [np.array(found.ids, "<u4").tobytes() for found in encoded]
+def _ids(tokenizer: Tokenizer, texts: list[bytes]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)]

@@ -59,7 +59,11 @@ def list_rows(column: pa.ListArray) -> Iterator[np.ndarray]:
 
 def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which of the values are among the known ones."""
+    return in_ascending(values, np.sort(known))
+
+
+def in_ascending(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the values are among the known ones, which ascend."""
     if not len(known):
         return np.zeros(len(values), bool)
-    known = np.sort(known)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
