@@ -9,6 +9,8 @@ import pytest
 from tests.conftest import data_dir
 from tillroll.plans.batch import sales_batch_run
 from tillroll.settings import BATCH_TABLES, Settings, SettingsError
+from tillroll.sources.store import TableStore
+from tillroll.sources.tables import read_source
 
 
 def test_missing_setting_is_reported_before_work():
@@ -42,3 +44,13 @@ def test_run_twice_gives_same_tables(spark, scratch):
         for name in ("profit_summary", "profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year")
     }
     assert len(set(totals.values())) == 1
+
+
+def test_table_with_dotted_name_is_saved_to_the_catalog(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert not store.exists("default.saved_numbers")
+    for count in (3, 2):
+        store.replace(spark.range(count), "default.saved_numbers")
+        assert read_source(spark, "default.saved_numbers").count() == store.read("default.saved_numbers").count() == count
+    assert store.exists("default.saved_numbers")
+    spark.sql("DROP TABLE default.saved_numbers")

@@ -65,3 +65,13 @@ def test_normalize_header(spark):
     values = ["Customer ID", "Sub-Category", "Order_Date", "Order Date", "Price per product"]
     expected = ["customer_id", "sub_category", "order_date", "order_date", "price_per_product"]
     assert _one_column(spark, values, "string", normalize_header) == expected
+
+
+def test_strict_dates_fail_on_malformed_text(spark):
+    def strict(c):
+        return day_first_date(c, strict=True)
+
+    assert _one_column(spark, ["3/4/2016", None], "string", strict) == [dt.date(2016, 4, 3), None]
+    for bad in ("31/2/2016", "2016-04-03", ""):
+        with pytest.raises(Exception, match="Not a d/M/yyyy date"):
+            _one_column(spark, [bad], "string", strict)

@@ -2,7 +2,8 @@
 
 Tables are Parquet directories under one root. The root comes from the
 caller, or else from the cluster's shared ``spark.checkpoint.dir``, so every
-executor and every restart of the job sees the same files.
+executor and every restart of the job sees the same files. A plain table whose
+name has a dot, such as ``sales.raw_orders``, is a table of Spark's catalog.
 
 Two write modes are offered:
 
@@ -51,8 +52,12 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     )
 
 
+def _in_catalog(name: str) -> bool:
+    return "." in name
+
+
 class TableStore:
-    """Parquet tables under one root folder, addressed by table name."""
+    """Parquet tables under one root folder or in the catalog, addressed by table name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,13 +69,18 @@ class TableStore:
     # -- plain tables -----------------------------------------------------
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Overwrite table ``name`` with ``df`` and return the saved table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        if _in_catalog(name):
+            df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        else:
+            df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.table(name) if _in_catalog(name) else self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        if _in_catalog(name):
+            return self.spark.catalog.tableExists(name)
         return self._fs_exists(self.path(name) + "/_SUCCESS")
 
     # -- versioned tables -------------------------------------------------
