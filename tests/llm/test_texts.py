@@ -66,6 +66,15 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert model > base + 0.2 * 60 * 80
 
 
+def test_rare_words_keep_their_own_states(spark):
+    """Two made-up languages of 4,000 words each, all with the same last three letters."""
+    draw = np.random.default_rng(1)
+    rows = [(k, " ".join(f"{'ab'[k % 2]}{word}ing" for word in draw.integers(0, 4000, 100)), k % 10 < 2) for k in range(1000)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out")
+    model, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > base + 0.2 * 200 * 100
+
+
 def test_forward_recursion_equals_sum_over_paths():
     draw = np.random.default_rng(2)
     start, step, emit = draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T

@@ -1,10 +1,12 @@
 """Likelihood of whole texts under a hidden Markov language model.
 
-Each word belongs to a class: the 4,096 commonest words have one each, the others share one of 1,024
-by their last three bytes, and the end of a text has its own. A hidden Markov model gives the
-probability of the classes' sequence; word counts give that of each word within its class. Every word of
-the training documents counts in both. Latent states settle on languages and styles, and so tell more than
-word counts alone.
+A hidden Markov model gives the probability of a text's words. Every word of the training documents has its
+own expected count in each latent state, in a table that grows with the corpus. One more count for each word is
+spread over the states as those of all words with the same last three bytes are, so a rare word leans on words
+like it. Latent states settle on languages and styles, and so tell more than word counts alone.
+
+Texts are held in blocks with a list of their distinct words, so that even the commonest word takes part in a
+join only once for each block.
 """
 
 from __future__ import annotations
@@ -19,27 +21,37 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import hashing, hidden_markov
 from tillroll.llm.hidden_markov import Model
-from tillroll.llm.shared_seeds import long_lists
 from tillroll.llm.storage import saved
 from tillroll.sources.tables import read_source
 
-STATES, OWN_CLASSES, ENDING_CLASSES = 8, 4096, 1024
-#: Words that make up at least one in so many training tokens are looked up in each task; there can't be more.
-LOOKUP_WORDS = 1_000_000
+STATES, ENDINGS = 8, 1024
 #: First parameters come from about so many documents; after that, each round counts over all of them.
 FIRST_DOCUMENTS, FIRST_ROUNDS, ROUNDS = 800, 15, 2
-#: Tokens whose states are held at once in training; a longer text is learned in parts.
-TRAINING_TOKENS = 400_000
+#: Tokens of a block, and those whose states are held at once in training; a longer text is a block and is learned in parts.
+BLOCK_TOKENS = 400_000
+#: Expected counts are whole multiples of 1 / UNIT: most are 0 then and compress well, and sums don't depend on their order.
+UNIT = 1024
+
+#: Rows of totals: one for each ending, then the end of a text, first states, and changes from each state.
+END, START, STEP = ENDINGS, ENDINGS + 1, ENDINGS + 2
+AMOUNTS = [f"state_{k}" for k in range(STATES)]
+BLOCK = "block long, held_out boolean, doc_ids array<long>, lengths array<long>, symbols binary, words array<long>, endings binary"
+COUNTS = "total_row int, word long, n long, " + ", ".join(f"{name} long" for name in AMOUNTS)
 
 
-class Vocabulary(NamedTuple):
-    """The common words, by ascending hash, and what each class amounts to."""
+class Parameters(NamedTuple):
+    """What all words share.
+
+    Those are the probabilities of first and next states, how each ending spreads over states, the sums of all
+    smoothed counts by state, and the end's expected counts by state and plain count.
+    """
 
-    words: np.ndarray
-    log_counts: np.ndarray
-    classes: np.ndarray
-    class_sizes: np.ndarray
-    log_end: float
+    start: np.ndarray
+    step: np.ndarray
+    spread: np.ndarray
+    sums: np.ndarray
+    end: np.ndarray
+    ends: int
 
 
 def documents_by_likelihood(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,41 +69,33 @@ def score_texts(documents: DataFrame) -> DataFrame:
     text; base_score is that of smoothed word counts alone. Case of A-Z doesn't count. A null text is empty and
     has an end only. Without any training row, every token is unknown.
     """
-    documents = documents.select("doc_id", "text", "held_out")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out")
+    blocks = saved(numbered.mapInArrow(_blocks, BLOCK), "text-blocks")
+    training = blocks.where("NOT held_out")
     counts = saved(
-        documents.where("NOT held_out").select("text").mapInArrow(_count, "word long, ending long, n long")
-        .groupBy("word").agg(F.any_value("ending").alias("ending"), F.sum("n").alias("n")),
+        training.select("symbols", "words", "endings").mapInArrow(_count, "total_row int, word long, n long")
+        .groupBy("total_row", "word").agg(F.sum("n").alias("n")),
         "word-counts",
     )
-    endings = {row.ending: (row.total, row.words) for row in counts.groupBy("ending").agg(F.sum("n").alias("total"), F.count("*").alias("words")).collect()}
-    ends = documents.where("NOT held_out").count()
-    tokens = sum(total for total, _ in endings.values()) + ends
-    distinct = sum(words for _, words in endings.values()) + (ends > 0)
-    common = counts.where(F.col("n") * LOOKUP_WORDS >= tokens).toPandas()
-    vocabulary = _vocabulary(common, endings, ends)
-
-    encoded = documents.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
-        lambda batches: _encode(batches, vocabulary),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_common long, log_common double, classes binary, others array<long>",
+    sizes = np.zeros((ENDINGS + 1, 2), np.int64)
+    for row in counts.groupBy("total_row").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[row.total_row] = row.n, row.words
+    tokens, distinct = sizes.sum(axis=0).tolist()
+
+    states, parameters = _train(training, counts, sizes)
+    unknown = float(np.log10(tokens + distinct + 1))
+    scored = _with_words(blocks, states).applyInArrow(
+        lambda found, block: _score(found, block, parameters),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, log_words double, score double",
     )
-    encoded = saved(encoded, "encoded-texts")
-    model = _train(encoded.where("NOT held_out").select("classes"), vocabulary.class_sizes)
-
-    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "n_common", "log_common", "classes").mapInArrow(
-        lambda batches: _score(batches, model._replace(emit=model.emit / vocabulary.class_sizes[:, None])),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_common long, log_common double, log_classes double",
-    )
-    others = encoded.select("row", F.explode("others").alias("word")).join(counts.select("word", "n"), "word")
-    others = others.groupBy("row").agg(F.count("*").alias("n_others"), F.sum(F.log10(F.col("n") + 1)).alias("log_others"))
-    log_words = F.col("log_common") + F.coalesce("log_others", F.lit(0.0))
-    return scored.join(others, "row", "left").select(
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (log_words - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (log_words + F.col("log_classes")).alias("score"),
+        (F.col("log_words") - F.col("n_tokens") * unknown).alias("base_score"),
+        "score",
     )
 
 
@@ -99,83 +103,198 @@ def _words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, and a class by its last three bytes."""
     text = hashing.LOWER_ASCII.take(text)
     starts, ends = hashing.word_spans(text)
-    endings = hashing.span_hashes(text, np.maximum(starts, ends - 3), ends) % np.uint64(ENDING_CLASSES)
-    return hashing.span_hashes(text, starts, ends), endings.astype(np.int64)
+    endings = hashing.span_hashes(text, np.maximum(starts, ends - 3), ends) % np.uint64(ENDINGS)
+    return hashing.span_hashes(text, starts, ends), endings.astype(np.uint16)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, endings = zip(*map(_words, hashing.text_bytes(batch["text"])), strict=True) if len(batch) else ([], [])
-        words, first, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *words]), return_index=True, return_counts=True)
-        endings = np.concatenate([np.empty(0, np.int64), *endings])[first]
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (words.view(np.int64), endings, counts)], ["word", "ending", "n"])
-
-
-def _vocabulary(common, endings: dict[int, tuple[int, int]], ends: int) -> Vocabulary:
-    """Give the commonest words a class of their own, and each class its words' smoothed counts."""
-    common = common.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    own = common[:OWN_CLASSES]
-    sizes = np.ones(OWN_CLASSES + ENDING_CLASSES + 1)  # the unknown word of each ending
-    for ending, (total, words) in endings.items():
-        sizes[OWN_CLASSES + ending] += total + words
-    np.subtract.at(sizes, OWN_CLASSES + own["ending"].to_numpy(np.int64), own["n"].to_numpy() + 1.0)
-    sizes[: len(own)] = own["n"] + 1
-    sizes[-1] = ends + 1
-    classes = np.where(common.index < OWN_CLASSES, common.index, OWN_CLASSES + common["ending"])
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return Vocabulary(words[order], np.log10(common["n"].to_numpy(np.float64) + 1)[order], classes[order].astype(np.uint16), sizes, float(np.log10(ends + 1)))
-
-
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put texts together, those held out apart from the others."""
+    waiting: dict[bool | None, list] = {}
+    tokens: dict[bool | None, int] = {}
     for batch in batches:
-        sizes, known, logs, classes, others = [], [], [], [], []
-        for text in hashing.text_bytes(batch["text"]):
+        columns = (batch[name].to_pylist() for name in ("held_out", "row", "doc_id"))
+        for held_out, row, doc_id, text in zip(*columns, hashing.text_bytes(batch["text"]), strict=True):
             words, endings = _words(text)
-            found = np.minimum(np.searchsorted(vocabulary.words, words), max(len(vocabulary.words) - 1, 0))
-            common = vocabulary.words[found] == words if len(vocabulary.words) else np.zeros(len(words), bool)
-            found = found[common]
-            own = (endings + OWN_CLASSES).astype(np.uint16)
-            own[common] = vocabulary.classes[found]
-            sizes.append(len(words) + 1)
-            known.append(len(found) + (vocabulary.log_end > 0))
-            logs.append(vocabulary.log_counts[found].sum() + vocabulary.log_end)
-            classes.append(np.append(own, np.uint16(OWN_CLASSES + ENDING_CLASSES)).tobytes())
-            others.append(words[~common])
-        columns = [pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(logs, pa.float64()), pa.array(classes, pa.binary()), long_lists(others)]
-        yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc_id"], batch["held_out"], *columns],
-            ["row", "doc_id", "held_out", "n_tokens", "n_common", "log_common", "classes", "others"],
-        )
-
-
-def _train(encoded: DataFrame, class_sizes: np.ndarray) -> Model:
-    """Baum-Welch: first on a sample, then with counts summed over all partitions."""
-    shares = class_sizes / class_sizes.sum()
-    noise = np.random.default_rng(3).gamma(2, 1, (len(shares), STATES))
-    model = hidden_markov.estimated(Model(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), noise * shares[:, None] * 1e4), shares)
-    documents = max(encoded.count(), 1)
-    chosen = encoded.where(F.pmod(F.xxhash64("classes"), F.lit(documents)) < FIRST_DOCUMENTS).limit(2 * FIRST_DOCUMENTS).toPandas()
-    first = [np.frombuffer(classes, np.uint16) for classes in chosen["classes"]]
-    for _ in range(FIRST_ROUNDS if first else 0):
-        model = hidden_markov.estimated(hidden_markov.summed(_counts(model, first)), shares)
+            if held_out in waiting and tokens[held_out] + len(words) >= BLOCK_TOKENS:
+                yield _block(held_out, waiting.pop(held_out))
+            if held_out not in waiting:
+                waiting[held_out], tokens[held_out] = [], 0
+            waiting[held_out].append((row, doc_id, words, endings))
+            tokens[held_out] += len(words) + 1
+    for held_out, texts in waiting.items():
+        yield _block(held_out, texts)
+
+
+def _block(held_out: bool | None, texts: list[tuple]) -> pa.RecordBatch:
+    """One row for some texts: their distinct words, then the end, are the symbols."""
+    rows, doc_ids, words, endings = zip(*texts, strict=True)
+    lengths = np.array([len(found) for found in words])
+    distinct, first, symbols = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+    common = np.argsort(-np.bincount(symbols), kind="stable")  # low numbers for common words compress better
+    distinct, first, symbols = distinct[common], first[common], np.argsort(common)[symbols]
+    symbols = np.insert(symbols, np.cumsum(lengths), len(distinct)).astype(np.int32)
+    endings = np.append(np.concatenate(endings)[first], np.uint16(END))
+    longs = pa.list_(pa.int64())
+    columns = [
+        pa.array([rows[0]], pa.int64()),
+        pa.array([held_out], pa.bool_()),
+        pa.array([doc_ids], longs),
+        pa.array([lengths + 1], longs),
+        pa.array([symbols.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+        pa.array([distinct.view(np.int64)], longs),
+        pa.array([endings.tobytes()], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["block", "held_out", "doc_ids", "lengths", "symbols", "words", "endings"])
+
+
+def _symbols(stored: pa.BinaryScalar) -> np.ndarray:
+    """Symbols from all their first bytes, then all their second ones, ..."""
+    return np.ascontiguousarray(np.frombuffer(stored.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
+def _sequences(symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    return np.split(symbols, np.cumsum(lengths)[:-1])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for symbols, words, endings in zip(batch["symbols"], batch["words"], batch["endings"], strict=True):
+            words = np.append(words.values.to_numpy(), 0)
+            columns = [np.frombuffer(endings.as_buffer(), np.uint16).astype(np.int32), words, np.bincount(_symbols(symbols))]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["total_row", "word", "n"])
+
+
+def _train(training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, Parameters]:
+    """Baum-Welch over all blocks, from starting values that a sample gives.
+
+    Returns each word's expected counts by state, and what all words share.
+    """
+    states, totals = _first_states(training, counts, sizes)
+    parameters = _parameters(states, totals, sizes)
     for _ in range(ROUNDS):
-        cells = encoded.mapInArrow(lambda batches, model=model: _partition_counts(batches, model), "cell long, amount double")
-        found = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toPandas()
-        flat = np.zeros(sum(array.size for array in model))
-        flat[found["cell"]] = found["amount"]
-        start, step, emit = np.split(flat, np.cumsum([array.size for array in model])[:-1])
-        model = hidden_markov.estimated(Model(start, step.reshape(STATES, STATES), emit.reshape(-1, STATES)), shares)
-    return model
+        states = _expected(training, states, parameters)
+        parameters = _parameters(states, totals, sizes)
+    return states, parameters
+
+
+def _expected(training: DataFrame, states: DataFrame, parameters: Parameters) -> DataFrame:
+    """Expected counts summed over all blocks."""
+    found = _with_words(training, states).applyInArrow(lambda found, block: _learn(found, block, parameters), COUNTS)
+    return saved(found.groupBy("total_row", "word").agg(*(F.sum(name).alias(name) for name in ("n", *AMOUNTS))), "word-states")
+
+
+def _sample(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """The words of about that share of the texts, each up to a twentieth of a block, with their endings."""
+    names = ["block", "lengths", "symbols", "words", "endings"]
+    for batch in batches:
+        for block, lengths, symbols, words, endings in zip(*(batch[name] for name in names), strict=True):
+            texts = _sequences(_symbols(symbols), lengths.values.to_numpy())
+            taken = np.random.default_rng(block.as_py()).random(len(texts)) < share
+            words, endings = np.append(words.values.to_numpy(), 0), np.frombuffer(endings.as_buffer(), np.uint16)
+            texts = [text[: BLOCK_TOKENS // 20] for text, take in zip(texts, taken, strict=True) if take]
+            columns = [pa.array([values[text].tobytes() for text in texts], pa.binary()) for values in (words, endings)]
+            yield pa.RecordBatch.from_arrays(columns, ["words", "endings"])
+
+
+def _first_states(training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Spread each word's count over states as a sample does, or as the sample does with its ending.
+
+    Returns them with the expected counts of ends, first states and state changes.
+    """
+    share = FIRST_DOCUMENTS / max(int(sizes[END, 0]), 1)
+    chosen = training.select("block", "lengths", "symbols", "words", "endings").mapInArrow(lambda batches: _sample(batches, share), "words binary, endings binary").collect()
+    texts = [np.frombuffer(row.words, np.int64) for row in chosen]
+    endings = np.concatenate([np.empty(0, np.uint16), *(np.frombuffer(row.endings, np.uint16) for row in chosen)])
+    words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_index=True, return_inverse=True, return_counts=True)
+    endings = endings[first]
+    totals = np.full((STEP + STATES, STATES), 1 / STATES)
+    emit = np.empty((0, STATES))
+    if texts:
+        texts = _sequences(symbols, np.array([len(text) for text in texts]))
+        noise = np.random.default_rng(3).gamma(2, 1, (len(words), STATES))
+        found = Model(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), noise * n[:, None] * 1e4 / n.sum())
+        for _ in range(FIRST_ROUNDS):
+            found = hidden_markov.summed(_counts(hidden_markov.estimated(found, n / n.sum()), texts))
+        np.add.at(totals, endings, found.emit)
+        totals[START], totals[STEP:] = found.start, found.step
+        emit = found.emit + _spread(totals)[endings]
+    spread = _spread(totals)
+    totals[END] = sizes[END, 0] * spread[END]
+
+    spark = counts.sparkSession
+    by_ending = spark.createDataFrame(pa.table([np.arange(END), *spread[:END].T], ["total_row", *AMOUNTS]))
+    by_word = spark.createDataFrame(pa.table([words, *(emit / emit.sum(axis=1, keepdims=True)).T], ["word", *AMOUNTS]))
+    amounts = [F.round(F.col("n") * F.coalesce(by_word[name], by_ending[name]) * UNIT).cast("long").alias(name) for name in AMOUNTS]
+    states = counts.where(F.col("total_row") < END).join(F.broadcast(by_ending), "total_row").join(F.broadcast(by_word), "word", "left")
+    return saved(states.select("total_row", "word", "n", *amounts), "word-states"), totals
+
+
+def _spread(totals: np.ndarray) -> np.ndarray:
+    """How each ending's words, and the end, spread over states; without any words, as all do."""
+    words = totals[: END + 1]
+    spread = words + (words.sum(axis=0) + 1) / (words.sum() + STATES)
+    return spread / spread.sum(axis=1, keepdims=True)
+
+
+def _parameters(states: DataFrame, totals: np.ndarray, sizes: np.ndarray) -> Parameters:
+    """Bring the totals up to date and smooth them: each known word, and one unknown word of each ending, counts once more."""
+    totals[:END] = 0
+    for row in states.groupBy("total_row").agg(*(F.sum(name).alias(name) for name in AMOUNTS)).collect():
+        totals[row.total_row] = np.array(row[1:]) / UNIT
+    spread = _spread(totals)
+    sums = totals[: END + 1].sum(axis=0) + np.append(sizes[:END, 1] + 1, 1) @ spread
+    start, step = totals[START] + 1, totals[STEP:] + 1
+    return Parameters(start / start.sum(), step / step.sum(axis=1, keepdims=True), spread, sums, totals[END].copy(), int(sizes[END, 0]))
+
+
+def _with_words(blocks: DataFrame, states: DataFrame):
+    """Each block together with what is known of its words."""
+    places = blocks.select(F.col("block").alias("holder"), F.posexplode("words").alias("place", "word"))
+    known = states.where(F.col("total_row") < END).select("word", "n", *AMOUNTS).mapInArrow(_packed, "word long, n long, low long, high long")
+    return places.join(known, "word").drop("word").groupBy("holder").cogroup(blocks.groupBy("block"))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's shares of the states as eight 16-bit numbers."""
+    for batch in batches:
+        amounts = np.stack([batch[name].to_numpy() for name in AMOUNTS], axis=1)
+        low, high = (amounts / amounts.sum(axis=1, keepdims=True)).astype(np.float16).view(np.int64).T
+        yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(low), pa.array(high)], ["word", "n", "low", "high"])
+
+
+def _known(found: pa.Table, block: pa.Table, parameters: Parameters) -> tuple[Model, np.ndarray, list[np.ndarray]]:
+    """The model for the block's own symbols, their counts in training, and the texts."""
+    endings = np.frombuffer(block["endings"][0].as_buffer(), np.uint16)
+    counts, emit = np.zeros(len(endings), np.int64), parameters.spread[endings]
+    counts[-1] = parameters.ends
+    emit[-1] += parameters.end
+    if found.num_rows:
+        places, n = found["place"].to_numpy(), found["n"].to_numpy()
+        shares = np.stack([found["low"].to_numpy(), found["high"].to_numpy()], axis=1).view(np.float16).astype(np.float64)
+        counts[places] = n
+        emit[places] += shares * (n / shares.sum(axis=1))[:, None]
+    return Model(parameters.start, parameters.step, emit / parameters.sums), counts, _sequences(_symbols(block["symbols"][0]), block["lengths"][0].values.to_numpy())
+
+
+def _learn(found: pa.Table, block: pa.Table, parameters: Parameters) -> pa.Table:
+    """The block's expected counts of words, first states and state changes."""
+    model, _, texts = _known(found, block, parameters)
+    counts = hidden_markov.summed(_counts(model, texts))
+    rows = np.concatenate([np.frombuffer(block["endings"][0].as_buffer(), np.uint16), np.arange(START, STEP + STATES)]).astype(np.int32)
+    more = np.zeros(len(rows) - len(counts.emit), np.int64)
+    words = np.concatenate([block["words"][0].values.to_numpy(), [0], more])
+    n = np.concatenate([np.bincount(np.concatenate(texts)), more])
+    amounts = np.rint(np.vstack([counts.emit, counts.start, counts.step]) * UNIT).astype(np.int64)
+    return pa.table([rows, words, n, *amounts.T], ["total_row", "word", "n", *AMOUNTS])
 
 
 def _counts(model: Model, sequences: list[np.ndarray]) -> Iterator[Model]:
     """Expected counts, a bounded number of tokens at a time."""
-    parts = [sequence[k : k + TRAINING_TOKENS] for sequence in sequences for k in range(0, len(sequence), TRAINING_TOKENS)]
+    parts = [sequence[k : k + BLOCK_TOKENS] for sequence in sequences for k in range(0, len(sequence), BLOCK_TOKENS)]
     parts.sort(key=len, reverse=True)
     together, tokens = [], 0
     for part in parts:
-        if tokens + len(part) > TRAINING_TOKENS:
+        if tokens + len(part) > BLOCK_TOKENS:
             yield hidden_markov.expected_counts(model, together)
             together, tokens = [], 0
         together.append(part)
@@ -183,22 +302,10 @@ def _counts(model: Model, sequences: list[np.ndarray]) -> Iterator[Model]:
     yield hidden_markov.expected_counts(model, together)
 
 
-def _partition_counts(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        sequences = [np.frombuffer(classes, np.uint16) for classes in batch["classes"].to_pylist()]
-        if sequences:
-            counts = hidden_markov.summed(_counts(model, sequences))
-            total = counts if total is None else hidden_markov.summed([total, counts])
-    if total is not None:
-        flat = np.concatenate([array.ravel() for array in total])
-        cells = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(flat[cells])], ["cell", "amount"])
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sequences = [np.frombuffer(classes, np.uint16) for classes in batch["classes"].to_pylist()]
-        found = hidden_markov.log_likelihoods(model, sequences) if sequences else np.empty(0)
-        names = ["row", "doc_id", "held_out", "n_tokens", "n_common", "log_common"]
-        yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(found)], [*names, "log_classes"])
+def _score(found: pa.Table, block: pa.Table, parameters: Parameters) -> pa.Table:
+    model, counts, texts = _known(found, block, parameters)
+    symbols, lengths = np.concatenate(texts), block["lengths"][0].values.to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    known, logs = (np.add.reduceat(values[symbols], starts) for values in ((counts > 0).astype(np.int64), np.log10(counts + 1.0)))
+    columns = [block["doc_ids"][0].values, pa.array([block["held_out"][0].as_py()] * len(lengths), pa.bool_()), lengths, known, logs, hidden_markov.log_likelihoods(model, texts)]
+    return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "log_words", "score"])
