@@ -27,13 +27,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, and one row of each doc_id.
+    """Keep the first text of each group of near-duplicates.
 
-    Rows without doc_id are all kept.
+    Different texts that share a doc_id are judged each on its own. Rows without doc_id are all kept.
     """
-    later = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    numbered = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return numbered.join(later, "doc_id", "left_anti").select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    texts = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
+    # A number for each text, in the order of doc_id, so that the first one of a group stays.
+    numbered = saved(texts.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered-texts")
+    later = near_duplicates.near_duplicates(numbered.select("doc_id", "row.text")).where("NOT kept").select("doc_id")
+    return numbered.join(later, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
