@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import sentence
-from tillroll.llm import hidden_markov, language_id
+from tillroll.llm import hidden_markov, language_id, text_likelihood
 from tillroll.llm.mixing import mix, repetitions
 from tillroll.llm.packing import pack
 from tillroll.llm.quality_rules import rate
@@ -75,6 +75,11 @@ def test_rare_words_keep_their_own_states(spark):
     assert model > base + 0.2 * 200 * 100
 
 
+def test_training_goes_on_until_the_likelihood_stops_rising(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "FIRST_ROUNDS", 0)
+    test_model_beats_word_counts_on_held_out_texts(spark)
+
+
 def test_forward_recursion_equals_sum_over_paths():
     draw = np.random.default_rng(2)
     start, step, emit = draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T

@@ -9,11 +9,15 @@ import numpy as np
 
 
 class Model(NamedTuple):
-    """First-state, next-state (from, to) and symbol (symbol, state) probabilities."""
+    """First-state, next-state (from, to) and symbol (symbol, state) probabilities.
+
+    Counts have the same form, with the log10 likelihood of the sequences that they come from.
+    """
 
     start: np.ndarray
     step: np.ndarray
     emit: np.ndarray
+    likelihood: float = 0.0
 
 
 class Steps(NamedTuple):
@@ -60,11 +64,13 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> Model:
     _, symbols, bounds = by_time(sequences)
     emit = model.emit[symbols]
     forward = np.empty_like(emit)
+    likelihood = 0.0
     for k, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         now = emit[begin:end] * (forward[bounds[k - 1] : bounds[k - 1] + end - begin] @ model.step if k else model.start)
         scale = now.sum(axis=1, keepdims=True)
         forward[begin:end] = now / scale
         emit[begin:end] /= scale
+        likelihood += np.log10(scale).sum()
     changes = np.zeros_like(model.step)
     ahead = np.empty((0, len(model.start)))
     for k in range(len(bounds) - 2, -1, -1):
@@ -75,7 +81,7 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> Model:
         ahead = emit[begin:end] * backward
         forward[begin:end] *= backward
     counts = np.stack([np.bincount(symbols, state, len(model.emit)) for state in forward.T], axis=1)
-    return Model(forward[: bounds[1]].sum(axis=0), changes * model.step, counts)
+    return Model(forward[: bounds[1]].sum(axis=0), changes * model.step, counts, likelihood)
 
 
 def summed(parts: Iterator[Model]) -> Model:

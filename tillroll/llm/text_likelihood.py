@@ -25,15 +25,18 @@ from tillroll.llm.storage import saved
 from tillroll.sources.tables import read_source
 
 STATES, ENDINGS = 8, 1024
-#: First parameters come from about so many documents; after that, each round counts over all of them.
-FIRST_DOCUMENTS, FIRST_ROUNDS, ROUNDS = 800, 15, 2
+#: Starting values come from so many rounds over about so many documents.
+FIRST_DOCUMENTS, FIRST_ROUNDS = 800, 15
+#: Rounds over all documents go on until their log likelihood rises by no more than this share of it.
+LEAST_RISE = 1e-4
 #: Tokens of a block, and those whose states are held at once in training; a longer text is a block and is learned in parts.
 BLOCK_TOKENS = 400_000
 #: Expected counts are whole multiples of 1 / UNIT: most are 0 then and compress well, and sums don't depend on their order.
 UNIT = 1024
 
-#: Rows of totals: one for each ending, then the end of a text, first states, and changes from each state.
+#: Rows of totals: one for each ending, then the end of a text, first states, changes from each state, and the likelihood.
 END, START, STEP = ENDINGS, ENDINGS + 1, ENDINGS + 2
+LIKELIHOOD = STEP + STATES
 AMOUNTS = [f"state_{k}" for k in range(STATES)]
 BLOCK = "block long, held_out boolean, doc_ids array<long>, lengths array<long>, symbols binary, words array<long>, endings binary"
 COUNTS = "total_row int, word long, n long, " + ", ".join(f"{name} long" for name in AMOUNTS)
@@ -165,15 +168,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, Parameters]:
-    """Baum-Welch over all blocks, from starting values that a sample gives.
+    """Baum-Welch over all blocks until the likelihood stops rising, from starting values that a sample gives.
 
     Returns each word's expected counts by state, and what all words share.
     """
     states, totals = _first_states(training, counts, sizes)
     parameters = _parameters(states, totals, sizes)
-    for _ in range(ROUNDS):
+    before, rises = -np.inf, True
+    while rises:
         states = _expected(training, states, parameters)
         parameters = _parameters(states, totals, sizes)
+        now = totals[LIKELIHOOD, 0]
+        before, rises = now, now - before > LEAST_RISE * abs(now)
     return states, parameters
 
 
@@ -207,7 +213,8 @@ def _first_states(training: DataFrame, counts: DataFrame, sizes: np.ndarray) ->
     endings = np.concatenate([np.empty(0, np.uint16), *(np.frombuffer(row.endings, np.uint16) for row in chosen)])
     words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_index=True, return_inverse=True, return_counts=True)
     endings = endings[first]
-    totals = np.full((STEP + STATES, STATES), 1 / STATES)
+    totals = np.full((LIKELIHOOD + 1, STATES), 1 / STATES)
+    totals[LIKELIHOOD] = 0
     emit = np.empty((0, STATES))
     if texts:
         texts = _sequences(symbols, np.array([len(text) for text in texts]))
@@ -216,7 +223,7 @@ def _first_states(training: DataFrame, counts: DataFrame, sizes: np.ndarray) ->
         for _ in range(FIRST_ROUNDS):
             found = hidden_markov.summed(_counts(hidden_markov.estimated(found, n / n.sum()), texts))
         np.add.at(totals, endings, found.emit)
-        totals[START], totals[STEP:] = found.start, found.step
+        totals[START], totals[STEP:LIKELIHOOD] = found.start, found.step
         emit = found.emit + _spread(totals)[endings]
     spread = _spread(totals)
     totals[END] = sizes[END, 0] * spread[END]
@@ -243,7 +250,7 @@ def _parameters(states: DataFrame, totals: np.ndarray, sizes: np.ndarray) -> Par
         totals[row.total_row] = np.array(row[1:]) / UNIT
     spread = _spread(totals)
     sums = totals[: END + 1].sum(axis=0) + np.append(sizes[:END, 1] + 1, 1) @ spread
-    start, step = totals[START] + 1, totals[STEP:] + 1
+    start, step = totals[START] + 1, totals[STEP:LIKELIHOOD] + 1
     return Parameters(start / start.sum(), step / step.sum(axis=1, keepdims=True), spread, sums, totals[END].copy(), int(sizes[END, 0]))
 
 
@@ -277,14 +284,14 @@ def _known(found: pa.Table, block: pa.Table, parameters: Parameters) -> tuple[Mo
 
 
 def _learn(found: pa.Table, block: pa.Table, parameters: Parameters) -> pa.Table:
-    """The block's expected counts of words, first states and state changes."""
+    """The block's expected counts of words, first states and state changes, and its likelihood."""
     model, _, texts = _known(found, block, parameters)
     counts = hidden_markov.summed(_counts(model, texts))
-    rows = np.concatenate([np.frombuffer(block["endings"][0].as_buffer(), np.uint16), np.arange(START, STEP + STATES)]).astype(np.int32)
+    rows = np.concatenate([np.frombuffer(block["endings"][0].as_buffer(), np.uint16), np.arange(START, LIKELIHOOD + 1)]).astype(np.int32)
     more = np.zeros(len(rows) - len(counts.emit), np.int64)
     words = np.concatenate([block["words"][0].values.to_numpy(), [0], more])
     n = np.concatenate([np.bincount(np.concatenate(texts)), more])
-    amounts = np.rint(np.vstack([counts.emit, counts.start, counts.step]) * UNIT).astype(np.int64)
+    amounts = np.rint(np.vstack([counts.emit, counts.start, counts.step, np.full(STATES, counts.likelihood)]) * UNIT).astype(np.int64)
     return pa.table([rows, words, n, *amounts.T], ["total_row", "word", "n", *AMOUNTS])
 
 
