@@ -35,6 +35,12 @@ def test_languages_of_held_out_texts(spark):
     assert found.where("lang_pred = lang").count() == found.count() == 60
 
 
+def test_copies_of_a_text_do_not_change_what_is_learned(spark):
+    rows = [(sentence(k, 30, "abcdefg" if k % 2 else "efghijk"), "xy"[k % 2]) for k in range(40)]
+    once, often = (language_id.fit(spark.createDataFrame(found, "text string, lang string")) for found in (rows, rows + rows[:1] * 200))
+    assert np.allclose(once.weights, often.weights, atol=1e-3 * np.abs(once.weights).max())
+
+
 def test_texts_without_letters_have_no_language(documents, nothing):
     found = language_id.identify_languages(documents, language_id.fit(documents)).collect()
     assert len(found) == documents.count()

@@ -49,15 +49,15 @@ def with_held_out(documents: DataFrame) -> DataFrame:
 
 
 def fit(labelled: DataFrame) -> Classifier:
-    """Learn from rows with text and lang; other rows are ignored."""
+    """Learn from rows with text and lang; other rows are ignored, and copies of a text count once."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sizes = {row.lang: row["count"] for row in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return Classifier([], np.zeros((1 << STRING_BITS, 0), np.float32))
     share = TRAINING_DOCUMENTS / len(sizes)
     step = F.create_map([F.lit(item) for lang, size in sizes.items() for item in (lang, max(size / share, 1.0))])[F.col("lang")]
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(place * step < 1).limit(2 * TRAINING_DOCUMENTS).mapInArrow(_packed_sets, "lang string, strings binary").toPandas()
+    sample = labelled.where(place * step < 1).distinct().limit(2 * TRAINING_DOCUMENTS).mapInArrow(_packed_sets, "lang string, strings binary").toPandas()
     sample = sample.sample(frac=1, random_state=1).sort_values("lang", kind="stable", ignore_index=True)
 
     sets = np.stack([np.frombuffer(packed, np.uint8) for packed in sample["strings"]])
