@@ -1,9 +1,8 @@
-"""Removal of word passages that an earlier document holds already, by seed and extend.
+"""Removal of word passages that an earlier document holds already, by seeds and window hashes.
 
-Documents meet on winnowed seeds: of every 13 words, the five-word run with the least hash. From
-each seed that documents share, the match is extended word by word to both sides, as far as
-13 words around the seed go. What matches an earlier document over the full length counts, and
-overlapping matches join into one maximal repeat. A passage that n documents share costs n rows for
+Documents meet on winnowed seeds: of every 13 words, the five-word run with the least hash. Around
+each seed that documents share, every run of 13 words is hashed. A run whose hash an earlier
+document has too is a repeat, and overlapping repeats join into one maximal repeat. A passage that n documents share costs n rows for
 each of its windows, since each document is compared with the first holder, not with every other.
 """
 
