@@ -210,3 +210,8 @@ def test_price_list_rules(spark):
     audit = price_lists.product_file_audit(files).collect()[0]
     assert audit.missing_columns == ["price_per_product"] and audit.total_rows == 2 and audit.rejected_rows == 2
     assert audit.null_columns == ["product_id", "product_name", "category", "sub_category", "price_per_product"]
+
+
+def test_an_integer_of_any_length_leaves_the_other_records_readable():
+    body = '[{"order_id": 1}, {"order_id": %s}]' % ("9" * 5000)
+    assert [body[start:end][:14] for start, end in orders_json.array_elements(body)] == ['{"order_id": 1', '{"order_id": 9']
