@@ -30,27 +30,39 @@ def test_settings_from_yaml(tmp_path):
 
 def test_run_twice_gives_same_tables(spark, scratch):
     folder = f"{data_dir()}/sf0.001"
-    settings = Settings.for_folder(folder, warehouse=scratch)
+    settings, store = Settings.for_folder(folder, warehouse=scratch), TableStore(spark, scratch)
     with pytest.warns(UserWarning):
         first = {r.table_name: r.row_count for r in sales_batch_run(spark, settings).collect()}
     assert set(first) == set(BATCH_TABLES)
-    summary_before = Counter(spark.read.parquet(f"{scratch}/profit_summary").collect())
+    summary_before = Counter(store.read("profit_summary").collect())
     with pytest.warns(UserWarning):
         second = {r.table_name: r.row_count for r in sales_batch_run(spark, settings).collect()}
     assert first == second
-    assert Counter(spark.read.parquet(f"{scratch}/profit_summary").collect()) == summary_before
+    assert Counter(store.read("profit_summary").collect()) == summary_before
     totals = {
-        name: spark.read.parquet(f"{scratch}/{name}").agg({"total_profit": "sum"}).collect()[0][0]
+        name: store.read(name).agg({"total_profit": "sum"}).collect()[0][0]
         for name in ("profit_summary", "profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year")
     }
     assert len(set(totals.values())) == 1
 
 
-def test_table_with_dotted_name_is_saved_to_the_catalog(spark, scratch):
+@pytest.mark.parametrize("name", ["numbers", "default.saved_numbers"])
+def test_replaced_table_leaves_earlier_result_readable(spark, scratch, name):
     store = TableStore(spark, scratch)
-    assert not store.exists("default.saved_numbers")
-    for count in (3, 2):
-        store.replace(spark.range(count), "default.saved_numbers")
-        assert read_source(spark, "default.saved_numbers").count() == store.read("default.saved_numbers").count() == count
-    assert store.exists("default.saved_numbers")
-    spark.sql("DROP TABLE default.saved_numbers")
+    assert not store.exists(name)
+    first = store.replace(spark.range(3), name)
+    second = store.replace(spark.range(5, 7), name)
+    renamed = store.replace(spark.range(1).withColumnRenamed("id", "number"), name)
+    assert [sorted(r[0] for r in df.collect()) for df in (first, second, renamed)] == [[0, 1, 2], [5, 6], [0]]
+    assert store.exists(name) and store.read(name).columns == ["number"]
+    if "." in name:
+        assert read_source(spark, name).count() == 1
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_managed_catalog_table_is_not_replaced(spark, scratch):
+    spark.range(2).write.saveAsTable("default.other_numbers")
+    with pytest.raises(ValueError, match="managed"):
+        TableStore(spark, scratch).replace(spark.range(3), "default.other_numbers")
+    assert spark.read.table("default.other_numbers").count() == 2
+    spark.sql("DROP TABLE default.other_numbers")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from tests.test_workbooks import make_workbook
 from tillroll.sources import files, order_files, price_lists
+from tillroll.sources.tables import read_source_optional
 
 
 def test_scan_csv_keeps_quoted_commas(spark, scratch):
@@ -38,5 +41,29 @@ def test_landing_rows_from_folders(spark, scratch):
     assert [(r.order_id, r.price) for r in orders] == [(5, 2.5)]
     products = price_lists.product_csv_load(files.text_files(spark, scratch, "*.csv", time_column="uploaded_at")).collect()
     assert [(r.product_id, r.product_name) for r in products] == [(7, "Lamp")]
-    customers = files.scan_excel(spark, scratch).collect()
-    assert [(r.sheet_row, r.customer_id) for r in customers] == [(2, "3")]
+    customers = files.scan_excel(spark, scratch)
+    assert customers.columns == ["file_name", "sheet_row", "Customer ID"]
+    assert [(r.sheet_row, r["Customer ID"]) for r in customers.collect()] == [(2, "3")]
+
+
+def test_scan_excel_with_and_without_a_schema(spark, scratch):
+    # Made-up workbooks for the test; the second one lacks a column and has another.
+    sheets = {"a": [("A", "Code"), ("B", "Stock.Now")], "b": [("A", "Code"), ("B", "Shelf")]}
+    for name, header in sheets.items():
+        cells = [("A", ("inline", f"{name}1")), ("B", ("num", "12"))]
+        with open(f"{scratch}/{name}.xlsx", "wb") as fh:
+            fh.write(make_workbook([[(1, [(col, ("inline", text)) for col, text in header]), (2, cells)]]))
+    found = files.scan_excel(spark, scratch)
+    assert found.columns[2] == "Code" and set(found.columns[3:]) == {"Stock.Now", "Shelf"}
+    rows = sorted(tuple(r) for r in found.select("Code", "`Stock.Now`", "Shelf").collect())
+    assert rows == [("a1", "12", None), ("b1", None, "12")]
+    schema = StructType([StructField("Stock.Now", LongType()), StructField("Code", LongType())])
+    assert sorted(map(repr, (tuple(r)[2:] for r in files.scan_excel(spark, scratch, schema).collect()))) == ["(12, None)", "(None, None)"]
+
+
+def test_missing_source_is_reported_and_other_errors_are_raised(spark, scratch):
+    assert read_source_optional(spark, f"{scratch}/nothing.parquet") == (None, False)
+    assert read_source_optional(spark, "no_such_table") == (None, False)
+    spark.range(2).write.parquet(f"{scratch}/there.parquet")
+    df, exists = read_source_optional(spark, f"{scratch}/there.parquet")
+    assert exists and df.count() == 2

@@ -207,7 +207,7 @@ def test_price_list_rules(spark):
     ]
     rejects = sorted((r.line_number, r.reason, r.record) for r in price_lists.product_csv_rejects(files).collect())
     assert rejects == [(3, "bad_id", "x,Bad,A,B,C"), (4, "field_count", "6,Short,A")]
-    audit = price_lists.product_file_audit(files).collect()[0]
+    audit = price_lists.price_list_audit(files, price_lists.all_csv_records(files)).collect()[0]
     assert audit.missing_columns == ["price_per_product"] and audit.total_rows == 2 and audit.rejected_rows == 2
     assert audit.null_columns == ["product_id", "product_name", "category", "sub_category", "price_per_product"]
 

@@ -156,6 +156,12 @@ def test_profit_summary_follows_new_files_and_renamed_customers(spark, scratch):
     assert summary("Ann Ray", files) == before
     sold.append((2025, "Unknown", "Unknown-sub-category", Decimal("9.00")))
     assert summary("Ann Moor", more) == Counter([unknown, *((y, c, s, "Ann Moor", total) for y, c, s, total in sold)])
+    # A stored line changes behind the saved totals: one comes in, equal to an appended one, and one is new.
+    lines = lines.union(
+        spark.createDataFrame([(4, 10, 7, "5/6/2025", 1, 9.0, "c.json", None), (5, 10, 7, "5/6/2025", 1, 1.0, "c.json", None)], LINE_DDL)
+    )
+    sold[-1] = (2025, "Unknown", "Unknown-sub-category", Decimal("10.00"))
+    assert summary("Ann Moor", more) == Counter([unknown, *((y, c, s, "Ann Moor", total) for y, c, s, total in sold)])
 
 
 def test_files_are_decoded_once_even_after_a_stop(spark, scratch):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pytest
+
 from tillroll.sources import workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -108,10 +110,40 @@ def test_rejects_and_audit(spark):
     rejects = workbooks.customer_workbook_rejects(files).collect()
     assert [(r.file_name, r.reason) for r in rejects] == [("broken.xlsx", "unreadable_file")]
     assert rejects[0].size_bytes == len(files.where("file_name = 'broken.xlsx'").collect()[0].content)
-    audit = {r.file_name: r for r in workbooks.customer_workbook_audit(files).collect()}
+    audit = {r.file_name: r for r in workbooks.workbook_audit(workbooks.workbook_grid(files)).collect()}
     assert not audit["broken.xlsx"].readable and audit["broken.xlsx"].missing_columns == list(workbooks.REQUIRED_CUSTOMER_COLUMNS)
     good = audit["good.xlsx"]
     assert good.readable and good.missing_columns == ["address"] and good.total_rows == 3 and good.unique_ids == 2
     assert good.null_columns == list(workbooks.REQUIRED_CUSTOMER_COLUMNS) and good.duplicate_ids == []
     headers = sorted(r.header for r in workbooks.workbook_headers(files).where("file_name = 'good.xlsx'").collect())
     assert headers == sorted(["Customer ID", "Customer Name", "email", "phone", "Postal_Code", "Notes"])
+
+
+def test_any_sheet_gives_all_its_columns_under_names_of_their_own(spark):
+    # A made-up sheet: repeated, empty, error and missing headers, and a cell right of the header.
+    header = [("A", ("inline", "Shop")), ("B", ("inline", "Shop")), ("C", ("inline", "Shop.1")), ("D", ("inline", "")), ("E", ("error", None)), ("F", ("inline", " Shop"))]
+    rows = [(1, header), (2, [("A", ("num", "1")), ("B", ("num", "2.0")), ("C", ("bool", "0")), ("E", ("error", None)), ("H", ("inline", "far"))]), (4, [("D", ("num", "4"))])]
+    files = spark.createDataFrame(
+        [("odd.xlsx", None, make_workbook([rows])), ("empty.xlsx", None, make_workbook([[]])), ("broken.xlsx", None, b"PK")],
+        "file_name string, uploaded_at timestamp_ntz, content binary",
+    )
+    found = {(r.file_name, r.sheet_row): r.cells for r in workbooks.workbook_sheet_load(files).collect()}
+    names = ["Shop", "Shop.1", "Shop.1.1", "Unnamed: 3", "Unnamed: 4", " Shop", "Unnamed: 6", "Unnamed: 7"]
+    assert found == {
+        ("odd.xlsx", 2): dict(zip(names, ["1", "2", "FALSE", None, None, None, None, "far"], strict=True)),
+        ("odd.xlsx", 4): dict(zip(names, [None, None, None, "4", None, None, None, None], strict=True)),
+    }
+
+
+@pytest.mark.parametrize("sheet", ['<row r="x"><c><v>1</v></c></row>', '<row r="1"><c r="AAAAA1"><v>1</v></c></row>', '<row r="1048577"><c r="A1"><v>1</v></c></row>'])
+def test_sheet_with_impossible_places_is_unreadable_and_others_still_load(spark, sheet):
+    # Deliberately malformed workbooks, made up for the test.
+    good = make_workbook([[(1, [("A", ("inline", "Customer ID"))]), (2, [("A", ("num", "3"))])]])
+    broken = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as source, zipfile.ZipFile(broken, "w") as target:
+        for name in source.namelist():
+            is_sheet = name.startswith("xl/worksheets/")
+            target.writestr(name, f'<worksheet xmlns="{MAIN}"><sheetData>{sheet}</sheetData></worksheet>' if is_sheet else source.read(name))
+    files = spark.createDataFrame([("bad.xlsx", None, broken.getvalue()), ("good.xlsx", None, good)], "file_name string, uploaded_at timestamp_ntz, content binary")
+    assert [(r.file_name, r.customer_id) for r in workbooks.customer_workbook_load(files).collect()] == [("good.xlsx", "3")]
+    assert [r.file_name for r in workbooks.customer_workbook_rejects(files).collect()] == ["bad.xlsx"]

@@ -9,10 +9,11 @@ layer table also save it, under the shared work folder (see
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, diagnostics, enrich, insights, quality, reports
+from tillroll.operators import baskets, cleaning, diagnostics, enrich, insights, merge, pricing, quality, reports
 from tillroll.operators.landing_audit import header_drift
 from tillroll.plans import batch, landing
 from tillroll.schema import SALES_SOURCES
@@ -20,7 +21,7 @@ from tillroll.settings import Settings
 from tillroll.sources import order_files as orders_json
 from tillroll.sources import price_lists, workbooks
 from tillroll.sources.store import TableStore, work_root
-from tillroll.sources.tables import read_source
+from tillroll.sources.tables import read_in_stored_order, read_source
 from tillroll.streaming import jobs as streams
 
 
@@ -156,8 +157,19 @@ def top_customers_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_orders_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five enriched order lines for a quick look."""
-    return reports.preview(_enriched_order_rows(spark, source_dir))
+    """Five lines of the saved enriched order table for a quick look; the table is built if there is none yet."""
+    store = _store(spark, source_dir, "enriched")
+    saved = store.read("enriched_orders") if store.exists("enriched_orders") else enriched_orders(spark, source_dir)
+    return reports.preview(saved)
+
+
+def saved_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the raw and enriched layers as catalog tables and profile every column of them."""
+    settings = _settings(spark, source_dir, "saved_table_profile")
+    # One set of tables per source folder, so that sources don't replace each other's tables.
+    prefix = f"default.sales_{hashlib.sha1(_folder(source_dir).encode()).hexdigest()[:12]}"
+    tables = {name: f"{prefix}_{table}" for name, table in settings.tables.items()}
+    return batch.saved_table_profile(spark, replace(settings, tables=tables))
 
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,16 +278,42 @@ def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFram
     return insights.category_spelling_variants(raw_product_rows(spark, source_dir), raw_order_line_rows(spark, source_dir))
 
 
-# -- landing files ---------------------------------------------------------------
+def unusual_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a quantity of at least 20 times the product's median."""
+    return insights.unusual_quantities(raw_order_line_rows(spark, source_dir))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers who order again, by month of first order and months since."""
+    return insights.customer_retention(raw_order_line_rows(spark, source_dir))
 
-def order_json_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid typed records of every arrived JSON order file; the rest goes to the table order_json_rejects."""
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products found in the same order, with their lift."""
+    return baskets.products_bought_together(raw_order_line_rows(spark, source_dir))
+
+
+# -- landing files ---------------------------------------------------------------
+
+
+def _parsed_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The decoded order files, saved; what is rejected goes to the table order_json_rejects."""
     store = _store(spark, source_dir, "loads")
     parsed = store.replace(orders_json.parse_order_files(_read(spark, source_dir, "order_files")), "parsed_order_files")
     store.replace(orders_json.rejected(parsed), "order_json_rejects")
-    return orders_json.loaded(parsed)
+    return parsed
+
+
+def order_json_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid typed records of every arrived JSON order file; the rest goes to the table order_json_rejects."""
+    return orders_json.loaded(_parsed_order_files(spark, source_dir))
+
+
+def strict_order_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of the order files without a malformed date; the others are listed in the table refused_order_files."""
+    records = orders_json.loaded(_parsed_order_files(spark, source_dir))
+    refused = _store(spark, source_dir, "loads").replace(orders_json.refused_files(records), "refused_order_files")
+    return orders_json.strict_order_file_load(records, refused)
 
 
 def order_json_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,9 +328,11 @@ def order_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product rows of every uploaded price list; malformed records go to the table product_csv_rejects."""
-    rejects = price_lists.product_csv_rejects(_read(spark, source_dir, "product_files"))
-    _store(spark, source_dir, "loads").replace(rejects, "product_csv_rejects")
-    return price_lists.product_csv_load(_read(spark, source_dir, "product_files"))
+    store = _store(spark, source_dir, "loads")
+    records = price_lists.all_csv_records(_read(spark, source_dir, "product_files"))
+    rows = store.replace(price_lists.classified(records), "price_list_records")
+    store.replace(price_lists.rejected_records(rows), "product_csv_rejects")
+    return price_lists.product_rows(rows).drop("uploaded_at", "header")
 
 
 def product_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,14 +342,27 @@ def product_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality report per uploaded price list."""
-    return price_lists.product_file_audit(_read(spark, source_dir, "product_files"))
+    files = _read(spark, source_dir, "product_files")
+    records = _store(spark, source_dir, "audit").replace(price_lists.all_csv_records(files), "all_price_list_records")
+    return price_lists.price_list_audit(files, records)
+
+
+def _decoded_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cells of all customer workbooks, saved; unreadable ones go to the table customer_workbook_rejects."""
+    store = _store(spark, source_dir, "loads")
+    grid = store.replace(workbooks.workbook_grid(_read(spark, source_dir, "customer_workbooks")), "decoded_workbooks")
+    store.replace(workbooks.grid_rejects(grid), "customer_workbook_rejects")
+    return grid
 
 
 def customer_workbook_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of every readable customer workbook, as text; the others go to the table customer_workbook_rejects."""
-    rejects = workbooks.customer_workbook_rejects(_read(spark, source_dir, "customer_workbooks"))
-    _store(spark, source_dir, "loads").replace(rejects, "customer_workbook_rejects")
-    return workbooks.customer_workbook_load(_read(spark, source_dir, "customer_workbooks"))
+    return workbooks.grid_rows(_decoded_workbooks(spark, source_dir)).drop("uploaded_at", "norm_header")
+
+
+def workbook_sheet_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every readable workbook with whatever columns its first sheet has."""
+    return workbooks.workbook_sheet_load(_read(spark, source_dir, "customer_workbooks"))
 
 
 def customer_workbook_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,7 +372,7 @@ def customer_workbook_rejects(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_workbook_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality report per uploaded customer workbook."""
-    return workbooks.customer_workbook_audit(_read(spark, source_dir, "customer_workbooks"))
+    return workbooks.workbook_audit(_decoded_workbooks(spark, source_dir))
 
 
 def landing_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,6 +390,12 @@ def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir, "landing").replace(merged, "customers_merged")
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's record with its validity period."""
+    stored = read_in_stored_order(spark, f"{_folder(source_dir)}/customers.parquet")
+    return merge.customer_history(stored, workbooks.workbook_rows(_read(spark, source_dir, "customer_workbooks")))
+
+
 def product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the product catalog with its merge with every price list."""
     merged = landing.merged_products(spark, f"{_folder(source_dir)}/products.parquet", _read(spark, source_dir, "product_files"))
@@ -350,6 +409,28 @@ def order_lines_append(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def product_revenue_as_priced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product at the list price of each order's day, beside revenue at the latest price."""
+    return pricing.product_revenue_as_priced(
+        cleaning.raw_order_lines(order_lines_append(spark, source_dir)),
+        read_in_stored_order(spark, f"{_folder(source_dir)}/products.parquet"),
+        price_lists.price_list_rows(_read(spark, source_dir, "product_files")),
+    )
+
+
+def profit_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How landed files change the published profit per year and category, by cause."""
+    order_lines_append(spark, source_dir)
+    store = _store(spark, source_dir, "append")
+    return landing.profit_restatement(
+        store,
+        _read(spark, source_dir, "order_lines"),
+        landing.appended_lines(store),
+        (_read(spark, source_dir, "customers"), _read(spark, source_dir, "products")),
+        (customer_upsert(spark, source_dir), product_upsert(spark, source_dir)),
+    )
+
+
 def profit_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The saved profit summary brought up to date with appended order files."""
     return landing.update_profit_summary(

@@ -153,10 +153,10 @@ def profit_summary(enriched: DataFrame) -> DataFrame:
     ).agg(F.sum("profit").cast(SUM_TYPE).alias("total_profit"))
 
 
-def profit_totals(lines: DataFrame) -> DataFrame:
-    """Total profit of order lines by order year, customer id and product id."""
+def profit_totals(lines: DataFrame, *more_keys: str) -> DataFrame:
+    """Total profit of order lines by order year, customer id, product id and any further columns."""
     profit = (order_price(F.col("price")) * F.col("quantity")).cast(SUM_TYPE)
-    return lines.groupBy(F.year(day_first_date(F.col("order_date"))).alias("year"), "customer_id", "product_id").agg(
+    return lines.groupBy(F.year(day_first_date(F.col("order_date"))).alias("year"), "customer_id", "product_id", *more_keys).agg(
         F.sum(profit).cast(SUM_TYPE).alias("profit")
     )
 

@@ -9,6 +9,7 @@ from tillroll.functions.dates import day_first_date
 from tillroll.functions.money import order_price
 from tillroll.functions.text import trim_whitespace
 from tillroll.operators.enrich import SUM_TYPE
+from tillroll.schema import ORDER_LINE_COLUMNS
 
 
 def customer_lifetime_value(raw_order_lines: DataFrame) -> DataFrame:
@@ -62,3 +63,48 @@ def category_spelling_variants(raw_products: DataFrame, raw_order_lines: DataFra
         .where("spellings > 1")
         .select("field", "text", "normalized", "products", "lines")
     )
+
+
+def unusual_quantities(raw_order_lines: DataFrame, times_usual: int = 20) -> DataFrame:
+    """Order lines with at least `times_usual` times the product's median quantity, which may inflate its profit.
+
+    The median is exact and covers all lines of the product with a quantity. It is found from how often each
+    quantity occurs, so the lines of a popular product are never gathered. Lines without a product or a quantity,
+    and products whose median is 0 or less, give no row.
+    """
+    counts = raw_order_lines.where("product_id IS NOT NULL AND quantity IS NOT NULL").groupBy("product_id", "quantity").agg(F.count("*").alias("n"))
+    upward = Window.partitionBy("product_id").orderBy("quantity")
+    lines_up_to, lines = F.sum("n").over(upward), F.sum("n").over(Window.partitionBy("product_id"))
+    # The two middle places, counted from 1; they are the same for an odd number of lines.
+    ranked = counts.select("product_id", "quantity", lines_up_to.alias("up_to"), lines.alias("lines"))
+    lower = F.min(F.when(F.col("up_to") >= F.floor((F.col("lines") + 1) / 2), F.col("quantity")))
+    upper = F.min(F.when(F.col("up_to") >= F.floor(F.col("lines") / 2) + 1, F.col("quantity")))
+    usual = ranked.groupBy("product_id").agg(((lower.cast("double") + upper) / 2).alias("usual_quantity")).where("usual_quantity > 0")
+    return (
+        raw_order_lines.join(usual, "product_id")
+        .where(F.col("quantity") >= times_usual * F.col("usual_quantity"))
+        .select(*ORDER_LINE_COLUMNS, "usual_quantity", (order_price(F.col("price")) * F.col("quantity")).cast(SUM_TYPE).alias("profit"))
+    )
+
+
+def customer_retention(raw_order_lines: DataFrame) -> DataFrame:
+    """Share of customers who order again, by the month of their first order and the months since then.
+
+    A customer counts once a month, whatever they order. Lines without a customer or a valid date are left out. A
+    month in which nobody of a cohort ordered has no row.
+    """
+    month = F.trunc(day_first_date(F.col("order_date")), "month")
+    # A customer's months number at most twelve a year, so they fit one row and need a single shuffle.
+    active = (
+        raw_order_lines.select("customer_id", month.alias("month"))
+        .where("customer_id IS NOT NULL AND month IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+        .select("cohort_month", F.explode("months").alias("month"))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    )

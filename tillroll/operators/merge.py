@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import CUSTOMER_COLUMNS, ORDER_LINE_COLUMNS, PRODUCT_COLUMNS
@@ -59,6 +59,18 @@ def fold_winners(previous: DataFrame | None, new: DataFrame, key: str) -> DataFr
     return both.groupBy(key).agg(F.max("_rank").alias("_rank"), F.max_by("_win", "_rank").alias("_win"))
 
 
+def first_stored(base: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """Per key, `_first`: the values of its first row by the stored position in ``_file`` and ``_row``."""
+    values = F.struct(*[F.col(c) for c in columns if c != key])
+    return base.groupBy(key).agg(F.min_by(values, F.struct("_file", "_row")).alias("_first"))
+
+
+def _carried_or_first(column: str) -> Column:
+    """The winner's value of a column that its file carries, else that of the first stored row."""
+    carried = F.array_contains(F.col("_win.header"), F.lit(column))
+    return F.when(carried, F.col(f"_win.{column}")).otherwise(F.col(f"_first.{column}")).alias(column)
+
+
 def apply_winners(base: DataFrame, best: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """Replace the stored rows of every winning key by one row built from its winner.
 
@@ -67,19 +79,9 @@ def apply_winners(base: DataFrame, best: DataFrame, key: str, columns: tuple[str
     value of the key's first stored row (NULL for a new key). Rows with a
     NULL key or a key no file mentions are kept unchanged, repeats included.
     """
-    value_cols = [c for c in columns if c != key]
     touched = best.select(key)
-    first_stored = (
-        base.join(touched, key, "left_semi")
-        .groupBy(key)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.struct("_file", "_row")).alias("_first"))
-    )
-
-    def pick(c: str) -> Column:
-        carried = F.array_contains(F.col("_win.header"), F.lit(c))
-        return F.when(carried, F.col(f"_win.{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
-
-    rebuilt = best.join(first_stored, key, "left").select(*[F.col(key) if c == key else pick(c) for c in columns])
+    first = first_stored(base.join(touched, key, "left_semi"), key, columns)
+    rebuilt = best.join(first, key, "left").select(*[F.col(key) if c == key else _carried_or_first(c) for c in columns])
     kept = base.join(touched, key, "left_anti").select(*columns)
     return kept.unionByName(rebuilt)
 
@@ -129,6 +131,43 @@ def product_upsert(stored: DataFrame, price_list_rows: DataFrame) -> DataFrame:
     return apply_winners(stored, product_winners(price_list_rows), "product_id", PRODUCT_COLUMNS)
 
 
+def customer_history(stored: DataFrame, workbook_rows: DataFrame) -> DataFrame:
+    """Every version of each customer's record, with the time in which it held.
+
+    The first version is the id's first stored row, or else the row of the first workbook that names it. Each
+    workbook's row for an id, merged as :func:`customer_upsert` does it, starts a further version if it changes
+    any column. `valid_from` is that workbook's upload time (NULL for a stored row), `valid_to` the start of the
+    next version. Rows without an id have no history.
+
+    An id's rows are compared in one task, one for each workbook that names it.
+    """
+    values = tuple(c for c in CUSTOMER_COLUMNS if c != "customer_id")
+    first = first_stored(stored.where("customer_id IS NOT NULL"), "customer_id", CUSTOMER_COLUMNS)
+    per_file = (
+        customer_candidates(workbook_rows)
+        .groupBy("customer_id", "uploaded_at", "file_name")
+        .agg(F.max_by(F.struct(*values, "header"), "sheet_row").alias("_win"))
+    )
+    uploads = per_file.join(first, "customer_id", "left").select(
+        "customer_id", "uploaded_at", "file_name", F.struct(*[_carried_or_first(c) for c in values]).alias("record")
+    )
+    no_file = [F.lit(None).cast("timestamp_ntz").alias("uploaded_at"), F.lit(None).cast("string").alias("file_name")]
+    states = uploads.unionByName(first.select("customer_id", *no_file, F.col("_first").alias("record")))
+    in_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("uploaded_at"), F.asc_nulls_first("file_name"))
+    changed = F.lag("record").over(in_time).isNull() | ~F.lag("record").over(in_time).eqNullSafe(F.col("record"))
+    return (
+        states.withColumn("changed", changed)
+        .where("changed")
+        .select(
+            "customer_id",
+            F.row_number().over(in_time).alias("version"),
+            F.col("uploaded_at").alias("valid_from"),
+            F.lead("uploaded_at").over(in_time).alias("valid_to"),
+            "record.*",
+        )
+    )
+
+
 def new_order_lines(existing: DataFrame, records: DataFrame) -> DataFrame:
     """Records to append: first occurrence of each new six-value tuple.
 

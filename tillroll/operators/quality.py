@@ -308,3 +308,34 @@ def approx_quality_report(inputs: Sequence[AuditInput], relative_error: float =
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Each sketch has 2 to the power of this many counters, one byte each.
+SKETCH_SIZE = 14
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, NULLs and estimated distinct values of every column of a table, found in one pass.
+
+    One row per column, in table order. The estimate leaves out NULL and has a standard error of about 0.7%. Each
+    column's sketch has a fixed size, so memory doesn't grow with the table.
+    """
+    measures = [F.count("*").alias("row_count")]
+    for place, name in enumerate(df.columns):
+        column = F.col(f"`{name}`")
+        # Sketches leave out empty text, so they take hashes.
+        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_SIZE)
+        measures += [F.count(column).alias(f"known_{place}"), F.hll_sketch_estimate(sketch).alias(f"distinct_{place}")]
+    columns = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(place + 1).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.col("row_count"),
+            (F.col("row_count") - F.col(f"known_{place}")).alias("null_count"),
+            F.col(f"distinct_{place}").cast("double").alias("approx_distinct"),
+        )
+        for place, field in enumerate(df.schema)
+    ]
+    return df.agg(*measures).select(F.inline(F.array(*columns)))

@@ -2,18 +2,20 @@
 
 Each layer is written once and the next layer reads the *saved* table, so no
 step recomputes the sources, and column pruning applies when reading the
-previous layer. Writes replace old content; a run stopped partway is
-recovered by running it again from the start.
+previous layer. Each run saves new versions, so results of an earlier run stay
+readable; a run stopped partway is recovered by running it again from the start.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.operators import cleaning, diagnostics, enrich, quality, reports
 from tillroll.schema import SALES_SOURCES
-from tillroll.settings import BATCH_TABLES, REPORT_TABLES, Settings
+from tillroll.settings import BATCH_TABLES, ENRICHED_TABLES, RAW_TABLES, REPORT_TABLES, Settings
 from tillroll.sources.store import TableStore, work_root
 from tillroll.sources.tables import read_source
 
@@ -98,3 +100,16 @@ def sales_batch_run(spark: SparkSession, settings: Settings) -> DataFrame:
     sources = {rules.name: read_source(spark, settings.sources[rules.name]) for rules in SALES_SOURCES}
     run_layers(spark, store, tables, sources["customers"], sources["products"], sources["order_lines"])
     return row_counts(spark, store, tables, BATCH_TABLES)
+
+
+def saved_table_profile(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Save the raw and enriched layers, then profile every column of the tables as read back by name.
+
+    ``settings.tables`` gives each table its name; names with a dot are tables of Spark's catalog. The profile
+    calls each table by its role, such as ``raw_customers``.
+    """
+    store, tables = store_for(spark, settings), dict(settings.tables)
+    sources = [read_source(spark, settings.sources[rules.name]) for rules in SALES_SOURCES]
+    write_enriched_layer(store, tables, write_raw_layer(store, tables, *sources))
+    profiles = [quality.column_profile(store.read(tables[name]), name) for name in RAW_TABLES + ENRICHED_TABLES]
+    return reduce(DataFrame.unionByName, profiles)

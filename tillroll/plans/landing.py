@@ -28,7 +28,7 @@ from tillroll.settings import BATCH_TABLES, LANDING_SOURCE_NAMES, LANDING_TABLES
 from tillroll.sources import order_files as orders_json
 from tillroll.sources import price_lists, workbooks
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import read_in_stored_order, read_source
+from tillroll.sources.tables import read_in_stored_order, read_source, rows_state
 
 LINE_SCHEMA = T.StructType(
     [
@@ -90,7 +90,12 @@ def _base_lines(order_lines: DataFrame) -> DataFrame:
 
 def order_line_table(store: TableStore, order_lines: DataFrame) -> DataFrame:
     """The whole order-line table: stored lines plus every appended version."""
-    return _base_lines(order_lines).unionByName(store.read_all_versions(APPENDED, LINE_SCHEMA))
+    return _base_lines(order_lines).unionByName(appended_lines(store))
+
+
+def appended_lines(store: TableStore) -> DataFrame:
+    """The order lines that landed files have added so far."""
+    return store.read_all_versions(APPENDED, LINE_SCHEMA)
 
 
 def append_order_files(spark: SparkSession, store: TableStore, order_lines: DataFrame, order_files: DataFrame) -> DataFrame:
@@ -129,19 +134,23 @@ def update_profit_summary(
 ) -> DataFrame:
     """Append new order files, then bring the saved profit summary up to date.
 
-    Order lines are summed once, per year, customer id and product id: version 0
-    of the totals covers the stored lines, version ``v + 1`` the appended version
-    ``v``. A run resumes where the last one stopped, and no line counts twice.
+    Order lines are summed once, per year, customer id and product id. Version
+    ``v`` of the totals covers the first ``v`` appended versions; the first one
+    saved covers the stored lines too. A run resumes where the last one
+    stopped, and no line counts twice. The totals belong to one state of the
+    stored lines: when these change, new totals are built from all lines.
     Names and categories are joined to the totals on each run, so changes of
     customers and products show in the summary.
     """
-    append_order_files(spark, store, order_lines, order_files)
-    if store.latest_version(PROFIT_TOTALS) is None:
-        store.commit_version(enrich.profit_totals(cleaning.raw_order_lines(order_lines)), PROFIT_TOTALS)
-    for version in store.versions(APPENDED)[store.latest_version(PROFIT_TOTALS):]:
-        lines = spark.read.schema(LINE_SCHEMA).parquet(store.version_path(APPENDED, version))
-        store.commit_version(enrich.profit_totals(lines), PROFIT_TOTALS)
-    totals = store.read_all_versions(PROFIT_TOTALS, enrich.profit_totals(order_lines).schema)
+    lines = append_order_files(spark, store, order_lines, order_files)
+    name = f"{PROFIT_TOTALS}_{rows_state(order_lines.select(*ORDER_LINE_COLUMNS))}"
+    appended = store.versions(APPENDED)
+    if store.latest_version(name) is None:
+        store.commit_version(enrich.profit_totals(cleaning.raw_order_lines(lines)), name, version=len(appended))
+    for version in appended[store.latest_version(name):]:
+        added = spark.read.schema(LINE_SCHEMA).parquet(store.version_path(APPENDED, version))
+        store.commit_version(enrich.profit_totals(added), name)
+    totals = store.read_all_versions(name, enrich.profit_totals(order_lines).schema)
     summary = enrich.summary_of_totals(totals, cleaning.raw_customers(customers), cleaning.raw_products(products))
     return store.replace(summary, summary_name)
 
@@ -158,17 +167,18 @@ def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame
     tables = dict(settings.tables)
     books, lists, order_files = (read_source(spark, settings.landing[name]) for name in LANDING_SOURCE_NAMES)
 
+    grid = decoded_once(progress, books, workbooks.workbook_grid, "workbook_grid")
     stored = read_in_stored_order(spark, settings.sources["customers"])
-    uploads = decoded_once(progress, books, workbooks.workbook_rows, "workbook_rows")
-    customers = store.replace(merge.customer_upsert(stored, uploads), tables["customers_merged"])
-    rejects = decoded_once(progress, books, workbooks.customer_workbook_rejects, "workbook_rejects")
-    store.replace(rejects, tables["customer_workbook_rejects"])
+    customers = store.replace(merge.customer_upsert(stored, workbooks.grid_rows(grid)), tables["customers_merged"])
+    store.replace(workbooks.grid_rejects(grid), tables["customer_workbook_rejects"])
+
+    def classified(files: DataFrame) -> DataFrame:
+        return price_lists.classified(price_lists.all_csv_records(files))
 
+    rows = decoded_once(progress, lists, classified, "price_list_records")
     stored = read_in_stored_order(spark, settings.sources["products"])
-    uploads = decoded_once(progress, lists, price_lists.price_list_rows, "price_list_rows")
-    products = store.replace(merge.product_upsert(stored, uploads), tables["products_merged"])
-    rejects = decoded_once(progress, lists, price_lists.product_csv_rejects, "price_list_rejects")
-    store.replace(rejects, tables["product_csv_rejects"])
+    products = store.replace(merge.product_upsert(stored, price_lists.product_rows(rows)), tables["products_merged"])
+    store.replace(price_lists.rejected_records(rows), tables["product_csv_rejects"])
 
     lines = append_order_files(spark, progress, read_source(spark, settings.sources["order_lines"]), order_files)
     lines = store.replace(lines, tables["order_lines_loaded"])
@@ -180,3 +190,45 @@ def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame
     quality.warn_null_columns(report)
     batch.run_layers(spark, store, tables, customers, products, lines)
     return batch.row_counts(spark, store, tables, BATCH_TABLES + LANDING_TABLES)
+
+
+def profit_restatement(
+    store: TableStore,
+    order_lines: DataFrame,
+    new_lines: DataFrame,
+    stored: tuple[DataFrame, DataFrame],
+    merged: tuple[DataFrame, DataFrame],
+) -> DataFrame:
+    """How landed files change the published profit per year and category, and why.
+
+    ``new_lines`` are the order lines that landed files add to ``order_lines``;
+    ``stored`` and ``merged`` hold customers and products before and after
+    their files. The published profit is that of the stored tables. The new
+    lines come first, the changed customers and products second, so the two
+    changes always add up to the whole.
+
+    The lines are summed once, per year, customer and product, with the stored
+    ones apart. Each state of the report is then built from these totals, and
+    the states are grouped rather than joined: a missing year or category
+    matches itself.
+    """
+    lines = order_lines.select(*ORDER_LINE_COLUMNS, F.lit(True).alias("published"))
+    lines = lines.unionByName(new_lines.select(*ORDER_LINE_COLUMNS, F.lit(False).alias("published")))
+    once = lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.max("published").alias("published"))
+    totals = store.replace(enrich.profit_totals(once, "published"), "restated_totals")
+
+    def report(state: str, totals: DataFrame, dimensions: tuple[DataFrame, DataFrame]) -> DataFrame:
+        customers, products = dimensions
+        summary = enrich.summary_of_totals(totals, cleaning.raw_customers(customers), cleaning.raw_products(products))
+        return summary.groupBy("year", "category").agg(F.sum("total_profit").alias("profit")).withColumn("state", F.lit(state))
+
+    states = report("published", totals.where("published"), stored)
+    states = states.union(report("with_lines", totals, stored)).union(report("current", totals, merged))
+    profit = {name: F.sum(F.when(F.col("state") == name, F.col("profit"))) for name in ("published", "with_lines", "current")}
+    known = {name: F.coalesce(column, F.lit(0)) for name, column in profit.items()}
+    return states.groupBy("year", "category").agg(
+        profit["published"].cast(enrich.SUM_TYPE).alias("published_profit"),
+        (known["with_lines"] - known["published"]).cast(enrich.SUM_TYPE).alias("from_new_lines"),
+        (known["current"] - known["with_lines"]).cast(enrich.SUM_TYPE).alias("from_master_data"),
+        profit["current"].cast(enrich.SUM_TYPE).alias("current_profit"),
+    )

@@ -39,14 +39,20 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.json(path)
 
 
-def scan_excel(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of every ``.xlsx`` workbook under ``path``, as customer-column text.
+def scan_excel(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The first sheet of every ``.xlsx`` workbook under ``path``, with the columns its header row names.
 
-    Workbooks are read as binary files and decoded in the tasks that read
-    them; parallelism is one workbook per row. Columns: file_name, sheet_row
-    and the eleven customer columns.
+    Workbooks are read as binary files and decoded in the tasks that read them. Columns: file_name, sheet_row and
+    the sheets' columns as text, NULL where a workbook lacks one. Without a schema, all workbooks are first read
+    for their columns. A schema names the columns to take and their types; text that doesn't fit gives NULL.
     """
-    return workbooks.customer_workbook_load(workbook_files(spark, path))
+    rows = workbooks.workbook_sheet_load(workbook_files(spark, path))
+    if schema is None:
+        found = rows.select("file_name", F.posexplode(F.map_keys("cells"))).groupBy("col").agg(F.min(F.struct("pos", "file_name")).alias("place"))
+        types = {row.col: "string" for row in found.orderBy("place", "col").collect()}
+    else:
+        types = {field.name: field.dataType for field in schema}
+    return rows.select("file_name", "sheet_row", *[F.get(F.array(F.col("cells")[name]), 0).try_cast(kind).alias(name) for name, kind in types.items()])
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:

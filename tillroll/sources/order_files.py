@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import day_first_date
 from tillroll.functions.text import normalize_header
 from tillroll.sources.tables import spread_files
 
@@ -172,6 +173,22 @@ def loaded(parsed: DataFrame) -> DataFrame:
     return order_elements(parsed).where("valid").select("file_name", "record_index", *ORDER_RECORD_FIELDS)
 
 
+def refused_files(loaded_records: DataFrame) -> DataFrame:
+    """The files with a malformed order date among their valid records, with one such text from each."""
+    day = F.col("order_date")
+    return loaded_records.where(day.isNotNull() & day_first_date(day).isNull()).groupBy("file_name").agg(F.min(day).alias("order_date"))
+
+
+def strict_order_file_load(loaded_records: DataFrame, refused: DataFrame) -> DataFrame:
+    """All records of the files that are not refused, with order_date as a date.
+
+    One malformed date refuses its whole file, so each file loads completely or not at all. A missing date is not
+    malformed. Records that :func:`loaded` leaves out play no part.
+    """
+    kept = loaded_records.join(refused, "file_name", "left_anti")
+    return kept.withColumn("order_date", day_first_date(F.col("order_date"), strict=True))
+
+
 def order_json_rejects(files: DataFrame) -> DataFrame:
     """Unreadable order files and ill-typed records; see :func:`rejected`."""
     return rejected(parse_order_files(files))

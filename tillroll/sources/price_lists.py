@@ -129,18 +129,17 @@ def all_csv_records(files: DataFrame) -> DataFrame:
     return records.withColumn("header", F.transform("raw_header", lambda h: normalize_header(h)))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Records after the header, one row each, with the file's header alongside."""
-    return all_csv_records(files).where(F.col("line_number") > 1)
-
-
 def _column(name: str):
     position = F.array_position(F.col("header"), F.lit(name))
     return F.when(position > 0, F.nullif(F.try_element_at(F.col("fields"), position.cast("int")), F.lit("")))
 
 
-def _classified(files: DataFrame) -> DataFrame:
-    records = csv_records(files)
+def classified(records: DataFrame) -> DataFrame:
+    """Records after the header as product rows, with the `reason` why one cannot be (else NULL).
+
+    `records` are those of :func:`all_csv_records`; a saved table of them can serve rows, rejects and audit.
+    """
+    records = records.where("line_number > 1")
     id_text = _column("product_id")
     field_count_ok = F.size("fields") == F.size("header")
     id_ok = id_text.rlike(r"^[+-]?[0-9]+$") & id_text.try_cast("bigint").isNotNull()
@@ -156,10 +155,19 @@ def _classified(files: DataFrame) -> DataFrame:
     )
 
 
+def product_rows(rows: DataFrame) -> DataFrame:
+    """The good rows of :func:`classified` with their file's upload time and normalized header."""
+    return rows.where("reason IS NULL").select("file_name", "uploaded_at", "line_number", "header", *PRODUCT_COLUMNS)
+
+
+def rejected_records(rows: DataFrame) -> DataFrame:
+    """The other rows of :func:`classified`: file_name, line_number, reason, record."""
+    return rows.where("reason IS NOT NULL").select("file_name", "line_number", "reason", "record")
+
+
 def price_list_rows(files: DataFrame) -> DataFrame:
-    """Loaded product rows with their file's upload time and normalized header."""
-    order = ("product_id", "product_name", "category", "sub_category", "price_per_product", "state")
-    return _classified(files).where(F.col("reason").isNull()).select("file_name", "uploaded_at", "line_number", "header", *order)
+    """Product rows of every price list; see :func:`product_rows`."""
+    return product_rows(classified(all_csv_records(files)))
 
 
 def product_csv_load(files: DataFrame) -> DataFrame:
@@ -169,17 +177,16 @@ def product_csv_load(files: DataFrame) -> DataFrame:
     sub_category, price_per_product, state. Empty fields are NULL; columns
     absent from the header are NULL; 'NA' stays text.
     """
-    order = ("product_id", "product_name", "category", "sub_category", "price_per_product", "state")
-    return _classified(files).where(F.col("reason").isNull()).select("file_name", "line_number", *order)
+    return price_list_rows(files).select("file_name", "line_number", *PRODUCT_COLUMNS)
 
 
 def product_csv_rejects(files: DataFrame) -> DataFrame:
-    """Records that cannot become product rows: file_name, line_number, reason, record."""
-    return _classified(files).where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "record")
+    """Records that cannot become product rows; see :func:`rejected_records`."""
+    return rejected_records(classified(all_csv_records(files)))
 
 
-def product_file_audit(files: DataFrame) -> DataFrame:
-    """Quality report per price-list file.
+def price_list_audit(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Quality report per price-list file, from the files' records as :func:`all_csv_records` gives them.
 
     Columns: file_name, missing_columns (required names absent from the
     header), total_rows (loaded rows), rejected_rows, unique_ids,
@@ -187,9 +194,8 @@ def product_file_audit(files: DataFrame) -> DataFrame:
     one is missing) and duplicate_ids (ids on two or more loaded rows, sorted
     as text).
     """
-    classified = _classified(files)
     loaded = F.col("reason").isNull()
-    per_id = classified.groupBy("file_name", "product_id").agg(
+    per_id = classified(records).groupBy("file_name", "product_id").agg(
         F.count_if(loaded).alias("_loaded"),
         F.count_if(~loaded).alias("_rejected"),
         *[F.max(F.when(loaded, F.col(c).isNull())).alias(f"_null_{c}") for c in REQUIRED_PRODUCT_COLUMNS],
@@ -201,7 +207,7 @@ def product_file_audit(files: DataFrame) -> DataFrame:
         *[F.max(f"_null_{c}").alias(f"_null_{c}") for c in REQUIRED_PRODUCT_COLUMNS],
         F.sort_array(F.collect_list(F.when(F.col("_loaded") > 1, F.col("product_id").cast("string")))).alias("duplicate_ids"),
     )
-    headers = all_csv_records(files).where(F.col("line_number") == 1).select("file_name", "header")
+    headers = records.where(F.col("line_number") == 1).select("file_name", "header")
     required = F.array(*[F.lit(c) for c in REQUIRED_PRODUCT_COLUMNS])
     header = F.coalesce("header", F.array().cast("array<string>"))
     missing = F.filter(required, lambda c: ~F.array_contains(header, c))

@@ -1,19 +1,20 @@
 """The table store: where jobs save the layers they build.
 
-Tables are Parquet directories under one root. The root comes from the
-caller, or else from the cluster's shared ``spark.checkpoint.dir``, so every
-executor and every restart of the job sees the same files. A plain table whose
-name has a dot, such as ``sales.raw_orders``, is a table of Spark's catalog.
-
-Two write modes are offered:
-
-* :meth:`TableStore.replace` overwrites a table in place. If a run stops
-  partway, running it again from the start overwrites whatever was left, so a
-  table never mixes rows of two runs.
-* :meth:`TableStore.commit_version` writes a new numbered version beside the
-  old one and never touches the old one. Readers take the newest complete
-  version. Jobs that read a table and write it back (merges) use this, so a
-  stop in the middle of a write leaves the previous version intact.
+A table is a folder under one root that holds numbered versions, each a Parquet
+folder of its own. A write adds a version and never touches earlier ones, so
+results that still read an earlier version stay valid, and a stop in the middle
+of a write loses nothing. The root comes from the caller, or else from the
+cluster's shared ``spark.checkpoint.dir``, so every executor and every restart
+of the job sees the same files.
+
+* :meth:`TableStore.replace` makes the new version the table's whole content.
+  Readers take the newest complete version. A table whose name has a dot, such
+  as ``sales.raw_orders``, is also a table of Spark's catalog, which points to
+  that version.
+* :meth:`TableStore.commit_version` with :meth:`TableStore.read_all_versions`
+  makes an append-only table, whose content is the union of its versions.
+
+Earlier versions are never deleted here, since another session may read them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
 
@@ -57,7 +59,7 @@ def _in_catalog(name: str) -> bool:
 
 
 class TableStore:
-    """Parquet tables under one root folder or in the catalog, addressed by table name."""
+    """Tables of Parquet versions under one root folder, addressed by table name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,24 +68,43 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # -- plain tables -----------------------------------------------------
+    # -- whole tables -----------------------------------------------------
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and return the saved table."""
-        if _in_catalog(name):
-            df.write.mode("overwrite").format("parquet").saveAsTable(name)
-        else:
-            df.write.mode("overwrite").parquet(self.path(name))
+        """Save ``df`` as the whole content of table ``name`` and return the saved table."""
+        saved = self.commit_version(df, name)
+        if not _in_catalog(name):
+            return saved
+        self._point_catalog_table(name, self.version_path(name, self.latest_version(name)), saved.schema)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.table(name) if _in_catalog(name) else self.spark.read.parquet(self.path(name))
+        """The newest content of table ``name``."""
+        if _in_catalog(name):
+            return self.spark.read.table(name)
+        latest = self.read_latest(name)
+        if latest is None:
+            raise ValueError(f"No table {name} under {self.root}")
+        return latest
 
     def exists(self, name: str) -> bool:
         if _in_catalog(name):
             return self.spark.catalog.tableExists(name)
-        return self._fs_exists(self.path(name) + "/_SUCCESS")
-
-    # -- versioned tables -------------------------------------------------
+        return self.latest_version(name) is not None
+
+    def _point_catalog_table(self, name: str, path: str, schema: StructType) -> None:
+        """Let the catalog's table ``name`` read the files under ``path``."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table, whose files would be lost: rename or drop it first")
+            if self.spark.read.table(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            # The table is external, so only its entry in the catalog goes.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+    # -- versions ---------------------------------------------------------
     def versions(self, name: str) -> list[int]:
         """Complete versions of ``name``, oldest first."""
         done = []
@@ -129,7 +150,7 @@ class TableStore:
             version = 0 if latest is None else latest + 1
         target = self.version_path(name, version)
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     # -- file system ------------------------------------------------------
     def _hadoop_path(self, path: str):

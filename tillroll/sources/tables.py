@@ -6,6 +6,7 @@ column pruning reach the scan) or by a catalog table name.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -55,6 +56,12 @@ def read_in_stored_order(spark: SparkSession, location: str) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
+def rows_state(df: DataFrame) -> str:
+    """A hash of all rows of `df` in any order, found in one scan without a shuffle."""
+    state = df.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("sum")).first()
+    return hashlib.sha1(f"{state.rows},{state.sum}".encode()).hexdigest()[:16]
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal landing files out by name before they are decoded.
 

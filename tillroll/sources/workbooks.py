@@ -43,9 +43,13 @@ OFFICE_DOCUMENT_TYPE = REL_NS + "/officeDocument"
 REQUIRED_CUSTOMER_COLUMNS = ("customer_id", "customer_name", "email", "phone", "address")
 UNREADABLE_FILE = "unreadable_file"
 
+# The largest sheet of the file format ends at column XFD and row 1,048,576.
+MOST_COLUMNS = 16_384
+MOST_ROWS = 1_048_576
+
 GRID_SCHEMA = (
     "file_name string, uploaded_at timestamp_ntz, readable boolean, reason string, sheet_row int, "
-    "header array<string>, cells array<string>"
+    "header array<string>, names array<string>, cells array<string>, size_bytes bigint"
 )
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
@@ -174,80 +178,88 @@ def _cell_value(cell, shared: list[str]) -> tuple[bool, str | None]:
     return True, _number_text(raw)
 
 
-def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """Rows of the first sheet as (row number, cells by column); raises if unreadable.
-
-    Only rows holding at least one value are returned; the first one returned
-    is the header.
-    """
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        workbook, sheet = _first_sheet_part(archive)
-        shared = _shared_strings(archive, workbook)
-        root = ElementTree.fromstring(_read_part(archive, sheet))
-    except Exception as err:  # zip files fail in many ways: unknown compression, encryption, missing parts, ...
-        raise UnreadableWorkbook(str(err)) from err
+def _sheet_rows(root, shared: list[str]) -> list[tuple[int, list[str | None]]]:
+    """(row number, cells by column) of each row of a sheet that holds a value."""
     data = root.find(_q("sheetData"))
     rows: list[tuple[int, list[str | None]]] = []
-    if data is None:
-        return rows
     previous = 0
-    for row in data.iter(_q("row")):
-        number = int(row.get("r") or previous + 1)
-        previous = number
+    for row in () if data is None else data.iter(_q("row")):
+        previous = number = int(row.get("r") or previous + 1)
         cells: dict[int, str | None] = {}
-        holds_value = False
         position = -1
         for cell in row.iter(_q("c")):
             position = _column_index(cell.get("r"), position + 1)
+            if position >= MOST_COLUMNS or number > MOST_ROWS:
+                raise UnreadableWorkbook(f"a cell lies outside of any sheet: {cell.get('r')}")
             has, value = _cell_value(cell, shared)
-            holds_value = holds_value or has
             if has:
                 cells[position] = value
-        if not holds_value:
-            continue
-        width = max(cells) + 1 if cells else 0
-        rows.append((number, [cells.get(i) for i in range(width)]))
+        if cells:
+            rows.append((number, [cells.get(i) for i in range(max(cells) + 1)]))
     return rows
 
 
-def _grid_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in one_file_each(batches):
-        out = {k: [] for k in ("file_name", "uploaded_at", "readable", "reason", "sheet_row", "header", "cells")}
+def decode_workbook(content: bytes) -> list[tuple[int, list[str | None]]]:
+    """Rows of the first sheet as (row number, cells by column); raises if unreadable.
+
+    Only rows holding at least one value are returned; the first one returned
+    is the header.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        workbook, sheet = _first_sheet_part(archive)
+        return _sheet_rows(ElementTree.fromstring(_read_part(archive, sheet)), _shared_strings(archive, workbook))
+    except Exception as err:  # files fail in many ways: unknown compression, missing parts, row numbers that are none, ...
+        raise UnreadableWorkbook(str(err)) from err
 
-        def emit(name, readable, reason, row, header, cells):
-            out["file_name"].append(name)
-            out["uploaded_at"].append(uploaded_at)
-            out["readable"].append(readable)
-            out["reason"].append(reason)
-            out["sheet_row"].append(row)
-            out["header"].append(header)
-            out["cells"].append(cells)
 
+def column_names(header: list[str | None], width: int) -> list[str]:
+    """A name of its own for each of a sheet's columns.
+
+    A column is named by its header cell, or else by its position counted from 0. A name used further left
+    gets '.1', '.2' and so on.
+    """
+    names: dict[str, None] = {}
+    repeats: dict[str, int] = {}
+    for position in range(width):
+        written = (header[position] if position < len(header) else None) or f"Unnamed: {position}"
+        name = written
+        while name in names:
+            repeats[written] = repeats.get(written, 0) + 1
+            name = f"{written}.{repeats[written]}"
+        names[name] = None
+    return list(names)
+
+
+def _grid_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["readable", "reason", "sheet_row", "header", "names", "cells"]
+    for batch in one_file_each(batches):
         for file_name, uploaded_at, content in zip(batch["file_name"], batch["uploaded_at"], batch["content"]):
+            data = bytes(content) if content is not None else b""
             try:
-                rows = decode_workbook(bytes(content) if content is not None else b"")
+                rows = decode_workbook(data)
             except UnreadableWorkbook:
-                emit(file_name, False, UNREADABLE_FILE, None, None, None)
-                continue
-            header = rows[0][1] if rows else []
-            # One marker row per readable file carries its header even without data rows.
-            emit(file_name, True, None, None, header, None)
-            for number, cells in rows[1:]:
-                emit(file_name, True, None, number, header, cells)
-        if not out["file_name"]:
-            continue
-        frame = pd.DataFrame(out)
-        frame["uploaded_at"] = pd.Series(out["uploaded_at"], dtype="datetime64[us]")
-        yield frame
+                found = [(False, UNREADABLE_FILE, None, None, None, None)]
+            else:
+                header = rows[0][1] if rows else []
+                names = column_names(header, max((len(cells) for _, cells in rows), default=0))
+                # One marker row per readable file carries its header even without data rows.
+                found = [(True, None, None, header, names, None), *((True, None, number, header, names, cells) for number, cells in rows[1:])]
+            frame = pd.DataFrame(found, columns=columns)
+            frame.insert(0, "file_name", file_name)
+            frame.insert(1, "uploaded_at", pd.Series([uploaded_at] * len(frame), dtype="datetime64[us]"))
+            frame["size_bytes"] = len(data)
+            yield frame
 
 
 def workbook_grid(workbooks: DataFrame) -> DataFrame:
     """Decoded cells of every workbook.
 
     Columns: file_name, uploaded_at, readable, reason, sheet_row, header (the
-    first row's cells as written), cells and norm_header. Each file has one marker row with NULL
-    sheet_row, then one row per data row.
+    first row's cells as written), names (see :func:`column_names`), cells,
+    size_bytes and norm_header. Each file has one marker row with NULL
+    sheet_row, then one row per data row. The functions below that take a grid
+    can share a saved one, so that no file is decoded twice.
     """
     grid = spread_files(workbooks.select("file_name", "uploaded_at", "content")).mapInPandas(_grid_of_files, GRID_SCHEMA)
     return grid.withColumn("norm_header", F.transform("header", lambda h: normalize_header(h)))
@@ -258,14 +270,18 @@ def _cell_under(name: str):
     return F.when(position > 0, F.get(F.col("cells"), (position - 1).cast("int")))
 
 
-def workbook_rows(workbooks: DataFrame) -> DataFrame:
-    """Data rows mapped onto the customer columns, with upload time and normalized header."""
-    grid = workbook_grid(workbooks).where(F.col("sheet_row").isNotNull())
-    return grid.select(
+def grid_rows(grid: DataFrame) -> DataFrame:
+    """Data rows of a grid mapped onto the customer columns, with upload time and normalized header."""
+    return grid.where(F.col("sheet_row").isNotNull()).select(
         "file_name", "uploaded_at", "sheet_row", "norm_header", *[_cell_under(c).alias(c) for c in CUSTOMER_COLUMNS]
     )
 
 
+def workbook_rows(workbooks: DataFrame) -> DataFrame:
+    """Data rows of every workbook; see :func:`grid_rows`."""
+    return grid_rows(workbook_grid(workbooks))
+
+
 def customer_workbook_load(workbooks: DataFrame) -> DataFrame:
     """Data rows of each readable workbook's first sheet, mapped onto the customer columns.
 
@@ -275,40 +291,33 @@ def customer_workbook_load(workbooks: DataFrame) -> DataFrame:
     return workbook_rows(workbooks).select("file_name", "sheet_row", *CUSTOMER_COLUMNS)
 
 
-def customer_workbook_rejects(workbooks: DataFrame) -> DataFrame:
-    """Workbooks that cannot be opened: file_name, uploaded_at, reason, size_bytes."""
-    return spread_files(workbooks.select("file_name", "uploaded_at", "content")).mapInPandas(
-        _rejects_of_files, "file_name string, uploaded_at timestamp_ntz, reason string, size_bytes bigint"
-    )
+def workbook_sheet_load(workbooks: DataFrame) -> DataFrame:
+    """Data rows of each readable workbook's first sheet, with whatever columns the sheet has.
 
+    `cells` maps every column's name to the row's cell as text (NULL for an empty or error cell), so all rows
+    of one workbook have the same keys. Names are those of :func:`column_names`.
+    """
+    cells = F.map_from_arrays("names", F.transform("names", lambda _, position: F.get("cells", position)))
+    return workbook_grid(workbooks).where("sheet_row IS NOT NULL").select("file_name", "sheet_row", cells.alias("cells"))
 
-def _rejects_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        names, times, reasons, sizes = [], [], [], []
-        for file_name, uploaded_at, content in zip(batch["file_name"], batch["uploaded_at"], batch["content"]):
-            data = bytes(content) if content is not None else b""
-            try:
-                decode_workbook(data)
-            except UnreadableWorkbook:
-                names.append(file_name)
-                times.append(uploaded_at)
-                reasons.append(UNREADABLE_FILE)
-                sizes.append(len(data))
-        if not names:
-            continue
-        yield pd.DataFrame(
-            {"file_name": names, "uploaded_at": pd.Series(times, dtype="datetime64[us]"), "reason": reasons, "size_bytes": sizes}
-        )
+
+def grid_rejects(grid: DataFrame) -> DataFrame:
+    """The workbooks of a grid that cannot be opened: file_name, uploaded_at, reason, size_bytes."""
+    return grid.where("NOT readable").select("file_name", "uploaded_at", "reason", "size_bytes")
+
+
+def customer_workbook_rejects(workbooks: DataFrame) -> DataFrame:
+    """Workbooks that cannot be opened; see :func:`grid_rejects`."""
+    return grid_rejects(workbook_grid(workbooks))
 
 
-def customer_workbook_audit(workbooks: DataFrame) -> DataFrame:
-    """Quality report per workbook.
+def workbook_audit(grid: DataFrame) -> DataFrame:
+    """Quality report per workbook of a grid.
 
     Columns: file_name, readable, missing_columns, total_rows, unique_ids,
     null_columns (all five when a required column is missing or the file is
     unreadable) and duplicate_ids (customer_id texts on two or more rows).
     """
-    grid = workbook_grid(workbooks)
     markers = grid.where(F.col("sheet_row").isNull()).select("file_name", "readable", "norm_header")
     rows = grid.where(F.col("sheet_row").isNotNull()).select(
         "file_name", *[_cell_under(c).alias(c) for c in REQUIRED_CUSTOMER_COLUMNS]

@@ -133,10 +133,8 @@ def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def _fold_and_apply(
-    spark: SparkSession, store: TableStore, batch_winners: DataFrame, batch_id: int, key: str, columns, stored: str, table: str
-) -> None:
-    """Fold a micro-batch's winners into the saved winners, then rebuild the merged table.
+def _fold_winners(spark: SparkSession, store: TableStore, batch_winners: DataFrame, batch_id: int, key: str, table: str) -> None:
+    """Fold a micro-batch's winners into the saved winners of ``table``.
 
     Winners are saved per micro-batch id: version ``n`` holds the winners
     over batches ``0..n``. A replayed batch overwrites its own version, so
@@ -146,34 +144,45 @@ def _fold_and_apply(
     name = f"{table}_winners"
     earlier = [v for v in store.versions(name) if v < batch_id]
     previous = spark.read.schema(batch_winners.schema).parquet(store.version_path(name, earlier[-1])) if earlier else None
-    folded = merge.fold_winners(previous, batch_winners, key)
-    folded.write.mode("overwrite").parquet(store.version_path(name, batch_id))
-    best = spark.read.schema(batch_winners.schema).parquet(store.version_path(name, batch_id))
-    store.commit_version(merge.apply_winners(read_in_stored_order(spark, stored), best, key, columns), table)
+    store.commit_version(merge.fold_winners(previous, batch_winners, key), name, version=batch_id)
+
+
+def _merged(spark: SparkSession, store: TableStore, stored: str, key: str, columns: tuple[str, ...], table: str) -> DataFrame:
+    """The stored rows with the saved winners of ``table`` merged in.
+
+    The merged table is built once per run that brought new winners, and has the version number of its winners.
+    """
+    newest = store.latest_version(f"{table}_winners")
+    if newest is None:
+        return spark.read.parquet(stored)
+    if store.latest_version(table) != newest:
+        merged = merge.apply_winners(read_in_stored_order(spark, stored), store.read_latest(f"{table}_winners"), key, columns)
+        store.commit_version(merged, table, version=newest)
+    return store.read_latest(table)
 
 
 def workbook_stream_upsert(spark: SparkSession, customers: str, customer_workbooks: str, store: TableStore) -> DataFrame:
     """Keep the customer table current as workbooks arrive.
 
-    Each micro-batch decodes its workbooks, records unreadable ones, folds the
-    winning row per customer id into the saved winners (a table with one row
-    per updated id, so its size is bounded by the customer table, not by the
-    rows landed), and rebuilds the customer table from the stored customers
-    and those winners as a new version. The result depends only on which
+    Each micro-batch decodes its workbooks once, records unreadable ones and
+    folds the winning row per customer id into the saved winners (a table with
+    one row per updated id, so its size is bounded by the customer table, not by
+    the rows landed). When no more files wait, the customer table is rebuilt
+    from the stored customers and those winners as a new version. The result depends only on which
     workbooks have arrived, not on micro-batch boundaries or restarts.
     """
     stream = landing_stream(spark, customer_workbooks)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        workbooks.customer_workbook_rejects(batch).write.mode("overwrite").parquet(
-            _batch_path(store, "workbook_rejects", batch_id)
-        )
-        batch_winners = merge.customer_winners(workbooks.workbook_rows(batch))
-        _fold_and_apply(spark, store, batch_winners, batch_id, "customer_id", CUSTOMER_COLUMNS, customers, "customers")
+        grid = workbooks.workbook_grid(batch).persist()
+        try:
+            store.commit_version(workbooks.grid_rejects(grid), "workbook_rejects", version=batch_id)
+            _fold_winners(spark, store, merge.customer_winners(workbooks.grid_rows(grid)), batch_id, "customer_id", "customers")
+        finally:
+            grid.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), store.path("_checkpoints/workbook_stream_upsert"))
-    latest = store.read_latest("customers")
-    return latest if latest is not None else spark.read.parquet(customers)
+    return _merged(spark, store, customers, "customer_id", CUSTOMER_COLUMNS, "customers")
 
 
 def price_list_stream_upsert(spark: SparkSession, products: str, product_files: str, store: TableStore) -> DataFrame:
@@ -184,10 +193,12 @@ def price_list_stream_upsert(spark: SparkSession, products: str, product_files:
     stream = landing_stream(spark, product_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        price_lists.product_csv_rejects(batch).write.mode("overwrite").parquet(_batch_path(store, "price_list_rejects", batch_id))
-        batch_winners = merge.product_winners(price_lists.price_list_rows(batch))
-        _fold_and_apply(spark, store, batch_winners, batch_id, "product_id", PRODUCT_COLUMNS, products, "products")
+        rows = price_lists.classified(price_lists.all_csv_records(batch)).persist()
+        try:
+            store.commit_version(price_lists.rejected_records(rows), "price_list_rejects", version=batch_id)
+            _fold_winners(spark, store, merge.product_winners(price_lists.product_rows(rows)), batch_id, "product_id", "products")
+        finally:
+            rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), store.path("_checkpoints/price_list_stream_upsert"))
-    latest = store.read_latest("products")
-    return latest if latest is not None else spark.read.parquet(products)
+    return _merged(spark, store, products, "product_id", PRODUCT_COLUMNS, "products")
