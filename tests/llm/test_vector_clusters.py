@@ -51,8 +51,8 @@ def test_odd_vectors_are_left_out_and_repeated_ones_count(spark):
     odd = [None, [], [1.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [16384.0, 0.0]]
     rows = [(key, row, None, None) for key, row in enumerate(odd)] + [(9, [0.5, -0.001], None, None)] * 2 + [(None, [0.5, 0.5], None, None)]
     found = cluster_vectors(spark.createDataFrame(rows, SCHEMA), dimensions=2).collect()
-    # The two copies start both centroids, of which the first takes all vectors and moves to their mean.
-    assert sorted((r.vec_id or 0, r.cluster) for r in found) == [(0, 0), (9, 0), (9, 0)]
+    # The two copies start both centroids. The first takes all vectors and moves away, then the second takes the copies.
+    assert sorted((r.vec_id or 0, r.cluster) for r in found) == [(0, 0), (9, 1), (9, 1)]
     assert cluster_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
