@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from tests.llm.conftest import sentence
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.repeated_passages import remove_repeated_passages
 from tillroll.llm.repeated_strings import maximal_repeats, remove_repeated_strings
-from tillroll.llm.similar_vectors import similar_vectors
+from tillroll.llm.packing import pack
+from tillroll.llm.similar_vectors import TREES, _forest, _sort_in, similar_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -112,6 +115,30 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert order(map(tuple, similar_vectors(frame).collect())) == order(expected)
 
 
+def test_split_trees_find_most_links_and_bound_copies(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.similar_vectors.LEAF_VECTORS", 60)
+    draw = np.random.default_rng(2)
+    rows = draw.normal(size=(2000, 16))
+    rows[1000:] = rows[:1000] + draw.normal(size=(1000, 16)) * 0.3
+    rows = rows.astype(np.float32)
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    found = similar_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")).collect()
+    links = np.zeros(len(rows), int)
+    links[[r.vec_id for r in found]] = [r.n_links for r in found]
+    assert (links <= linked.sum(axis=1)).all() and links.sum() >= 0.9 * linked.sum() > 0
+
+    # Trees with twice as many leaves put no vector into more of them.
+    for leaf in (60, 30):
+        monkeypatch.setattr("tillroll.llm.similar_vectors.LEAF_VECTORS", leaf)
+        forest = _forest(list(rows), len(rows))
+        batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([1] * 2000), pa.array(rows.tolist())], ["first_id", "copies", "embedding"])
+        leaves = next(_sort_in(iter([batch]), forest))["leaves"].to_pylist()
+        assert len({found for held in leaves for found in held}) > 2 * TREES * 1000 / leaf / 2
+        assert all(TREES <= len(held) <= 2 * TREES for held in leaves)
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(100)] + [(200, 200), (300, 301), (None, 5)], "a long, b long")
     found = {row.node: row.component for row in connected_components(links).collect()}
@@ -122,3 +149,13 @@ def test_empty_tables_give_no_rows(spark, nothing):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for found in (near_duplicates(nothing), remove_repeated_passages(nothing), remove_repeated_strings(nothing), similar_vectors(vectors)):
         assert found.count() == 0
+
+
+def test_broken_bytes_change_only_their_own_text(spark):
+    # Deliberately broken UTF-8, made up for the test.
+    passage = sentence(1, 20)
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage} end")], "doc_id long, text string")
+    docs = docs.union(spark.sql("SELECT 3L, cast(x'61FF6220C3' AS string)"))
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(docs).collect()}
+    assert found == {1: (20, 0, passage), 2: (21, 20, "end"), 3: (2, 0, "a\ufffdb \ufffd")}
+    assert {r.doc_id for r in pack(docs).collect()} == {1, 2, 3}

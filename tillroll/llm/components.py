@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     log(nodes) rounds. Each step is a grouped minimum and a join, so a node with very many
     links never has to fit into one task.
     """
-    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    steps = Steps(links.sparkSession)
+    links = steps.save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
-        links = saved(_small_star(_large_star(links)), "links")
+        links = steps.save(_small_star(_large_star(links)), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import hashing
 from tillroll.llm.components import connected_components
 from tillroll.llm.shared_seeds import long_lists
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps, saved
 from tillroll.sources.tables import read_source
 
 SHINGLE_WORDS = 5
@@ -65,8 +65,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     several texts; a null doc_id is linked with nothing and kept.
     """
     texts = documents.select("doc_id", "text")
-    marked = saved(texts.mapInArrow(_signatures, _SIGNATURE), "signatures")
-    sets = saved(
+    steps = Steps(texts.sparkSession)
+    marked = steps.save(texts.mapInArrow(_signatures, _SIGNATURE), "signatures")
+    sets = steps.save(
         marked.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("set_id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")),
@@ -75,22 +76,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = marked.join(sets.select("set_key", "set_id"), "set_key").select(F.col("doc_id").alias("a"), F.col("set_id").alias("b"))
 
     tested = links = None
-    for order in (F.col("set_id"), F.xxhash64("set_id")):
+    for name, order in (("first-pivots", F.col("set_id")), ("second-pivots", F.xxhash64("set_id"))):
         pairs = _pivot_pairs(sets, order)
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        verified = saved(_verify(pairs, texts), "verified")
+        verified = steps.save(_verify(pairs, texts), name)
         links = verified if links is None else links.union(verified)
         tested = verified.select("a", "b") if tested is None else tested.union(verified.select("a", "b"))
     components = connected_components(links.where("similar").select("a", "b"))
-    rest = _verify(_open_pairs(sets, components, texts).join(tested, ["a", "b"], "left_anti"), texts)
-    links = links.union(saved(rest, "verified")).where("similar").select("a", "b")
+    rest = _verify(_open_pairs(steps, sets, components, texts).join(tested, ["a", "b"], "left_anti"), texts)
+    links = links.union(steps.save(rest, "open-pairs")).where("similar").select("a", "b")
 
     components = connected_components(links.union(copies))
-    return (
+    groups = (
         marked.join(components, marked.doc_id == components.node, "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+    groups = saved(groups, "near-duplicates")
+    steps.drop_all()
+    return groups
 
 
 def _banded(sets: DataFrame, *columns: str) -> DataFrame:
@@ -112,21 +116,21 @@ def _pivot_pairs(sets: DataFrame, order: Column) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_alike("a_bits", "b_bits", COARSE)).select("a", "b")
 
 
-def _open_pairs(sets: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+def _open_pairs(steps: Steps, sets: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of a band that are in different components, if their estimate is high enough.
 
     A pair with several bands in common comes from the first of them only.
     """
     labelled = sets.join(components, sets.set_id == components.node, "left").withColumn("label", F.coalesce("component", "set_id"))
-    labelled = saved(labelled.select("set_id", "bands", "bits", "label"), "labelled-sets")
+    labelled = steps.save(labelled.select("set_id", "bands", "bits", "label"), "labelled-sets")
     largest = (
         _banded(labelled, "label").groupBy("band", "label").count()
         .groupBy("band").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels")).where("labels > 1")
     )
     placed = labelled.select("set_id", "label", F.posexplode("bands").alias("place", "band"))
-    members = saved(placed.join(largest, "band").drop("labels"), "open-bands")
+    members = steps.save(placed.join(largest, "band").drop("labels"), "open-bands")
     fine = texts.join(members.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id").mapInArrow(_fine_bits, "set_id long, fine array<long>")
-    members = members.join(labelled.select("set_id", "bands", "bits"), "set_id").join(saved(fine, "fine-signatures"), "set_id")
+    members = members.join(labelled.select("set_id", "bands", "bits"), "set_id").join(steps.save(fine, "fine-signatures"), "set_id")
     left, right = members.where("label <> main").alias("l"), members.alias("r")
     return (
         left.join(

@@ -54,12 +54,12 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     Returns one row per piece: doc_id, start (the document's tokens before it), length, ids (little-endian unsigned
     32-bit integers), doc_tokens, sequence_id, offset (always 0: a sequence is one piece) and bucket (length is
     2**bucket). Each document ends with id 1; a null text has nothing else. Rows that share a doc_id are packed
-    one by one. The tokenizer's file is read on the driver; by default it is word_bpe_49k.json in TOKENIZER_DIR.
+    one by one. Bytes that are no valid UTF-8 become U+FFFD. The tokenizer's file is read on the driver; by default it is word_bpe_49k.json in TOKENIZER_DIR.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    pieces = documents.select("doc_id", "text").mapInArrow(
+    pieces = documents.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
         lambda batches: _pack(batches, definition), "doc_id long, start long, length long, ids binary, doc_tokens long, bucket int"
     )
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import hashing
 from tillroll.llm.shared_seeds import changes, list_rows, long_lists, member, shared_seeds
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps, saved
 from tillroll.sources.tables import read_source
 
 LEAST_WORDS, SEED_WORDS = 13, 5
@@ -36,14 +36,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Returns one row per input row: doc_id, n_words, n_removed, text (the words left, joined by
     one space) and repeats (first word and number of words of each maximal removed run). Words are
     compared as written. A null text has no words. A row without doc_id keeps all its words and
-    takes none from others; rows that share a doc_id take none from each other.
+    takes none from others; rows that share a doc_id take none from each other. Bytes that are no valid UTF-8
+    become U+FFFD.
     """
-    texts = documents.select("doc_id", "text")
-    near = texts.join(saved(shared_seeds(texts, _seeds), "document-seeds"), "doc_id")
-    windows = saved(near.mapInArrow(_extend, "doc_id long, windows array<long>"), "windows").select("doc_id", F.explode("windows").alias("window"))
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    steps = Steps(texts.sparkSession)
+    near = texts.join(shared_seeds(steps, texts, _seeds), "doc_id")
+    windows = steps.save(near.mapInArrow(_extend, "doc_id long, windows array<long>"), "windows").select("doc_id", F.explode("windows").alias("window"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
-    return texts.join(saved(repeated, "repeated-windows"), "doc_id", "left").mapInArrow(
+    repeated = saved(repeated, "repeated-windows")
+    steps.drop_all()
+    return texts.join(repeated, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, text string, repeats array<struct<start: long, words: long>>"
     )
 

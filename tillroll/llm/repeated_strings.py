@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tillroll.llm import hashing
 from tillroll.llm.repeated_passages import covered_spans
 from tillroll.llm.shared_seeds import list_rows, long_lists, member, shared_seeds
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps, saved
 from tillroll.sources.tables import read_source
 
 LEAST_BYTES, SEED_BYTES = 50, 16
@@ -45,16 +45,19 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     takes none from others; rows that share a doc_id take none from each other.
     """
     texts = documents.select("doc_id", "text")
-    near = texts.join(saved(shared_seeds(texts, _seeds), "document-seeds"), "doc_id")
-    cut = saved(near.mapInArrow(_cut, "doc_id long, seeds array<long>, piece_keys array<long>"), "pieces")
+    steps = Steps(texts.sparkSession)
+    near = texts.join(shared_seeds(steps, texts, _seeds), "doc_id")
+    cut = steps.save(near.mapInArrow(_cut, "doc_id long, seeds array<long>, piece_keys array<long>"), "pieces")
+    steps.drop("document-seeds")
     pieces = cut.select("doc_id", F.explode(F.arrays_zip("seeds", "piece_keys")).alias("piece"))
     pieces = pieces.select("doc_id", F.col("piece.seeds").alias("seed"), F.col("piece.piece_keys").alias("piece_key"))
-    holders = saved(pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first")), "distinct-pieces")
+    holders = steps.save(pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first")), "distinct-pieces")
     copied = pieces.join(holders, ["seed", "piece_key"]).where("doc_id > first").select("doc_id", "piece_key", F.lit(-1).cast("long").alias("windows"))
-    repeated = copied.union(_repeats_of_different_pieces(holders, texts))
+    repeated = copied.union(_repeats_of_different_pieces(steps, holders, texts))
     repeated = repeated.groupBy("doc_id", "piece_key").agg(F.bit_or("windows").alias("windows"))
     repeated = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("piece_key", "windows"))).alias("found"))
     repeated = saved(repeated.select("doc_id", "found.piece_key", "found.windows"), "repeated-pieces")
+    steps.drop_all()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _remove(batches, whole_characters)
@@ -66,13 +69,13 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     return rows.mapInArrow(remove, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _repeats_of_different_pieces(holders: DataFrame, texts: DataFrame) -> DataFrame:
+def _repeats_of_different_pieces(steps: Steps, holders: DataFrame, texts: DataFrame) -> DataFrame:
     """Windows that pieces of one seed share without being equal: doc_id, piece_key, windows."""
     sizes = holders.groupBy("seed").agg(F.count("*").alias("size")).where("size > 1")
     wanted = holders.join(sizes, "seed").groupBy(F.col("first").alias("doc_id"))
     wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("piece_key", "size"))).alias("pieces"))
-    wanted = saved(wanted.select("doc_id", "pieces.piece_key", "pieces.size"), "contested-keys")
-    held = saved(texts.join(wanted, "doc_id").mapInArrow(_fetch, "first long, seed long, size long, piece_key long, piece binary"), "contested-pieces")
+    wanted = steps.save(wanted.select("doc_id", "pieces.piece_key", "pieces.size"), "contested-keys")
+    held = steps.save(texts.join(wanted, "doc_id").mapInArrow(_fetch, "first long, seed long, size long, piece_key long, piece binary"), "contested-pieces")
     groups = held.count() // GROUP_PIECES + 1
     grouped = held.where(F.col("size") <= CROWDED_PIECES).withColumn("part", F.pmod(F.xxhash64("seed"), F.lit(groups)))
     scanned = grouped.select("part", "first", "piece_key", "piece").groupBy("part").applyInArrow(_scan, "doc_id long, piece_key long, windows long")

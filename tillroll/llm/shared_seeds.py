@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import hashing
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps
 
 
-def shared_seeds(documents: DataFrame, window_seeds: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def shared_seeds(steps: Steps, documents: DataFrame, window_seeds: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Map each doc_id to the seeds that it shares with other ones (doc_id, seeds).
 
     `window_seeds` gives the seed of each window of a text's bytes. Documents that share
@@ -33,8 +33,10 @@ def shared_seeds(documents: DataFrame, window_seeds: Callable[[np.ndarray], np.n
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     seeds = texts.mapInArrow(find, "doc_id long, seeds array<long>").select("doc_id", F.explode("seeds").alias("seed"))
     held = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = saved(held.where("first < last").select("seed"), "shared-seeds")
-    return seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
+    shared = steps.save(held.where("first < last").select("seed"), "shared-seeds")
+    found = steps.save(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "document-seeds")
+    steps.drop("shared-seeds")
+    return found
 
 
 def changes(values: np.ndarray) -> np.ndarray:

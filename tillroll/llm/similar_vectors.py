@@ -1,8 +1,9 @@
 """Near-duplicate vectors, by a forest of random-projection trees.
 
-Each tree halves the space again and again at random directions. Vectors near a cut go to both sides, and
-of a few directions the one with the fewest vectors near its cut is taken. Vectors that meet in a leaf are
-compared exactly. A pair that meets in several leaves counts only in the first of them, so leaves report
+Each tree halves the space again and again at random directions. Of a few directions the one with the fewest
+vectors near its cut is taken. A vector near a cut goes to both sides, but only at the first such cut, so a
+tree has each vector twice at most, however deep it is. Links that one tree cuts apart are found by others.
+Vectors that meet in a leaf are compared exactly. A pair that meets in several leaves counts only in the first of them, so leaves report
 a number of links for each vector, never the pairs, and a few links that hold its group together.
 """
 
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps
 from tillroll.sources.tables import read_source
 
 LEAST_COSINE = 0.9
-TREES, DIRECTIONS, LEAF_VECTORS = 8, 12, 1500
+TREES, DIRECTIONS, LEAF_VECTORS = 6, 12, 1500
 #: Half the width of the strip whose vectors go to both sides of a cut.
 OVERLAP = 0.06
 #: The trees are fitted on about so many vectors; all are then sorted into their leaves.
@@ -54,16 +55,20 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     nothing, and so are rows without vec_id. Vectors of different lengths are never linked. Equal vectors are
     compared once and count as often as they occur.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Vectors travel as precise as they came; cosines are computed in double precision.
+    number = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    vectors = vectors.select("vec_id", F.col("embedding").cast(f"array<{number}>").alias("embedding"))
+    steps = Steps(vectors.sparkSession)
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = vectors.where(F.col("vec_id").isNotNull() & ~odd & F.exists("embedding", lambda x: x != 0))
-    distinct = saved(sound.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
+    distinct = steps.save(sound.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
     count = distinct.count()
     sample = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(count // SAMPLE_VECTORS + 1)) == 0).select("embedding").limit(2 * SAMPLE_VECTORS)
     forest = _forest([np.array(row.embedding) for row in sample.toLocalIterator()], count)
 
-    sorted_in = saved(
-        distinct.mapInArrow(lambda batches: _sort_in(batches, forest), "first_id long, copies long, embedding array<double>, leaves array<int>"), "leaves-of-vectors"
+    sorted_in = steps.save(
+        distinct.mapInArrow(lambda batches: _sort_in(batches, forest), f"first_id long, copies long, embedding array<{number}>, leaves array<int>"),
+        "leaves-of-vectors",
     )
     placed = sorted_in.withColumn("leaf", F.explode("leaves")).withColumn("size", F.size("embedding"))
     blocks = placed.groupBy("leaf", "size").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
@@ -71,14 +76,17 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     found = placed.drop("blocks", "other").groupBy("leaf", "size", "low", "high").applyInArrow(_compare, "first_id long, links long, root long")
-    found = saved(found, "leaf-links")
+    found = steps.save(found, "leaf-links")
+    steps.drop("leaves-of-vectors")
 
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     copies = sound.join(distinct, "embedding").join(links, "first_id", "left").select(
         "vec_id", "first_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
-    copies = saved(copies, "vector-links")
+    copies = steps.save(copies, "vector-links")
+    steps.drop("distinct-vectors")
     groups = connected_components(found.selectExpr("first_id AS a", "root AS b").union(copies.selectExpr("vec_id AS a", "first_id AS b")))
+    steps.drop("leaf-links")
     per_id = copies.groupBy("vec_id").agg(F.max("n_links").alias("n_links"))
     return (
         vectors.select("vec_id").join(per_id, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left")
@@ -110,7 +118,7 @@ def _forest(sample: list[np.ndarray], count: int) -> list[Node]:
                 best = near, direction, cut
         near, direction, cut = best
         along = rows @ direction
-        below, above = rows[along < cut + OVERLAP], rows[along >= cut - OVERLAP]
+        below, above = rows[along < cut], rows[along >= cut]
         if max(len(below), len(above)) > 0.9 * len(rows):
             return Node(next(leaves))
         return Node(-1, direction, float(cut), grow(below), grow(above))
@@ -118,33 +126,35 @@ def _forest(sample: list[np.ndarray], count: int) -> list[Node]:
     return [grow(rows) for _ in range(TREES)]
 
 
-def _unit(embeddings: list[list[float]]) -> np.ndarray:
+def _unit(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length, scaled to a norm of 1."""
-    rows = np.array(embeddings, np.float64)
+    rows = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(embeddings), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _sort_in(batches: Iterator[pa.RecordBatch], forest: list[Node]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        embeddings = batch["embedding"].to_pylist()
-        leaves: list[list[int]] = [[] for _ in embeddings]
-        lengths = np.array([len(row) for row in embeddings])
+        embeddings = batch["embedding"]
+        leaves: list[list[int]] = [[] for _ in range(len(embeddings))]
+        lengths = embeddings.value_lengths().to_numpy()
 
-        def descend(node: Node, members: np.ndarray, rows: np.ndarray, leaves: list[list[int]] = leaves) -> None:
+        def descend(node: Node, members: np.ndarray, rows: np.ndarray, single: np.ndarray, leaves: list[list[int]] = leaves) -> None:
             if node.direction is None:
                 for member in members.tolist():
                     leaves[member].append(node.leaf)
             elif len(members):
                 width = min(rows.shape[1], len(node.direction))
-                along = rows[:, :width] @ node.direction[:width]
-                for side, inside in ((node.below, along < node.cut + OVERLAP), (node.above, along >= node.cut - OVERLAP)):
-                    descend(side, members[inside], rows[inside])
+                along = rows[:, :width] @ node.direction[:width] - node.cut
+                both = single & (np.abs(along) < OVERLAP)
+                for side, inside in ((node.below, both | (along < 0)), (node.above, both | (along >= 0))):
+                    descend(side, members[inside], rows[inside], (single & ~both)[inside])
 
         for length in np.unique(lengths):
             members = np.flatnonzero(lengths == length)
+            rows = _unit(embeddings.take(pa.array(members)))
             for tree in forest:
-                descend(tree, members, _unit([embeddings[k] for k in members]))
+                descend(tree, members, rows, np.ones(len(members), bool))
         columns = [batch["first_id"], batch["copies"], batch["embedding"], pa.array(leaves, pa.list_(pa.int32()))]
         yield pa.RecordBatch.from_arrays(columns, ["first_id", "copies", "embedding", "leaves"])
 
@@ -152,7 +162,7 @@ def _sort_in(batches: Iterator[pa.RecordBatch], forest: list[Node]) -> Iterator[
 def _compare(table: pa.Table) -> pa.Table:
     """Links within a leaf or between two of its blocks: number for each vector, and its group's root."""
     ids, copies, block = (table[name].to_numpy() for name in ("first_id", "copies", "block"))
-    rows, leaf = _unit(table["embedding"].to_pylist()), table["leaf"][0].as_py()
+    rows, leaf = _unit(table["embedding"].combine_chunks()), table["leaf"][0].as_py()
     two_blocks = table["low"][0] != table["high"][0]
     earlier = [[other for other in leaves if other < leaf] for leaves in table["leaves"].to_pylist()]
     names = {other: k for k, other in enumerate(sorted({other for others in earlier for other in others}))}

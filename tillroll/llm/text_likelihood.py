@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import hashing, hidden_markov
 from tillroll.llm.hidden_markov import Model
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import Steps
 from tillroll.sources.tables import read_source
 
 STATES, ENDINGS = 8, 1024
@@ -73,9 +73,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     has an end only. Without any training row, every token is unknown.
     """
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out")
-    blocks = saved(numbered.mapInArrow(_blocks, BLOCK), "text-blocks")
+    steps = Steps(documents.sparkSession)
+    blocks = steps.save(numbered.mapInArrow(_blocks, BLOCK), "text-blocks")
     training = blocks.where("NOT held_out")
-    counts = saved(
+    counts = steps.save(
         training.select("symbols", "words", "endings").mapInArrow(_count, "total_row int, word long, n long")
         .groupBy("total_row", "word").agg(F.sum("n").alias("n")),
         "word-counts",
@@ -85,7 +86,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
         sizes[row.total_row] = row.n, row.words
     tokens, distinct = sizes.sum(axis=0).tolist()
 
-    states, parameters = _train(training, counts, sizes)
+    states, parameters = _train(steps, training, counts, sizes)
+    steps.drop("word-counts")
     unknown = float(np.log10(tokens + distinct + 1))
     scored = _with_words(blocks, states).applyInArrow(
         lambda found, block: _score(found, block, parameters),
@@ -167,26 +169,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["total_row", "word", "n"])
 
 
-def _train(training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, Parameters]:
+def _train(steps: Steps, training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, Parameters]:
     """Baum-Welch over all blocks until the likelihood stops rising, from starting values that a sample gives.
 
     Returns each word's expected counts by state, and what all words share.
     """
-    states, totals = _first_states(training, counts, sizes)
+    states, totals = _first_states(steps, training, counts, sizes)
     parameters = _parameters(states, totals, sizes)
     before, rises = -np.inf, True
     while rises:
-        states = _expected(training, states, parameters)
+        states = _expected(steps, training, states, parameters)
         parameters = _parameters(states, totals, sizes)
         now = totals[LIKELIHOOD, 0]
         before, rises = now, now - before > LEAST_RISE * abs(now)
     return states, parameters
 
 
-def _expected(training: DataFrame, states: DataFrame, parameters: Parameters) -> DataFrame:
+def _expected(steps: Steps, training: DataFrame, states: DataFrame, parameters: Parameters) -> DataFrame:
     """Expected counts summed over all blocks."""
     found = _with_words(training, states).applyInArrow(lambda found, block: _learn(found, block, parameters), COUNTS)
-    return saved(found.groupBy("total_row", "word").agg(*(F.sum(name).alias(name) for name in ("n", *AMOUNTS))), "word-states")
+    return steps.save(found.groupBy("total_row", "word").agg(*(F.sum(name).alias(name) for name in ("n", *AMOUNTS))), "word-states")
 
 
 def _sample(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
@@ -202,7 +204,7 @@ def _sample(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(columns, ["words", "endings"])
 
 
-def _first_states(training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+def _first_states(steps: Steps, training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """Spread each word's count over states as a sample does, or as the sample does with its ending.
 
     Returns them with the expected counts of ends, first states and state changes.
@@ -233,7 +235,7 @@ def _first_states(training: DataFrame, counts: DataFrame, sizes: np.ndarray) ->
     by_word = spark.createDataFrame(pa.table([words, *(emit / emit.sum(axis=1, keepdims=True)).T], ["word", *AMOUNTS]))
     amounts = [F.round(F.col("n") * F.coalesce(by_word[name], by_ending[name]) * UNIT).cast("long").alias(name) for name in AMOUNTS]
     states = counts.where(F.col("total_row") < END).join(F.broadcast(by_ending), "total_row").join(F.broadcast(by_word), "word", "left")
-    return saved(states.select("total_row", "word", "n", *amounts), "word-states"), totals
+    return steps.save(states.select("total_row", "word", "n", *amounts), "word-states"), totals
 
 
 def _spread(totals: np.ndarray) -> np.ndarray:
