@@ -29,13 +29,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first text of each group of near-duplicates.
 
-    Different texts that share a doc_id are judged each on its own. Rows without doc_id are all kept.
+    The first one is that with the smallest doc_id. Different texts that share a doc_id are judged each on its own,
+    and of equal ones one row stays. Rows without doc_id are all kept.
     """
-    texts = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
-    # A number for each text, in the order of doc_id, so that the first one of a group stays.
-    numbered = saved(texts.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered-texts")
-    later = near_duplicates.near_duplicates(numbered.select("doc_id", "row.text")).where("NOT kept").select("doc_id")
-    return numbered.join(later, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", key.alias("key"), "text")
+    groups = near_duplicates.near_duplicates(texts.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    rows = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    member = rows.join(groups.distinct(), "key").withColumn("place", F.struct("doc_id", "key"))
+    first = member.groupBy("component_id").agg(F.min("place").alias("first"))
+    judged = member.join(first, "component_id").select("key", (F.col("place") == F.col("first")).alias("stays"), "rows")
+    judged = saved(judged.where("NOT stays OR rows > 1"), "judged-texts")
+
+    keyed = docs.withColumn("near_duplicate_key", key)
+    single = keyed.join(judged, keyed.near_duplicate_key == judged.key, "left_anti")
+    repeated = keyed.join(judged.where("stays"), keyed.near_duplicate_key == judged.key, "left_semi").dropDuplicates(["near_duplicate_key"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
