@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.conftest import sentence
 from tillroll.llm.components import connected_components
@@ -76,7 +77,9 @@ def test_repeated_passages_equal_all_windows(documents, rows):
     assert all(row.n_removed == sum(span.words for span in row.repeats) and all(span.words >= 13 for span in row.repeats) for row in found)
 
 
-def test_repeated_strings_equal_all_windows(documents, rows):
+@pytest.mark.parametrize("crowded", [15_000, 1])
+def test_repeated_strings_equal_all_windows(documents, rows, crowded, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.repeated_strings.CROWDED_PIECES", crowded)
     expected = []
     for key, text, gone in repeated(rows, lambda text: (text or "").encode(), 50):
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())

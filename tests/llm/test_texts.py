@@ -18,7 +18,7 @@ from tillroll.llm.mixing import mix, repetitions
 from tillroll.llm.packing import pack
 from tillroll.llm.quality_rules import rate
 from tillroll.llm.text_likelihood import score_texts
-from tillroll.llm.url_rules import SITE_RULES, judge_urls, word_rule
+from tillroll.llm.url_rules import SITE_RULES, judge_urls, rule_table, word_rule
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -128,7 +128,24 @@ def test_mix_meets_targets(spark):
     assert target["t"] == 0 and target["u"] == 6
     rest = sum(size.values()) - 6
     assert [target[name] for name in ("s1", "s2", "s3", None)] == pytest.approx([rest * weight / 9 for weight in (5, 2, 1, 1)])
-    assert all(abs(taken[name] - target[name]) < 0.1 * target[name] for name in ("s1", "s2", "s3", None))
+    assert all(abs(taken[name] - target[name]) <= 10 for name in ("s1", "s2", "s3", None))
+
+
+def test_mix_takes_the_lowest_draws_up_to_the_target(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.mixing.PARTS", 8)
+    sizes = [(k, (k * 7919) % 97 * (50 if k % 11 == 0 else 1), "abc"[k % 3]) for k in range(300)]
+    docs = spark.createDataFrame([(k, "w " * size, source) for k, size, source in sizes], "doc_id long, text string, source string")
+    draws = dict(docs.select("doc_id", F.pmod(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(1 << 40))).collect())
+    found = {row.doc_id: row for row in repetitions(docs).collect()}
+    for source in "abc":
+        members = sorted((draws[k], size, k) for k, size, own in sizes if own == source)
+        whole, target = sum(size for _, size, _ in members), found[members[0][2]].target
+        times, before, taken = int(target // whole), 0, 0
+        for _, size, k in members:
+            more = before + size / 2 < target - times * whole
+            before, taken = before + size, taken + size * more
+            assert found[k].repeats == times + more
+        assert abs(taken + times * whole - target) <= max(size for _, size, _ in members) / 2
 
 
 def test_mix_returns_the_rows_themselves(documents, nothing):
@@ -168,10 +185,24 @@ def test_longest_site_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     frame = spark.createDataFrame([(url, "clash") for url in expected] * 2, "url string, rule string")
-    found = judge_urls(frame, [*SITE_RULES, word_rule("casino")]).collect()
+    found = judge_urls(frame, rule_table(spark, [*SITE_RULES, word_rule("casino")])).collect()
     assert len(found) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in found} == expected
 
 
+def test_long_block_lists_are_tables(spark):
+    # Made-up sites: every one of 100,000 has a rule, and one in a thousand is visited.
+    site = F.concat(F.lit("site"), F.col("id"))
+    rules = spark.range(100_000).select(
+        "id", site.alias("name"), F.lit("block").alias("verdict"), F.concat(F.lit("^([^/]*\\.)?"), site, F.lit("\\.example/")).alias("pattern"),
+        F.array(site, F.lit("example")).alias("words"), F.lit(1).alias("rank"),
+    )
+    urls = spark.range(0, 200_000, 1000).select("id", F.concat(F.lit("http://www."), site, F.lit(".example/x")).alias("url"))
+    found = {row.id: (row.rule, row.verdict) for row in judge_urls(urls, rules).collect()}
+    assert found == {k: (f"site{k}", "block") if k < 100_000 else (None, "allow") for k in range(0, 200_000, 1000)}
+    assert judge_urls(urls, rules.limit(0)).where("verdict = 'block'").count() == 0
+    assert judge_urls(urls.limit(0), rules).count() == 0
+
+
 def test_empty_tables_give_no_rows(nothing):
     assert rate(nothing).count() == pack(nothing).count() == score_texts(nothing.withColumn("held_out", F.lit(False))).count() == 0

@@ -60,12 +60,21 @@ UNWANTED = ["adult", "bet", "bets", "betting", "casino", "cialis", "escort", "ja
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the address of every page."""
     pages = read_source(spark, f"{folder}/pages.parquet")
-    return judge_urls(pages, SITE_RULES + [word_rule(word) for word in UNWANTED]).select("page_id", "host", "path", "rule", "verdict")
+    rules = rule_table(spark, SITE_RULES + [word_rule(word) for word in UNWANTED])
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
+    """Rules as a table; later ones decide among those of equal rank."""
+    columns = "id long, name string, verdict string, pattern string, words array<string>, rank int"
+    return spark.createDataFrame([(k, *rule) for k, rule in enumerate(rules)], columns)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add host, path, rule and verdict to each page by its `url`.
 
+    `rules` has an id and the columns of :class:`Rule`; a block list of any size can be read as such a table.
+
     The host is what follows the first `://`, with A-Z in lower case; the path goes up to `?` or `#`. Both are
     empty if the url is null or has no `://`. rule is the deciding rule's name; verdict is `allow` if no rule
     matches. Each distinct address is judged once. Columns of the input with one of these names are replaced.
@@ -75,14 +84,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     words = F.array_distinct(F.array_append(F.split(F.translate(text, UPPER, LOWER), NOT_WORD), F.lit("")))
     worded = saved(addresses, "addresses").select("host", "path", F.explode(words).alias("word"))
 
-    spark = pages.sparkSession
-    columns = "id int, name string, verdict string, pattern string, words array<string>, rank int"
-    rules = spark.createDataFrame([(k, *rule) for k, rule in enumerate(rules)], columns)
     keys = rules.select("id", F.explode(F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))).alias("word"))
     common = worded.join(keys.select("word").distinct(), "word").groupBy("word").count()
     rarest = keys.join(common, "word", "left").groupBy("id").agg(F.min_by("word", F.coalesce("count", F.lit(0))).alias("word"))
+    # Spark knows the size of a saved index. A small one is broadcast, so the addresses of a common word stay where they are.
+    index = saved(rules.join(rarest, "id"), "rule-index")
     found = (
-        worded.join(rules.join(rarest, "id"), "word")
+        worded.join(index, "word")
         .where(F.regexp_like(text, F.col("pattern")))
         .groupBy("host", "path")
         .agg(F.max_by(F.struct("name", "verdict"), F.struct("rank", "id")).alias("deciding"))
