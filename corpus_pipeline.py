@@ -32,8 +32,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The first one is that with the smallest doc_id. Different texts that share a doc_id are judged each on its own,
     and of equal ones one row stays. Rows without doc_id are all kept.
     """
-    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", key.alias("key"), "text")
+    # Texts go by their doc_id, so that copies are held against the first document. Only different texts that share
+    # one need numbers of their own.
+    text_hash = F.xxhash64("text")
+    by_id = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text_hash).alias("least"), F.max(text_hash).alias("greatest"))
+    shared = saved(by_id.where("least <> greatest").select(F.col("doc_id").alias("shared_doc_id")), "shared-ids")
+    own_number = -F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62)) - 1
+    key = F.when(F.col("shared_doc_id").isNull(), F.col("doc_id")).otherwise(own_number)
+    keyed = docs.join(shared, docs.doc_id == shared.shared_doc_id, "left").withColumn("near_duplicate_key", key)
+
+    texts = keyed.where("doc_id IS NOT NULL").select("doc_id", F.col("near_duplicate_key").alias("key"), "text")
     groups = near_duplicates.near_duplicates(texts.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
     rows = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     member = rows.join(groups.distinct(), "key").withColumn("place", F.struct("doc_id", "key"))
@@ -41,7 +49,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     judged = member.join(first, "component_id").select("key", (F.col("place") == F.col("first")).alias("stays"), "rows")
     judged = saved(judged.where("NOT stays OR rows > 1"), "judged-texts")
 
-    keyed = docs.withColumn("near_duplicate_key", key)
     single = keyed.join(judged, keyed.near_duplicate_key == judged.key, "left_anti")
     repeated = keyed.join(judged.where("stays"), keyed.near_duplicate_key == judged.key, "left_semi").dropDuplicates(["near_duplicate_key"])
     return single.union(repeated).select(*docs.columns)
