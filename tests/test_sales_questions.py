@@ -145,6 +145,27 @@ def test_column_profile_counts_nulls_and_estimates_distinct_values(spark):
     assert [found[name].approx_distinct for name in ("odd.name", "none", "blank")] == [7.0, 0.0, 1.0]
 
 
+def _loaded(spark, rows):
+    lines = [(order, customer, 1, day, quantity, 1.0, f"{file}.json", dt.datetime(2024, month, 5)) for order, customer, day, quantity, file, month in rows]
+    return spark.createDataFrame(lines, f"{LINE_DDL}, source_file string, loaded_at timestamp_ntz")
+
+
+def test_reused_order_ids_have_several_customers_or_dates(spark):
+    # Made-up lines: order 1 has two dates, 2 two customers, and 3 only spellings, gaps and quantities that differ.
+    rows = [(1, 7, "1/2/2024", 1, "a", 2), (1, 7, "2/2/2024", 1, "b", 2), (1, 7, "2/2/2024", 1, "c", 3), (2, 7, None, 1, "b", 2), (2, 8, None, 1, "a", 2),
+            (3, 7, "1/2/2024", 1, "a", 2), (3, None, "01/02/2024", 5, "b", 2), (3, 7, "2024-02-02", 1, "b", 2), (None, 1, "1/1/2024", 1, "a", 1), (None, 2, "1/1/2024", 1, "a", 1)]
+    found = sorted(tuple(r) for r in insights.reused_order_ids(_loaded(spark, rows)).collect())
+    assert found == [(1, 1, 2, 2, ["a.json", "b.json", "c.json"]), (2, 2, 0, 2, ["a.json", "b.json"])]
+
+
+def test_profit_as_known_counts_a_line_from_its_first_copy(spark):
+    # Made-up lines: of January's orders, 3 units are known at once, 1 more in March; a copy in April changes nothing.
+    rows = [(1, 1, "1/1/2024", 3, "a", 1), (2, 1, "31/1/2024", 1, "b", 3), (1, 1, "1/1/2024", 3, "c", 4), (3, 1, None, None, "a", 2)]
+    found = sorted((tuple(r) for r in insights.profit_as_known(_loaded(spark, rows)).collect()), key=repr)
+    january, march, february = dt.date(2024, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 2, 1)
+    assert found == sorted([(january, january, 1, Decimal("3.00"), 0.75), (january, march, 1, Decimal("4.00"), 1.0), (None, february, 1, None, None)], key=repr)
+
+
 def test_new_questions_accept_empty_tables(spark):
     lines = cleaning.raw_order_lines(spark.createDataFrame([], LINE_DDL))
     for question in (insights.unusual_quantities, insights.customer_retention, baskets.products_bought_together):

@@ -418,6 +418,16 @@ def product_revenue_as_priced(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def reused_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids used for more than one order, landed order files included."""
+    return insights.reused_order_ids(order_lines_append(spark, source_dir))
+
+
+def profit_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each order month's profit grew as late order lines came in."""
+    return insights.profit_as_known(order_lines_append(spark, source_dir))
+
+
 def profit_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How landed files change the published profit per year and category, by cause."""
     order_lines_append(spark, source_dir)

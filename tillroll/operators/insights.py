@@ -108,3 +108,41 @@ def customer_retention(raw_order_lines: DataFrame) -> DataFrame:
     return cohorts.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
     )
+
+
+def reused_order_ids(order_lines: DataFrame) -> DataFrame:
+    """Order ids whose lines name several customers or several order dates, so they stand for more than one order.
+
+    Lines without a customer or a valid date differ from nothing. `lines` counts distinct lines, and `source_files`
+    lists every file that holds the id. Least and greatest values find the ids in one pass; only their lines are
+    then counted.
+    """
+    dated = order_lines.withColumn("day", day_first_date(F.col("order_date"))).where("order_id IS NOT NULL")
+    spread = dated.groupBy("order_id").agg(
+        F.min("customer_id").alias("c1"), F.max("customer_id").alias("c2"), F.min("day").alias("d1"), F.max("day").alias("d2")
+    )
+    reused = spread.where("c1 < c2 OR d1 < d2").select("order_id")
+    return dated.join(reused, "order_id", "left_semi").groupBy("order_id").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("day").alias("order_dates"),
+        F.count_distinct(F.struct(*ORDER_LINE_COLUMNS)).alias("lines"),
+        F.sort_array(F.collect_set("source_file")).alias("source_files"),
+    )
+
+
+def profit_as_known(order_lines: DataFrame) -> DataFrame:
+    """How each order month's profit grew as its lines were loaded, to judge how final the latest months are.
+
+    A line counts once, from the month in which its first copy was loaded. `known_profit` is the order month's profit
+    by the end of that month, and `share_of_latest` compares it with the profit known last. Lines without a valid
+    date share the NULL month.
+    """
+    first = order_lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.min("loaded_at").alias("known"))
+    months = first.groupBy(
+        F.trunc(day_first_date(F.col("order_date")), "month").alias("order_month"), F.trunc(F.to_date("known"), "month").alias("known_month")
+    ).agg(F.count("*").alias("new_lines"), F.sum((order_price(F.col("price")) * F.col("quantity")).cast(SUM_TYPE)).alias("profit"))
+    in_time = Window.partitionBy("order_month").orderBy("known_month")
+    known = months.withColumn("known_profit", F.sum("profit").over(in_time).cast(SUM_TYPE))
+    latest = F.last("known_profit").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("double")
+    share = F.col("known_profit").cast("double") / F.nullif(latest, F.lit(0.0))
+    return known.select("order_month", "known_month", "new_lines", "known_profit", share.alias("share_of_latest"))
