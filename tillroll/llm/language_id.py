@@ -1,7 +1,7 @@
 """Language of whole texts, by string kernels.
 
-A text stands for the set of its one-, two- and three-byte strings (a blended spectrum), and two
-texts are alike by the share of strings they have in common. Nyström landmarks turn this kernel into
+A text stands for the set of its one-, two- and three-byte strings (a blended spectrum), hashed into
+32,768 slots, and two texts are alike by the share of slots they have in common. Nyström landmarks turn this kernel into
 features, and one ridge regression for each language, against all others, is fitted on them. Because the
 features are linear in a text's set, the landmarks fold into one weight for each string and language, so
 a batch of texts is scored by one sparse matrix product.

@@ -2,7 +2,7 @@
 
 A rule is a condition that rejects a text. Each is first run alone on a sample, which shows how long it takes and
 how much it rejects. The rules then run in the order of rejections per second, and a text that one of
-them rejects is spared the rest. The order changes the cost, never the verdict.
+them rejects is spared the rest. The order changes the cost and which rule is named, never the verdict.
 """
 
 from __future__ import annotations
