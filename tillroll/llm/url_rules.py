@@ -85,8 +85,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     worded = saved(addresses, "addresses").select("host", "path", F.explode(words).alias("word"))
 
     keys = rules.select("id", F.explode(F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))).alias("word"))
-    common = worded.join(keys.select("word").distinct(), "word").groupBy("word").count()
-    rarest = keys.join(common, "word", "left").groupBy("id").agg(F.min_by("word", F.coalesce("count", F.lit(0))).alias("word"))
+    # Tasks count their own addresses first, so a word that most have is no burden.
+    rarest = keys.join(worded.groupBy("word").count(), "word", "left").groupBy("id").agg(F.min_by("word", F.coalesce("count", F.lit(0))).alias("word"))
     # Spark knows the size of a saved index. A small one is broadcast, so the addresses of a common word stay where they are.
     index = saved(rules.join(rarest, "id"), "rule-index")
     found = (
