@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, cleaning, diagnostics, enrich, insights, merge, pricing, quality, reports
+from tillroll.operators import baskets, cleaning, diagnostics, enrich, forecast, insights, merge, people, pricing, quality, reports
 from tillroll.operators.landing_audit import header_drift
 from tillroll.plans import batch, landing
 from tillroll.schema import SALES_SOURCES
@@ -43,6 +45,13 @@ def _settings(spark: SparkSession, source_dir: str, job: str) -> Settings:
     return Settings.for_folder(_folder(source_dir), warehouse=_store(spark, source_dir, job).root)
 
 
+def _catalog_settings(spark: SparkSession, source_dir: str, job: str) -> Settings:
+    """Settings that save every table in the catalog, under names of its own for each job and source folder."""
+    settings = _settings(spark, source_dir, job)
+    prefix = f"default.{job}_{hashlib.sha1(_folder(source_dir).encode()).hexdigest()[:12]}"
+    return replace(settings, tables={name: f"{prefix}_{table}" for name, table in settings.tables.items()})
+
+
 def _audit_inputs(spark: SparkSession, source_dir: str) -> list[quality.AuditInput]:
     return quality.load_audit_inputs(spark, dict(Settings.for_folder(_folder(source_dir)).sources))
 
@@ -165,11 +174,7 @@ def enriched_orders_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def saved_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the raw and enriched layers as catalog tables and profile every column of them."""
-    settings = _settings(spark, source_dir, "saved_table_profile")
-    # One set of tables per source folder, so that sources don't replace each other's tables.
-    prefix = f"default.sales_{hashlib.sha1(_folder(source_dir).encode()).hexdigest()[:12]}"
-    tables = {name: f"{prefix}_{table}" for name, table in settings.tables.items()}
-    return batch.saved_table_profile(spark, replace(settings, tables=tables))
+    return batch.saved_table_profile(spark, _catalog_settings(spark, source_dir, "saved_table_profile"))
 
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,6 +293,17 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.customer_retention(raw_order_line_rows(spark, source_dir))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected units of each product from October to December 2024, beside what was then sold."""
+    return forecast.demand_forecast(raw_order_line_rows(spark, source_dir), date(2024, 10, 1))
+
+
+def profit_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total profit per real customer, whose ids share contact data."""
+    work_root(spark)  # gives a session on one machine a checkpoint folder
+    return people.profit_by_person(raw_customer_rows(spark, source_dir), raw_order_line_rows(spark, source_dir))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products found in the same order, with their lift."""
     return baskets.products_bought_together(raw_order_line_rows(spark, source_dir))
@@ -458,6 +474,18 @@ def landing_to_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.landing_to_reports_run(spark, _settings(spark, source_dir, "landing_to_reports_run"))
 
 
+def landing_files_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all landing files, then take back those that arrived from March to May 2025; the profit summary after that."""
+    settings = _catalog_settings(spark, source_dir, "landing_files_withdrawal")
+    landing.landing_to_reports_run(spark, settings)
+    times = {"customer_workbooks": "uploaded_at", "product_files": "uploaded_at", "order_files": "arrived_at"}
+    faulty = {
+        name: _read(spark, source_dir, name).where((F.year(time) == 2025) & F.month(time).between(3, 5))
+        for name, time in times.items()
+    }
+    return landing.landing_files_withdrawal(spark, settings, faulty)
+
+
 # -- streams ------------------------------------------------------------------------
 
 

@@ -11,11 +11,16 @@ its new lines as one new version, then records its files in the ledger as one
 new version. A stop between the two is harmless: the next run finds the files
 unrecorded, parses them again, and every record is then skipped as already
 present.
+
+A loaded file that turns out to be faulty can be withdrawn. Nothing saved is
+edited for that: the file is listed as withdrawn, and whatever came from a
+listed file is left out when the saved progress is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +48,7 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType())])
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType())])
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -57,6 +63,7 @@ LEDGER = "loaded_order_files"
 ORDER_REJECTS = "order_json_rejects"
 PARSED = "parsed_order_files"
 PROFIT_TOTALS = "profit_totals"
+WITHDRAWN = "withdrawn_files"
 
 
 def merged_customers(spark: SparkSession, customers_location: str, workbook_files: DataFrame) -> DataFrame:
@@ -69,6 +76,16 @@ def merged_products(spark: SparkSession, products_location: str, price_list_file
     return merge.product_upsert(read_in_stored_order(spark, products_location), price_lists.price_list_rows(price_list_files))
 
 
+def _withdrawn(store: TableStore, source: str, column: str) -> DataFrame:
+    """The names of a landing source's withdrawn files, as `column`."""
+    return store.read_all_versions(WITHDRAWN, WITHDRAWN_SCHEMA).where(F.col("source") == source).select(F.col("file_name").alias(column))
+
+
+def not_withdrawn(store: TableStore, rows: DataFrame, source: str, column: str = "file_name") -> DataFrame:
+    """The rows whose file, named in `column`, has not been withdrawn from that landing source."""
+    return rows.join(_withdrawn(store, source, column), column, "left_anti").select(*rows.columns)
+
+
 def decoded_once(store: TableStore, files: DataFrame, decode: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     """What `decode` makes of all files so far; only files not seen under `name` are decoded.
 
@@ -94,8 +111,8 @@ def order_line_table(store: TableStore, order_lines: DataFrame) -> DataFrame:
 
 
 def appended_lines(store: TableStore) -> DataFrame:
-    """The order lines that landed files have added so far."""
-    return store.read_all_versions(APPENDED, LINE_SCHEMA)
+    """The order lines that landed files have added so far, without those of withdrawn files."""
+    return not_withdrawn(store, store.read_all_versions(APPENDED, LINE_SCHEMA), "order_files", "source_file")
 
 
 def append_order_files(spark: SparkSession, store: TableStore, order_lines: DataFrame, order_files: DataFrame) -> DataFrame:
@@ -107,9 +124,9 @@ def append_order_files(spark: SparkSession, store: TableStore, order_lines: Data
     Rejects of the new files are written beside them.
     """
     ledger = store.read_all_versions(LEDGER, LEDGER_SCHEMA)
-    new_files = order_files.join(ledger.select("file_name"), "file_name", "left_anti")
+    new_files = not_withdrawn(store, order_files.join(ledger.select("file_name"), "file_name", "left_anti"), "order_files")
     if not new_files.isEmpty():
-        parsed = store.replace(orders_json.parse_order_files(new_files), PARSED)
+        parsed = store.commit_version(orders_json.parse_order_files(new_files), PARSED)
         records = orders_json.order_elements(parsed).where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
         existing = order_line_table(store, order_lines)
         store.commit_version(merge.new_order_lines(existing, records), APPENDED)
@@ -120,7 +137,34 @@ def append_order_files(spark: SparkSession, store: TableStore, order_lines: Data
 
 def order_rejects(store: TableStore) -> DataFrame:
     """All order-file rejects written so far, each once even if a file was parsed twice."""
-    return store.read_all_versions(ORDER_REJECTS, REJECT_SCHEMA).dropDuplicates(["file_name", "record_index", "reason"])
+    rejects = not_withdrawn(store, store.read_all_versions(ORDER_REJECTS, REJECT_SCHEMA), "order_files")
+    return rejects.dropDuplicates(["file_name", "record_index", "reason"])
+
+
+def withdraw_files(store: TableStore, order_lines: DataFrame, faulty: Mapping[str, DataFrame]) -> None:
+    """List files as withdrawn, by landing source, and keep the order lines that other files bring too.
+
+    ``faulty`` maps a landing source to a table with the `file_name` of each faulty file; they need not have been
+    loaded yet. An order line is saved under the first file that brings it. If that file is withdrawn, the line is
+    taken again from the saved records of the remaining files. Withdrawing a file twice changes nothing, and a
+    withdrawal that stopped partway is completed by running it again.
+    """
+    named = [files.select(F.lit(source).alias("source"), "file_name") for source, files in faulty.items()]
+    listed = store.read_all_versions(WITHDRAWN, WITHDRAWN_SCHEMA)
+    new = reduce(DataFrame.union, named).distinct().join(listed, ["source", "file_name"], "left_anti")
+    if not new.isEmpty():
+        store.commit_version(new, WITHDRAWN)
+
+    if store.latest_version(PARSED) is None:
+        return
+    appended = store.read_all_versions(APPENDED, LINE_SCHEMA)
+    lost = appended.join(_withdrawn(store, "order_files", "source_file"), "source_file", "left_semi").select(*ORDER_LINE_COLUMNS)
+    parsed = not_withdrawn(store, store.read_all_versions(PARSED, orders_json.PARSED_SCHEMA), "order_files")
+    records = orders_json.order_elements(parsed).where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
+    same = reduce(lambda a, b: a & b, [records[c].eqNullSafe(lost[c]) for c in ORDER_LINE_COLUMNS])
+    found = merge.new_order_lines(order_line_table(store, order_lines), records.join(lost, same, "left_semi"))
+    if not found.isEmpty():
+        store.commit_version(found, APPENDED)
 
 
 def update_profit_summary(
@@ -138,12 +182,13 @@ def update_profit_summary(
     ``v`` of the totals covers the first ``v`` appended versions; the first one
     saved covers the stored lines too. A run resumes where the last one
     stopped, and no line counts twice. The totals belong to one state of the
-    stored lines: when these change, new totals are built from all lines.
+    stored lines: when these change or files are withdrawn, new totals are
+    built from all lines.
     Names and categories are joined to the totals on each run, so changes of
     customers and products show in the summary.
     """
     lines = append_order_files(spark, store, order_lines, order_files)
-    name = f"{PROFIT_TOTALS}_{rows_state(order_lines.select(*ORDER_LINE_COLUMNS))}"
+    name = f"{PROFIT_TOTALS}_{rows_state(order_lines.select(*ORDER_LINE_COLUMNS))}_{len(store.versions(WITHDRAWN))}"
     appended = store.versions(APPENDED)
     if store.latest_version(name) is None:
         store.commit_version(enrich.profit_totals(cleaning.raw_order_lines(lines)), name, version=len(appended))
@@ -155,19 +200,25 @@ def update_profit_summary(
     return store.replace(summary, summary_name)
 
 
+def _progress(store: TableStore) -> TableStore:
+    """Where the landing run keeps what it has read from files."""
+    return TableStore(store.spark, f"{store.root}/progress")
+
+
 def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Merge landing files into the stored tables, then audit, build both layers and the reports.
 
     Returns (table_name, row_count) for every table written. Running again
     with no new files gives the same tables and decodes no file again: what
     was read from each file is kept in the folder ``progress`` beside the tables.
+    Files withdrawn by :func:`landing_files_withdrawal` have no part in any table.
     """
     store = batch.store_for(spark, settings)
-    progress = TableStore(spark, f"{store.root}/progress")
+    progress = _progress(store)
     tables = dict(settings.tables)
     books, lists, order_files = (read_source(spark, settings.landing[name]) for name in LANDING_SOURCE_NAMES)
 
-    grid = decoded_once(progress, books, workbooks.workbook_grid, "workbook_grid")
+    grid = not_withdrawn(progress, decoded_once(progress, books, workbooks.workbook_grid, "workbook_grid"), "customer_workbooks")
     stored = read_in_stored_order(spark, settings.sources["customers"])
     customers = store.replace(merge.customer_upsert(stored, workbooks.grid_rows(grid)), tables["customers_merged"])
     store.replace(workbooks.grid_rejects(grid), tables["customer_workbook_rejects"])
@@ -175,7 +226,7 @@ def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame
     def classified(files: DataFrame) -> DataFrame:
         return price_lists.classified(price_lists.all_csv_records(files))
 
-    rows = decoded_once(progress, lists, classified, "price_list_records")
+    rows = not_withdrawn(progress, decoded_once(progress, lists, classified, "price_list_records"), "product_files")
     stored = read_in_stored_order(spark, settings.sources["products"])
     products = store.replace(merge.product_upsert(stored, price_lists.product_rows(rows)), tables["products_merged"])
     store.replace(price_lists.rejected_records(rows), tables["product_csv_rejects"])
@@ -183,7 +234,8 @@ def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame
     lines = append_order_files(spark, progress, read_source(spark, settings.sources["order_lines"]), order_files)
     lines = store.replace(lines, tables["order_lines_loaded"])
     store.replace(order_rejects(progress), tables["order_json_rejects"])
-    store.replace(progress.read_all_versions(LEDGER, LEDGER_SCHEMA), tables["loaded_order_files"])
+    loaded = not_withdrawn(progress, progress.read_all_versions(LEDGER, LEDGER_SCHEMA), "order_files")
+    store.replace(loaded, tables["loaded_order_files"])
 
     frames = {"customers": customers, "products": products, "order_lines": lines}
     report = quality.quality_report(spark, [quality.AuditInput(rules, frames[rules.name]) for rules in SALES_SOURCES])
@@ -192,6 +244,19 @@ def landing_to_reports_run(spark: SparkSession, settings: Settings) -> DataFrame
     return batch.row_counts(spark, store, tables, BATCH_TABLES + LANDING_TABLES)
 
 
+def landing_files_withdrawal(spark: SparkSession, settings: Settings, faulty: Mapping[str, DataFrame]) -> DataFrame:
+    """Take loaded files back and bring every table and report up to date; returns the profit summary.
+
+    ``faulty`` is as in :func:`withdraw_files`. Afterwards all tables of :func:`landing_to_reports_run` hold what they
+    would hold had these files never arrived: customers and products have the values of the latest remaining file,
+    or else the stored ones, and lines that a remaining file also brings stay. Later runs pass over the files.
+    """
+    store = batch.store_for(spark, settings)
+    withdraw_files(_progress(store), read_source(spark, settings.sources["order_lines"]), faulty)
+    landing_to_reports_run(spark, settings)
+    return store.read(settings.tables["profit_summary"])
+
+
 def profit_restatement(
     store: TableStore,
     order_lines: DataFrame,
