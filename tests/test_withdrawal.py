@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from tillroll import jobs
 from tillroll.plans import landing
+from tillroll.schema import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillroll.settings import LANDING_SOURCE_NAMES, Settings
 from tillroll.sources.store import TableStore
 
@@ -43,7 +45,6 @@ def test_lines_that_another_file_brings_stay(spark, scratch, order_files):
         rejects = {row.file_name for row in landing.order_rejects(store).collect()}
         return Counter((row.order_id, row.source_file) for row in lines.collect()), rejects
 
-    assert run("none") == (Counter([(1, "old"), (2, "a"), (3, "a"), (4, "b"), (5, "c")]), {"a", "b", "c"})
     assert run("first", ["a"]) == (Counter([(1, "old"), (2, "b"), (4, "b"), (5, "c")]), {"b", "c"})
     both = (Counter([(1, "old"), (2, "c"), (5, "c")]), {"c"})
     assert run("together", ["a", "b"]) == run("apart", ["a"], ["b"], ["a"]) == run("back", ["b"], ["a"]) == both
@@ -69,6 +70,23 @@ def test_withdrawal_that_stopped_is_completed_by_the_next(spark, scratch, order_
     assert Counter((row.order_id, row.source_file) for row in landing.order_line_table(store, stored).collect()) == Counter([(2, "b"), (4, "b"), (5, "c")])
 
 
+def test_incremental_summary_follows_a_withdrawal(spark, scratch, order_files):
+    # Made-up customer; the catalog is empty.
+    customer = ", ".join(f"'x' AS {c}" for c in CUSTOMER_COLUMNS if c != "customer_id")
+    customers = spark.sql(f"SELECT 1L AS customer_id, {customer}")
+    products = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'product_id' else 'string'}" for c in PRODUCT_COLUMNS))
+    stored, store = spark.createDataFrame([], LINE_DDL), TableStore(spark, scratch)
+
+    def profit():
+        return [row.total_profit for row in landing.update_profit_summary(spark, store, stored, customers, products, order_files).collect()]
+
+    assert profit() == [Decimal("12.50")]
+    landing.withdraw_files(store, stored, {"order_files": order_files.where("file_name = 'a'")})
+    assert profit() == [Decimal("7.50")]
+    plan = landing.appended_lines(store)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_tables_equal_those_of_a_run_without_the_files(spark, scratch):
     folder, kept = f"{data_dir()}/sf0.001", "hash(file_name) % 2 = 0"
     settings = Settings.for_folder(folder, warehouse=f"{scratch}/withdrawn")

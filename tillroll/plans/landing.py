@@ -83,6 +83,8 @@ def _withdrawn(store: TableStore, source: str, column: str) -> DataFrame:
 
 def not_withdrawn(store: TableStore, rows: DataFrame, source: str, column: str = "file_name") -> DataFrame:
     """The rows whose file, named in `column`, has not been withdrawn from that landing source."""
+    if store.latest_version(WITHDRAWN) is None:
+        return rows  # spares a join that would shuffle all rows
     return rows.join(_withdrawn(store, source, column), column, "left_anti").select(*rows.columns)
 
 
