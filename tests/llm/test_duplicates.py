@@ -15,6 +15,7 @@ from tillroll.llm.repeated_passages import remove_repeated_passages
 from tillroll.llm.repeated_strings import maximal_repeats, remove_repeated_strings
 from tillroll.llm.packing import pack
 from tillroll.llm.similar_vectors import TREES, _forest, _sort_in, similar_vectors
+from tillroll.llm.storage import Steps
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,6 +95,20 @@ def test_whole_characters_leave_valid_text(documents):
         bytes(row.kept).decode()
 
 
+def test_texts_of_pieces_are_gone_before_all_pieces_are_joined(documents, monkeypatch):
+    save, jobs, held = Steps.save, [], set()
+
+    def recorded(self, df, name):
+        if name == "repeated-pieces":
+            held.update(*jobs)
+        jobs.append(self.paths)
+        return save(self, df, name)
+
+    monkeypatch.setattr(Steps, "save", recorded)
+    remove_repeated_strings(documents)
+    assert held == {"pieces", "distinct-pieces", "partial-repeats"}
+
+
 def test_maximal_repeats_have_all_occurrences():
     shared, inner = bytes(range(65, 125)), bytes(range(70, 122))
     pieces = [b"1" + shared + b"x", b"2" + shared + b"y", b"3" + inner + b"!"]

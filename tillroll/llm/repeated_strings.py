@@ -51,9 +51,13 @@ def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False
     steps.drop("document-seeds")
     pieces = cut.select("doc_id", F.explode(F.arrays_zip("seeds", "piece_keys")).alias("piece"))
     pieces = pieces.select("doc_id", F.col("piece.seeds").alias("seed"), F.col("piece.piece_keys").alias("piece_key"))
-    holders = steps.save(pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first")), "distinct-pieces")
-    copied = pieces.join(holders, ["seed", "piece_key"]).where("doc_id > first").select("doc_id", "piece_key", F.lit(-1).cast("long").alias("windows"))
-    repeated = copied.union(_repeats_of_different_pieces(steps, holders, texts))
+    holders = steps.save(pieces.groupBy("seed", "piece_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "distinct-pieces")
+    # Saved on its own, so that the texts of pieces are gone before all pieces are shuffled again.
+    partly = steps.save(_repeats_of_different_pieces(steps, holders, texts), "partial-repeats")
+    steps.drop("contested-keys", "contested-pieces")
+    several = holders.where("first < last").select("seed", "piece_key", "first")
+    copied = pieces.join(several, ["seed", "piece_key"]).where("doc_id > first").select("doc_id", "piece_key", F.lit(-1).cast("long").alias("windows"))
+    repeated = copied.union(partly)
     repeated = repeated.groupBy("doc_id", "piece_key").agg(F.bit_or("windows").alias("windows"))
     repeated = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("piece_key", "windows"))).alias("found"))
     repeated = saved(repeated.select("doc_id", "found.piece_key", "found.windows"), "repeated-pieces")
