@@ -93,3 +93,10 @@ def test_companions_agree_with_report(spark, inputs):
     assert counts[("order_lines", "quantity")] == (5, 1) and counts[("customers", "customer_id")] == (1, 1)
     approx = {r.source: r.approx_unique_ids for r in quality.approx_quality_report(inputs).collect()}
     assert approx == {"customers": 3.0, "products": 3.0, "order_lines": 2.0}
+
+
+def test_keys_are_gathered_before_they_become_text(spark, inputs):
+    plan = quality.quality_report(spark, inputs)._jdf.queryExecution().optimizedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "collect_list(" in line]
+    assert gathered
+    assert not any("collect_list(CASE WHEN" in line and "THEN cast(" in line for line in gathered)

@@ -68,6 +68,11 @@ def missing_columns(df: DataFrame | None, required: Sequence[str]) -> list[str]:
     return [c for c in required if c not in present]
 
 
+def _key_texts(wanted: Column) -> Column:
+    """All wanted keys as sorted text. One task gathers them, so they become text, which is larger, only there."""
+    return F.sort_array(F.collect_list(F.when(wanted, F.col("_key"))).cast("array<string>"))
+
+
 def _per_key(df: DataFrame, rules: SourceRules) -> DataFrame:
     """Group by key: row count, NULL count per required column, any NULL at all."""
     null_flags = {c: F.col(c).isNull() for c in rules.required}
@@ -107,11 +112,10 @@ def _report_row(spark: SparkSession, audit: AuditInput) -> DataFrame:
     if not checked:
         # Some required column is missing: NULL checks are skipped, key figures still run.
         nulls_df = df.select(F.col(rules.key).alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
-        key_text = F.col("_key").cast("string")
         return nulls_df.agg(
             F.sum("_rows").alias("total_rows"),
             F.count("_key").alias("unique_ids"),
-            F.sort_array(F.collect_list(F.when(F.col("_rows") > 1, key_text))).alias("duplicate_ids"),
+            _key_texts(F.col("_rows") > 1).alias("duplicate_ids"),
         ).select(
             F.lit(rules.name).alias("source"),
             F.lit(True).alias("file_exists"),
@@ -125,13 +129,12 @@ def _report_row(spark: SparkSession, audit: AuditInput) -> DataFrame:
         )
 
     per_key = _per_key(df, rules)
-    key_text = F.col("_key").cast("string")
     totals = per_key.agg(
         F.sum("_rows").alias("total_rows"),
         F.count("_key").alias("unique_ids"),
         *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in rules.required],
-        F.sort_array(F.collect_list(F.when(F.col("_has_null"), key_text))).alias("ids_with_missing_values"),
-        F.sort_array(F.collect_list(F.when(F.col("_rows") > 1, key_text))).alias("duplicate_ids"),
+        _key_texts(F.col("_has_null")).alias("ids_with_missing_values"),
+        _key_texts(F.col("_rows") > 1).alias("duplicate_ids"),
     )
     null_counts = [F.coalesce(F.col(f"_null_{c}"), F.lit(0)).cast("bigint") for c in rules.required]
     null_columns = F.filter(
