@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import sentence
+from tillroll.llm import repeated_strings
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.repeated_passages import remove_repeated_passages
@@ -109,6 +110,24 @@ def test_texts_of_pieces_are_gone_before_all_pieces_are_joined(documents, monkey
     assert held == {"pieces", "distinct-pieces", "partial-repeats"}
 
 
+def test_only_strings_found_again_are_sorted(monkeypatch):
+    shared, inner = bytes(range(65, 125)), bytes(range(70, 122))
+    pieces = [b"1" + shared + b"xx", b"2" + shared + b"yy", b"3" + inner + b"!"]
+    sorted_strings = []
+
+    def recorded(pieces, owner, place):
+        sorted_strings.extend(pieces[k][at : at + 50] for k, at in zip(owner, place, strict=True))
+        return maximal_repeats(pieces, owner, place)
+
+    monkeypatch.setattr(repeated_strings, "maximal_repeats", recorded)
+    found = repeated_strings._scan(pa.table({"first": [1, 2, 3], "piece_key": [10, 20, 30], "piece": pieces}))
+    assert order(sorted_strings) == order([shared[k : k + 50] for k in range(11)] * 2 + [inner[k : k + 50] for k in range(3)])
+    assert found.to_pylist() == [
+        {"doc_id": 2, "piece_key": 20, "windows": sum(1 << k for k in range(1, 12))},
+        {"doc_id": 3, "piece_key": 30, "windows": sum(1 << k for k in range(1, 4))},
+    ]
+
+
 def test_maximal_repeats_have_all_occurrences():
     shared, inner = bytes(range(65, 125)), bytes(range(70, 122))
     pieces = [b"1" + shared + b"x", b"2" + shared + b"y", b"3" + inner + b"!"]

@@ -148,6 +148,8 @@ def _scan(table: pa.Table) -> pa.Table:
     sizes = np.array([len(piece) - LEAST_BYTES + 1 for piece in pieces])
     owner = np.repeat(np.arange(len(pieces)), sizes)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    several = _found_again(pieces, owner, place)
+    owner, place = owner[several], place[several]
     reach = np.zeros(len(owner), np.int64)
     for depth, occurrences in maximal_repeats(pieces, owner, place):
         held = docs[owner[occurrences]]
@@ -162,6 +164,15 @@ def _scan(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs[found], "piece_key": table["piece_key"].to_numpy()[found], "windows": windows[found].view(np.int64)})
 
 
+def _found_again(pieces: list[bytes], owner: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which suffixes start with 50 bytes that another one starts with too; only those need sorting."""
+    lengths = np.array([len(piece) for piece in pieces])
+    starts = (np.cumsum(lengths) - lengths)[owner] + place
+    hashes = hashing.span_hashes(np.frombuffer(b"".join(pieces), np.uint8), starts, starts + LEAST_BYTES)
+    _, same, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return counts[same] > 1
+
+
 def maximal_repeats(pieces: list[bytes], owner: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Length and all occurrences of each maximal repeat among the given suffixes.
 
