@@ -92,3 +92,18 @@ def test_sorted_reports_are_in_order(spark):
     top = reports.top_customers_by_profit(reports.profit_by_customer(summary)).collect()
     assert [r.rank for r in top] == list(range(1, 11))
     assert [r.total_profit for r in top] == profits[:10]
+
+
+def test_raw_lines_of_an_order_stay_together_without_repeats(spark):
+    """Made-up lines: five of each order, two of them equal, some without ids or price."""
+    rows = [(k % 40 or None, k % 7 or None, place, "1/2/2024", 1, None if k % 5 else 0.5) for k in range(120) for place in (1, 2, 3, None, None)]
+    ddl = "order_id long, customer_id long, product_id long, order_date string, quantity long, price double"
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = cleaning.raw_order_lines(spark.createDataFrame(rows, ddl).repartition(5)).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert Counter(tuple(row)[:-1] for row in found) == Counter(set(rows))
+    parts = {(row.order_id, row.customer_id, row.part) for row in found}
+    assert len(parts) == len({row[:2] for row in rows}) and len({part for *_, part in parts}) > 1
