@@ -131,6 +131,8 @@ def test_restatement_splits_the_change_by_cause(spark, scratch):
     result = landing.profit_restatement(TableStore(spark, scratch), lines, new, (customers, products[0]), (customers, products[1]))
     money = {(r.year, r.category): tuple(None if v is None else int(v) for v in tuple(r)[2:]) for r in result.collect()}
     assert money == {(2024, "Office"): (10, 0, 0, 10), (2024, "Kitchen"): (7, 21, -28, None), (2024, "Table"): (None, 0, 28, 28), (None, "Unknown"): (None, 0, 0, None)}
+    # Customers and products are joined to the totals once as stored and once as merged.
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 4
 
 
 def test_column_profile_counts_nulls_and_estimates_distinct_values(spark):

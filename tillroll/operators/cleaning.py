@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import clean_name
@@ -37,15 +37,20 @@ def raw_order_lines(order_lines: DataFrame) -> DataFrame:
 
     Exact re-deliveries and re-sent copies (same values, later load time)
     collapse to one line; the loader's source_file and loaded_at are dropped.
+    """
+    return first_of_equal_lines(conform(order_lines, {c: ORDER_LINE_TYPES[c] for c in ORDER_LINE_COLUMNS}), F.lit(0))
+
+
+def first_of_equal_lines(order_lines: DataFrame, order: Column) -> DataFrame:
+    """Of lines with equal business columns, NULL equal to NULL, the first one in the given order.
 
-    Lines are dealt out by order, so an order's lines stay side by side. That compresses them better, here and in
-    whatever is saved, and later sums by order or customer find most of their lines in one task. Equal lines are
-    then found by sorting, which needs less memory than a hash table of all lines.
+    Lines are dealt out by order id, customer and date, so an order's lines stay side by side. That compresses them
+    better, here and in whatever is saved, and later sums by order or customer find most of their lines in one task.
+    Equal lines are then found by sorting, which needs less memory than a hash table of all lines.
     """
-    types = {c: ORDER_LINE_TYPES[c] for c in ORDER_LINE_COLUMNS}
-    lines = conform(order_lines, types).repartition("order_id", "customer_id", "order_date")
-    place = F.row_number().over(Window.partitionBy(*ORDER_LINE_COLUMNS).orderBy(F.lit(0)))
-    return lines.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*ORDER_LINE_COLUMNS).orderBy(order))
+    dealt = order_lines.repartition("order_id", "customer_id", "order_date")
+    return dealt.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def unknown_name_customers(raw_customer_rows: DataFrame) -> DataFrame:

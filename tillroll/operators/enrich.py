@@ -161,16 +161,17 @@ def profit_totals(lines: DataFrame, *more_keys: str) -> DataFrame:
     )
 
 
-def summary_of_totals(totals: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """The profit summary from totals by id; the same rows as from the lines themselves."""
+def attributed_totals(totals: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Totals by id with customer name, category and sub-category, repeated as the lines themselves would be."""
     return (
         totals.join(raw_customers.select("customer_id", "customer_name").where("customer_id IS NOT NULL"), "customer_id", "left")
         .join(raw_products.select("product_id", "category", "sub_category").where("product_id IS NOT NULL"), "product_id", "left")
-        .groupBy(
-            "year",
-            F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
-            F.coalesce("sub_category", F.lit(UNKNOWN_SUB_CATEGORY)).alias("sub_category"),
-            "customer_name",
-        )
-        .agg(F.sum("profit").cast(SUM_TYPE).alias("total_profit"))
+        .withColumn("category", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)))
+        .withColumn("sub_category", F.coalesce("sub_category", F.lit(UNKNOWN_SUB_CATEGORY)))
     )
+
+
+def summary_of_totals(totals: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """The profit summary from totals by id; the same rows as from the lines themselves."""
+    named = attributed_totals(totals, raw_customers, raw_products)
+    return named.groupBy("year", "category", "sub_category", "customer_name").agg(F.sum("profit").cast(SUM_TYPE).alias("total_profit"))

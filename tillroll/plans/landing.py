@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,23 +275,23 @@ def profit_restatement(
     changes always add up to the whole.
 
     The lines are summed once, per year, customer and product, with the stored
-    ones apart. Each state of the report is then built from these totals, and
-    the states are grouped rather than joined: a missing year or category
-    matches itself.
+    ones apart. These totals are joined once to the stored and once to the
+    merged tables. The results are grouped rather than joined: a missing year or
+    category matches itself.
     """
     lines = order_lines.select(*ORDER_LINE_COLUMNS, F.lit(True).alias("published"))
     lines = lines.unionByName(new_lines.select(*ORDER_LINE_COLUMNS, F.lit(False).alias("published")))
-    once = lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.max("published").alias("published"))
+    once = cleaning.first_of_equal_lines(lines, F.desc("published"))
     totals = store.replace(enrich.profit_totals(once, "published"), "restated_totals")
 
-    def report(state: str, totals: DataFrame, dimensions: tuple[DataFrame, DataFrame]) -> DataFrame:
+    def report(dimensions: tuple[DataFrame, DataFrame], **profits: Column) -> DataFrame:
         customers, products = dimensions
-        summary = enrich.summary_of_totals(totals, cleaning.raw_customers(customers), cleaning.raw_products(products))
-        return summary.groupBy("year", "category").agg(F.sum("total_profit").alias("profit")).withColumn("state", F.lit(state))
+        named = enrich.attributed_totals(totals, cleaning.raw_customers(customers), cleaning.raw_products(products))
+        return named.groupBy("year", "category").agg(*(F.sum(profit).alias(name) for name, profit in profits.items()))
 
-    states = report("published", totals.where("published"), stored)
-    states = states.union(report("with_lines", totals, stored)).union(report("current", totals, merged))
-    profit = {name: F.sum(F.when(F.col("state") == name, F.col("profit"))) for name in ("published", "with_lines", "current")}
+    before = report(stored, published=F.when(F.col("published"), F.col("profit")), with_lines=F.col("profit"))
+    states = before.unionByName(report(merged, current=F.col("profit")), allowMissingColumns=True)
+    profit = {name: F.sum(name) for name in ("published", "with_lines", "current")}
     known = {name: F.coalesce(column, F.lit(0)) for name, column in profit.items()}
     return states.groupBy("year", "category").agg(
         profit["published"].cast(enrich.SUM_TYPE).alias("published_profit"),
