@@ -86,6 +86,42 @@ def test_training_goes_on_until_the_likelihood_stops_rising(spark, monkeypatch):
     test_model_beats_word_counts_on_held_out_texts(spark)
 
 
+def test_training_that_starts_with_some_blocks_covers_all(spark, monkeypatch):
+    """Made-up texts of two languages, the second only in blocks that training doesn't start with."""
+    draw = np.random.default_rng(4)
+    rows = [(k, " ".join(f"{'ab'[k % 40 > 20]}{word}" for word in draw.integers(0, 300, 60)), k % 40 in (3, 23)) for k in range(800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartitionByRange(40, F.col("doc_id") % 40)
+    monkeypatch.setattr(text_likelihood, "FIRST_BLOCKS", 4)
+    found = score_texts(frame).where("held_out")
+    model, base, known, tokens = found.agg(F.sum("score"), F.sum("base_score"), F.sum("n_known"), F.sum("n_tokens")).first()
+    assert known == tokens == 40 * 61 and model > base + 0.2 * tokens
+
+
+def test_words_take_no_rows_of_their_own_in_training(spark):
+    rows = [(k, sentence(k, 3000), False) for k in range(12)]
+    texts = spark.createDataFrame(rows, "row long, text string, held_out boolean").withColumn("doc_id", F.col("row")).repartition(3)
+    blocks = texts.mapInArrow(text_likelihood._blocks, text_likelihood.BLOCK)
+    assert text_likelihood._counted(blocks, 5).count() <= 3 * 5
+
+
+def test_expected_counts_equal_sums_over_paths():
+    draw = np.random.default_rng(5)
+    model = hidden_markov.Model(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T)
+    sequences = [np.array(row) for row in ([1], [0, 3, 2, 2], [2, 1, 0], [3, 0, 1, 1, 2, 0, 3, 2, 1, 0])]
+    start, step, emit, likelihood = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3)), 0.0
+    for sequence in sequences:
+        paths = np.array(list(np.ndindex(*[3] * len(sequence))))
+        chance = model.start[paths[:, 0]] * np.prod(model.step[paths[:, :-1], paths[:, 1:]], axis=1) * np.prod(model.emit[sequence, paths], axis=1)
+        likelihood += math.log10(chance.sum())
+        chance /= chance.sum()
+        np.add.at(start, paths[:, 0], chance)
+        np.add.at(step, (paths[:, :-1], paths[:, 1:]), chance[:, None])
+        np.add.at(emit, (sequence[None, :], paths), chance[:, None])
+    found = hidden_markov.expected_counts(model, sequences)
+    for value, expected in zip(found, (start, step, emit, likelihood), strict=True):
+        assert np.allclose(value, expected, atol=1e-4)
+
+
 def test_forward_recursion_equals_sum_over_paths():
     draw = np.random.default_rng(2)
     start, step, emit = draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3).T

@@ -5,8 +5,9 @@ own expected count in each latent state, in a table that grows with the corpus.
 spread over the states as those of all words with the same last three bytes are, so a rare word leans on words
 like it. Latent states settle on languages and styles, and so tell more than word counts alone.
 
-Texts are held in blocks with a list of their distinct words, so that even the commonest word takes part in a
-join only once for each block.
+Texts are held in blocks, each with a list of its distinct words, and words are dealt out to parts by their hash. In a
+round of training, a block sends every part one row with the counts of all its words there. The part adds up each
+word's counts and sends every block one row with the sums. So no word takes rows of its own, however common it is.
 """
 
 from __future__ import annotations
@@ -27,26 +28,36 @@ from tillroll.sources.tables import read_source
 STATES, ENDINGS = 8, 1024
 #: Starting values come from so many rounds over about so many documents.
 FIRST_DOCUMENTS, FIRST_ROUNDS = 800, 15
+#: If there are enough blocks, training begins with one in so many of them.
+FIRST_BLOCKS = 16
 #: Rounds over all documents go on until their log likelihood rises by no more than this share of it.
 LEAST_RISE = 1e-4
 #: Tokens of a block, and those whose states are held at once in training; a longer text is a block and is learned in parts.
 BLOCK_TOKENS = 400_000
+#: A part has about so many words, each counted once for every block that has it.
+PART_WORDS = 500_000
 #: Expected counts are whole multiples of 1 / UNIT: most are 0 then and compress well, and sums don't depend on their order.
 UNIT = 1024
 
 #: Rows of totals: one for each ending, then the end of a text, first states, changes from each state, and the likelihood.
 END, START, STEP = ENDINGS, ENDINGS + 1, ENDINGS + 2
 LIKELIHOOD = STEP + STATES
-AMOUNTS = [f"state_{k}" for k in range(STATES)]
+#: Their columns: an expected count for each state, then tokens and distinct words.
+TOTALS = [*(f"state_{k}" for k in range(STATES)), "tokens", "words"]
+#: Where blocks send what belongs to no word.
+NO_PART = -1
+
 BLOCK = "block long, held_out boolean, doc_ids array<long>, lengths array<long>, symbols binary, words array<long>, endings binary"
-COUNTS = "total_row int, word long, n long, " + ", ".join(f"{name} long" for name in AMOUNTS)
+SENT = "part int, block long, words binary, endings binary, n binary, amounts binary"
+SUMS = "block long, part int, n binary, shares binary, totals binary"
 
 
 class Parameters(NamedTuple):
     """What all words share.
 
     Those are the probabilities of first and next states, how each ending spreads over states, the sums of all
-    smoothed counts by state, and the end's expected counts by state and plain count.
+    smoothed counts by state, the end's expected counts by state and plain count, and how many tokens and distinct
+    ones there are.
     """
 
     start: np.ndarray
@@ -55,6 +66,22 @@ class Parameters(NamedTuple):
     sums: np.ndarray
     end: np.ndarray
     ends: int
+    tokens: int
+    distinct: int
+
+
+class FirstStates(NamedTuple):
+    """How the words of a sample, in order of their hashes, and all endings spread over states."""
+
+    words: np.ndarray
+    shares: np.ndarray
+    spread: np.ndarray
+
+    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        shares = self.spread[endings]
+        _, here, there = np.intersect1d(words, self.words, assume_unique=True, return_indices=True)
+        shares[here] = self.shares[there]
+        return shares
 
 
 def documents_by_likelihood(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,23 +100,15 @@ def score_texts(documents: DataFrame) -> DataFrame:
     has an end only. Without any training row, every token is unknown.
     """
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out")
-    steps = Steps(documents.sparkSession)
+    spark = documents.sparkSession
+    steps = Steps(spark)
     blocks = steps.save(numbered.mapInArrow(_blocks, BLOCK), "text-blocks")
-    training = blocks.where("NOT held_out")
-    counts = steps.save(
-        training.select("symbols", "words", "endings").mapInArrow(_count, "total_row int, word long, n long")
-        .groupBy("total_row", "word").agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    sizes = np.zeros((ENDINGS + 1, 2), np.int64)
-    for row in counts.groupBy("total_row").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        sizes[row.total_row] = row.n, row.words
-    tokens, distinct = sizes.sum(axis=0).tolist()
-
-    states, parameters = _train(steps, training, counts, sizes)
-    steps.drop("word-counts")
-    unknown = float(np.log10(tokens + distinct + 1))
-    scored = _with_words(blocks, states).applyInArrow(
+    texts, words = blocks.agg(F.sum(F.when(~F.col("held_out"), F.size("lengths"))), F.sum(F.size("words"))).first()
+    parts = max(spark.sparkContext.defaultParallelism, (words or 0) // PART_WORDS)
+
+    sums, parameters = _train(steps, blocks, texts or 0, parts)
+    unknown = float(np.log10(parameters.tokens + parameters.distinct + 1))
+    scored = _with_sums(blocks, sums).applyInArrow(
         lambda found, block: _score(found, block, parameters),
         "doc_id long, held_out boolean, n_tokens long, n_known long, log_words double, score double",
     )
@@ -98,7 +117,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.lit(parameters.tokens).cast("long").alias("train_tokens"),
         (F.col("log_words") - F.col("n_tokens") * unknown).alias("base_score"),
         "score",
     )
@@ -145,50 +164,173 @@ def _block(held_out: bool | None, texts: list[tuple]) -> pa.RecordBatch:
         pa.array([held_out], pa.bool_()),
         pa.array([doc_ids], longs),
         pa.array([lengths + 1], longs),
-        pa.array([symbols.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+        pa.array([_packed(symbols)], pa.binary()),
         pa.array([distinct.view(np.int64)], longs),
         pa.array([endings.tobytes()], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["block", "held_out", "doc_ids", "lengths", "symbols", "words", "endings"])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed rows of numbers, after their size: all first bytes of the rows, then all second ones, ..."""
+    values = np.ascontiguousarray(values)
+    data = values.view(np.uint8).reshape(len(values), values.strides[0]).T.tobytes()
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _size(packed: bytes) -> int:
+    return int.from_bytes(packed[:8])
+
+
+def _unpacked(packed: bytes, kind: type, width: int = 1) -> np.ndarray:
+    """The rows of `width` numbers each, one after the other."""
+    row = np.dtype(kind).itemsize * width
+    data = np.frombuffer(pa.decompress(packed[8:], _size(packed), "zstd"), np.uint8).reshape(row, _size(packed) // row)
+    return np.ascontiguousarray(data.T).reshape(-1).view(kind)
+
+
 def _symbols(stored: pa.BinaryScalar) -> np.ndarray:
-    """Symbols from all their first bytes, then all their second ones, ..."""
-    return np.ascontiguousarray(np.frombuffer(stored.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+    return _unpacked(stored.as_py(), np.int32)
 
 
 def _sequences(symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(symbols, np.cumsum(lengths)[:-1])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for symbols, words, endings in zip(batch["symbols"], batch["words"], batch["endings"], strict=True):
-            words = np.append(words.values.to_numpy(), 0)
-            columns = [np.frombuffer(endings.as_buffer(), np.uint16).astype(np.int32), words, np.bincount(_symbols(symbols))]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["total_row", "word", "n"])
+def _values(column: pa.ChunkedArray, kind: type, width: int = 1) -> np.ndarray:
+    """The numbers in all packed values of a column."""
+    return np.concatenate([_unpacked(packed, kind, width) for packed in column.to_pylist()])
+
+
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One packed value for the rows from each bound to the next."""
+    return pa.array([_packed(values[begin:end]) for begin, end in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
 
 
-def _train(steps: Steps, training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, Parameters]:
-    """Baum-Welch over all blocks until the likelihood stops rising, from starting values that a sample gives.
+def _train(steps: Steps, blocks: DataFrame, texts: int, parts: int) -> tuple[DataFrame, Parameters]:
+    """Baum-Welch over all blocks until the likelihood stops rising.
 
-    Returns each word's expected counts by state, and what all words share.
+    A sample of texts gives starting values. Many blocks get better ones from training with some of them first, so
+    that fewer rounds over all are needed. Returns the expected counts by state for the words of each block, and what
+    all words share.
     """
-    states, totals = _first_states(steps, training, counts, sizes)
-    parameters = _parameters(states, totals, sizes)
+    training = blocks.where("NOT held_out")
+    first, shared = _first_states(training, texts)
+    chosen = ~F.col("held_out") & (F.pmod(F.xxhash64("block"), F.lit(FIRST_BLOCKS)) == 0)
+    some, others = blocks.where(chosen), blocks.where(~F.coalesce(chosen, F.lit(False)))
+    number, some_texts = some.agg(F.count("*"), F.sum(F.size("lengths"))).first()
+    if number < 2:
+        return _rounds(steps, blocks, _summed(steps, _counted(blocks, parts), first), shared, texts, parts)[:2]
+    sums, parameters, totals = _rounds(steps, some, _summed(steps, _counted(some, parts), first), shared, some_texts, parts)
+    counted = _counted(others, parts).unionByName(_expected(some, sums, parameters, parts).where(F.col("part") != NO_PART))
+    first = FirstStates(first.words[:0], first.shares[:0], parameters.spread)
+    return _rounds(steps, blocks, _summed(steps, counted, first), totals[END:, :STATES] * (texts / some_texts), texts, parts)[:2]
+
+
+def _rounds(steps: Steps, blocks: DataFrame, sums: DataFrame, shared: np.ndarray, texts: int, parts: int) -> tuple[DataFrame, Parameters, np.ndarray]:
+    """Rounds over these blocks until their likelihood stops rising; `shared` are the first totals of what isn't a word."""
+    totals = _totals(sums)
+    totals[END:, :STATES] = shared
+    parameters = _parameters(totals, texts)
     before, rises = -np.inf, True
     while rises:
-        states = _expected(steps, training, states, parameters)
-        parameters = _parameters(states, totals, sizes)
+        sums = _summed(steps, _expected(blocks, sums, parameters, parts))
+        totals = _totals(sums)
+        parameters = _parameters(totals, texts)
         now = totals[LIKELIHOOD, 0]
         before, rises = now, now - before > LEAST_RISE * abs(now)
-    return states, parameters
+    return sums, parameters, totals
+
+
+def _counted(blocks: DataFrame, parts: int) -> DataFrame:
+    """What each block counts without a model."""
+    return blocks.mapInArrow(lambda batches: _count(batches, parts), SENT)
+
+
+def _expected(blocks: DataFrame, sums: DataFrame, parameters: Parameters, parts: int) -> DataFrame:
+    """What each block counts under the model so far."""
+    return _with_sums(blocks, sums).applyInArrow(lambda found, block: _learn(found, block, parameters, parts), SENT)
+
 
+def _to_parts(block: int, words: np.ndarray, endings: np.ndarray, n: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Table:
+    """One row for each part with what a block has counted for its words there, in order of their hashes."""
+    order = np.argsort(words)
+    found, first = np.unique(((words[order] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), return_index=True)
+    bounds = np.append(first, len(words))
+    columns = [_binaries(values[order], bounds) for values in (words, endings, n.astype(np.int32), amounts.astype(np.float32))]
+    return pa.table([found.astype(np.int32), np.full(len(found), block), *columns], ["part", "block", "words", "endings", "n", "amounts"])
 
-def _expected(steps: Steps, training: DataFrame, states: DataFrame, parameters: Parameters) -> DataFrame:
-    """Expected counts summed over all blocks."""
-    found = _with_words(training, states).applyInArrow(lambda found, block: _learn(found, block, parameters), COUNTS)
-    return steps.save(found.groupBy("total_row", "word").agg(*(F.sum(name).alias(name) for name in ("n", *AMOUNTS))), "word-states")
+
+def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Plain counts of words."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block = pa.Table.from_batches([batch.slice(row, 1)])
+            words, endings, n = _word_counts(block)
+            yield from _to_parts(block["block"][0].as_py(), words, endings, n, np.zeros((len(words), STATES)), parts).to_batches()
+
+
+def _word_counts(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct words, their endings and how often training sees them, which is never in texts held out."""
+    words = block["words"][0].values.to_numpy().view(np.uint64)
+    endings = np.frombuffer(block["endings"][0].as_buffer(), np.uint16)[:-1]
+    trained = block["held_out"][0].as_py() is False
+    return words, endings, np.bincount(_symbols(block["symbols"][0]))[:-1] * trained
+
+
+def _summed(steps: Steps, sent: DataFrame, first: FirstStates | None = None) -> DataFrame:
+    """For each block and part, the sums over all blocks for the words that the block has there; and totals."""
+    return steps.save(sent.groupBy("part").applyInArrow(lambda found: _add_up(found, first), SUMS), "word-states")
+
+
+def _add_up(found: pa.Table, first: FirstStates | None) -> pa.Table:
+    """Add up a part's counts.
+
+    Before a round, plain counts are spread over states: as the rows without them say, and the `first` states.
+    """
+    totals = np.zeros((LIKELIHOOD + 1, len(TOTALS)))
+    if found["part"][0].as_py() == NO_PART:
+        totals[END:, :STATES] = _values(found["amounts"], np.float64, STATES).reshape(found.num_rows, -1, STATES).sum(axis=0)
+        return pa.table([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), *[pa.nulls(1, pa.binary())] * 2, pa.array([totals.tobytes()])], ["block", "part", "n", "shares", "totals"])
+
+    words, row, place = np.unique(_values(found["words"], np.uint64), return_index=True, return_inverse=True)
+    endings = _values(found["endings"], np.uint16)[row]
+    n = np.bincount(place, _values(found["n"], np.int32))
+    amounts = np.stack([np.bincount(place, state) for state in _values(found["amounts"], np.float32, STATES).reshape(-1, STATES).T], axis=1)
+    if first:
+        amounts = amounts / UNIT + first.of(words, endings)
+        amounts = np.rint(amounts * (n / amounts.sum(axis=1))[:, None] * UNIT)
+    for column, values in enumerate([*amounts.T, n, n > 0]):
+        totals[:END, column] = np.bincount(endings, values, ENDINGS)
+
+    shares = (amounts / np.maximum(amounts.sum(axis=1, keepdims=True), 1)).astype(np.float16)
+    ends = np.cumsum([_size(packed) // 8 for packed in found["words"].to_pylist()])
+    bounds = np.concatenate([[0], ends, ends[-1:]])  # the row of totals has no words
+    columns = [
+        pa.array([*found["block"].to_pylist(), None], pa.int64()),
+        pa.array([*found["part"].to_pylist(), None], pa.int32()),
+        _binaries(n.astype(np.int64)[place], bounds),
+        _binaries(shares[place], bounds),
+        pa.array([*[None] * found.num_rows, totals.tobytes()]),
+    ]
+    return pa.table(columns, ["block", "part", "n", "shares", "totals"])
+
+
+def _totals(sums: DataFrame) -> np.ndarray:
+    """Totals over all parts, with expected counts in whole tokens."""
+    rows = sums.select("totals").where("totals IS NOT NULL").mapInArrow(_total_rows, "row int, " + ", ".join(f"{name} double" for name in TOTALS))
+    totals = np.zeros((LIKELIHOOD + 1, len(TOTALS)))
+    for row in rows.groupBy("row").agg(*(F.sum(name) for name in TOTALS)).collect():
+        totals[row.row] = row[1:]
+    totals[:, :STATES] /= UNIT
+    return totals
+
+
+def _total_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for totals in batch["totals"]:
+            values = np.frombuffer(totals.as_buffer()).reshape(-1, len(TOTALS))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (np.arange(len(values), dtype=np.int32), *values.T)], ["row", *TOTALS])
 
 
 def _sample(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
@@ -204,38 +346,29 @@ def _sample(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(columns, ["words", "endings"])
 
 
-def _first_states(steps: Steps, training: DataFrame, counts: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Spread each word's count over states as a sample does, or as the sample does with its ending.
-
-    Returns them with the expected counts of ends, first states and state changes.
-    """
-    share = FIRST_DOCUMENTS / max(int(sizes[END, 0]), 1)
+def _first_states(training: DataFrame, texts: int) -> tuple[FirstStates, np.ndarray]:
+    """How a sample's words spread over states, and its expected counts of ends, first states and state changes."""
+    share = FIRST_DOCUMENTS / max(texts, 1)
     chosen = training.select("block", "lengths", "symbols", "words", "endings").mapInArrow(lambda batches: _sample(batches, share), "words binary, endings binary").collect()
-    texts = [np.frombuffer(row.words, np.int64) for row in chosen]
+    found_words = [np.frombuffer(row.words, np.uint64) for row in chosen]
     endings = np.concatenate([np.empty(0, np.uint16), *(np.frombuffer(row.endings, np.uint16) for row in chosen)])
-    words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_index=True, return_inverse=True, return_counts=True)
+    words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found_words]), return_index=True, return_inverse=True, return_counts=True)
     endings = endings[first]
     totals = np.full((LIKELIHOOD + 1, STATES), 1 / STATES)
     totals[LIKELIHOOD] = 0
     emit = np.empty((0, STATES))
-    if texts:
-        texts = _sequences(symbols, np.array([len(text) for text in texts]))
+    if chosen:
+        sequences = _sequences(symbols, np.array([len(text) for text in found_words]))
         noise = np.random.default_rng(3).gamma(2, 1, (len(words), STATES))
         found = Model(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), noise * n[:, None] * 1e4 / n.sum())
         for _ in range(FIRST_ROUNDS):
-            found = hidden_markov.summed(_counts(hidden_markov.estimated(found, n / n.sum()), texts))
+            found = hidden_markov.summed(_counts(hidden_markov.estimated(found, n / n.sum()), sequences))
         np.add.at(totals, endings, found.emit)
         totals[START], totals[STEP:LIKELIHOOD] = found.start, found.step
         emit = found.emit + _spread(totals)[endings]
     spread = _spread(totals)
-    totals[END] = sizes[END, 0] * spread[END]
-
-    spark = counts.sparkSession
-    by_ending = spark.createDataFrame(pa.table([np.arange(END), *spread[:END].T], ["total_row", *AMOUNTS]))
-    by_word = spark.createDataFrame(pa.table([words, *(emit / emit.sum(axis=1, keepdims=True)).T], ["word", *AMOUNTS]))
-    amounts = [F.round(F.col("n") * F.coalesce(by_word[name], by_ending[name]) * UNIT).cast("long").alias(name) for name in AMOUNTS]
-    states = counts.where(F.col("total_row") < END).join(F.broadcast(by_ending), "total_row").join(F.broadcast(by_word), "word", "left")
-    return steps.save(states.select("total_row", "word", "n", *amounts), "word-states"), totals
+    totals[END] = texts * spread[END]
+    return FirstStates(words, emit / emit.sum(axis=1, keepdims=True), spread), totals[END:]
 
 
 def _spread(totals: np.ndarray) -> np.ndarray:
@@ -245,30 +378,18 @@ def _spread(totals: np.ndarray) -> np.ndarray:
     return spread / spread.sum(axis=1, keepdims=True)
 
 
-def _parameters(states: DataFrame, totals: np.ndarray, sizes: np.ndarray) -> Parameters:
-    """Bring the totals up to date and smooth them: each known word, and one unknown word of each ending, counts once more."""
-    totals[:END] = 0
-    for row in states.groupBy("total_row").agg(*(F.sum(name).alias(name) for name in AMOUNTS)).collect():
-        totals[row.total_row] = np.array(row[1:]) / UNIT
-    spread = _spread(totals)
-    sums = totals[: END + 1].sum(axis=0) + np.append(sizes[:END, 1] + 1, 1) @ spread
-    start, step = totals[START] + 1, totals[STEP:LIKELIHOOD] + 1
-    return Parameters(start / start.sum(), step / step.sum(axis=1, keepdims=True), spread, sums, totals[END].copy(), int(sizes[END, 0]))
+def _parameters(totals: np.ndarray, texts: int) -> Parameters:
+    """Smooth the totals: each known word, and one unknown word of each ending, counts once more."""
+    amounts, (tokens, distinct) = totals[:, :STATES], totals[:END, STATES:].sum(axis=0)
+    spread = _spread(amounts)
+    sums = amounts[: END + 1].sum(axis=0) + np.append(totals[:END, -1] + 1, 1) @ spread
+    start, step = amounts[START] + 1, amounts[STEP:LIKELIHOOD] + 1
+    return Parameters(start / start.sum(), step / step.sum(axis=1, keepdims=True), spread, sums, amounts[END], texts, int(tokens) + texts, int(distinct) + (texts > 0))
 
 
-def _with_words(blocks: DataFrame, states: DataFrame):
+def _with_sums(blocks: DataFrame, sums: DataFrame):
     """Each block together with what is known of its words."""
-    places = blocks.select(F.col("block").alias("holder"), F.posexplode("words").alias("place", "word"))
-    known = states.where(F.col("total_row") < END).select("word", "n", *AMOUNTS).mapInArrow(_packed, "word long, n long, low long, high long")
-    return places.join(known, "word").drop("word").groupBy("holder").cogroup(blocks.groupBy("block"))
-
-
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's shares of the states as eight 16-bit numbers."""
-    for batch in batches:
-        amounts = np.stack([batch[name].to_numpy() for name in AMOUNTS], axis=1)
-        low, high = (amounts / amounts.sum(axis=1, keepdims=True)).astype(np.float16).view(np.int64).T
-        yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(low), pa.array(high)], ["word", "n", "low", "high"])
+    return sums.where("block IS NOT NULL").drop("totals").groupBy("block").cogroup(blocks.groupBy("block"))
 
 
 def _known(found: pa.Table, block: pa.Table, parameters: Parameters) -> tuple[Model, np.ndarray, list[np.ndarray]]:
@@ -278,23 +399,27 @@ def _known(found: pa.Table, block: pa.Table, parameters: Parameters) -> tuple[Mo
     counts[-1] = parameters.ends
     emit[-1] += parameters.end
     if found.num_rows:
-        places, n = found["place"].to_numpy(), found["n"].to_numpy()
-        shares = np.stack([found["low"].to_numpy(), found["high"].to_numpy()], axis=1).view(np.float16).astype(np.float64)
+        found = found.sort_by("part")
+        places = np.argsort(block["words"][0].values.to_numpy().view(np.uint64))
+        n, shares = _values(found["n"], np.int64), _values(found["shares"], np.float16, STATES).reshape(-1, STATES).astype(np.float64)
         counts[places] = n
-        emit[places] += shares * (n / shares.sum(axis=1))[:, None]
+        emit[places] += shares * (n / np.maximum(shares.sum(axis=1), 0.5))[:, None]
     return Model(parameters.start, parameters.step, emit / parameters.sums), counts, _sequences(_symbols(block["symbols"][0]), block["lengths"][0].values.to_numpy())
 
 
-def _learn(found: pa.Table, block: pa.Table, parameters: Parameters) -> pa.Table:
-    """The block's expected counts of words, first states and state changes, and its likelihood."""
+def _learn(found: pa.Table, block: pa.Table, parameters: Parameters, parts: int) -> pa.Table:
+    """The block's expected counts of words, and of ends, first states and state changes, with its likelihood."""
+    number = block["block"][0].as_py()
+    words, endings, n = _word_counts(block)
+    if block["held_out"][0].as_py() is not False:
+        return _to_parts(number, words, endings, n, np.zeros((len(words), STATES)), parts)
     model, _, texts = _known(found, block, parameters)
     counts = hidden_markov.summed(_counts(model, texts))
-    rows = np.concatenate([np.frombuffer(block["endings"][0].as_buffer(), np.uint16), np.arange(START, LIKELIHOOD + 1)]).astype(np.int32)
-    more = np.zeros(len(rows) - len(counts.emit), np.int64)
-    words = np.concatenate([block["words"][0].values.to_numpy(), [0], more])
-    n = np.concatenate([np.bincount(np.concatenate(texts)), more])
-    amounts = np.rint(np.vstack([counts.emit, counts.start, counts.step, np.full(STATES, counts.likelihood)]) * UNIT).astype(np.int64)
-    return pa.table([rows, words, n, *amounts.T], ["total_row", "word", "n", *AMOUNTS])
+    amounts = np.rint(counts.emit * UNIT)
+    others = np.rint(np.vstack([counts.emit[-1], counts.start, counts.step, np.full(STATES, counts.likelihood)]) * UNIT)
+    sent = _to_parts(number, words, endings, n, amounts[:-1], parts)
+    no_part = [pa.array([NO_PART], pa.int32()), pa.array([number]), *[pa.nulls(1, pa.binary())] * 3, pa.array([_packed(others)])]
+    return pa.concat_tables([sent, pa.table(no_part, sent.schema.names)])
 
 
 def _counts(model: Model, sequences: list[np.ndarray]) -> Iterator[Model]:
