@@ -113,25 +113,35 @@ def enrich_order_lines(lines: DataFrame, raw_customers: DataFrame, raw_products:
 
     Only the three customer columns and three product columns needed are
     joined, so a small dimension is broadcast by adaptive execution and a
-    large one is joined by key with skewed keys split at run time.
+    large one is joined by key with skewed keys split at run time. Such joins
+    move every line, so dates and prices are converted before them, which
+    makes lines smaller, and names, the longest texts, are joined last.
     """
     customers = raw_customers.select("customer_id", "customer_name", "country").where(F.col("customer_id").isNotNull())
     products = raw_products.select("product_id", "category", "sub_category").where(F.col("product_id").isNotNull())
-    price = order_price(F.col("price"))
+    typed = lines.select(
+        *keep,
+        "order_id",
+        "customer_id",
+        "product_id",
+        day_first_date(F.col("order_date")).alias("order_date"),
+        "quantity",
+        order_price(F.col("price")).alias("price"),
+    )
     return (
-        lines.join(customers, "customer_id", "left")
-        .join(products, "product_id", "left")
+        typed.join(products, "product_id", "left")
+        .join(customers, "customer_id", "left")
         .select(
             *keep,
             "order_id",
-            day_first_date(F.col("order_date")).alias("order_date"),
+            "order_date",
             "quantity",
-            price.alias("price"),
+            "price",
             "customer_name",
             "country",
             F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
             F.coalesce(F.col("sub_category"), F.lit(UNKNOWN_SUB_CATEGORY)).alias("sub_category"),
-            (price * F.col("quantity")).cast(SUM_TYPE).alias("profit"),
+            (F.col("price") * F.col("quantity")).cast(SUM_TYPE).alias("profit"),
         )
     )
 

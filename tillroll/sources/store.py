@@ -149,7 +149,7 @@ class TableStore:
             latest = self.latest_version(name)
             version = 0 if latest is None else latest + 1
         target = self.version_path(name, version)
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(target, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(target)
 
     # -- file system ------------------------------------------------------
