@@ -71,7 +71,7 @@ class Parameters(NamedTuple):
 
 
 class FirstStates(NamedTuple):
-    """How the words of a sample, in order of their hashes, and all endings spread over states."""
+    """How the words of a sample, and all endings, spread over states."""
 
     words: np.ndarray
     shares: np.ndarray
@@ -350,9 +350,9 @@ def _first_states(training: DataFrame, texts: int) -> tuple[FirstStates, np.ndar
     """How a sample's words spread over states, and its expected counts of ends, first states and state changes."""
     share = FIRST_DOCUMENTS / max(texts, 1)
     chosen = training.select("block", "lengths", "symbols", "words", "endings").mapInArrow(lambda batches: _sample(batches, share), "words binary, endings binary").collect()
-    found_words = [np.frombuffer(row.words, np.uint64) for row in chosen]
+    found_words = [np.frombuffer(row.words, np.int64) for row in chosen]
     endings = np.concatenate([np.empty(0, np.uint16), *(np.frombuffer(row.endings, np.uint16) for row in chosen)])
-    words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found_words]), return_index=True, return_inverse=True, return_counts=True)
+    words, first, symbols, n = np.unique(np.concatenate([np.empty(0, np.int64), *found_words]), return_index=True, return_inverse=True, return_counts=True)
     endings = endings[first]
     totals = np.full((LIKELIHOOD + 1, STATES), 1 / STATES)
     totals[LIKELIHOOD] = 0
@@ -368,7 +368,7 @@ def _first_states(training: DataFrame, texts: int) -> tuple[FirstStates, np.ndar
         emit = found.emit + _spread(totals)[endings]
     spread = _spread(totals)
     totals[END] = texts * spread[END]
-    return FirstStates(words, emit / emit.sum(axis=1, keepdims=True), spread), totals[END:]
+    return FirstStates(words.view(np.uint64), emit / emit.sum(axis=1, keepdims=True), spread), totals[END:]
 
 
 def _spread(totals: np.ndarray) -> np.ndarray:
