@@ -55,12 +55,13 @@ def profit_by_customer(summary: DataFrame) -> DataFrame:
     """Per customer name: distinct sub-categories bought and rounded total profit.
 
     Sorted by profit, highest first and NULL last, ties by name. The default
-    sub-category label counts as one sub-category.
+    sub-category label counts as one sub-category. Labels are gathered as one
+    short set per name, so a name's rows are joined up before they are moved.
     """
     return (
         summary.groupBy("customer_name")
         .agg(
-            F.count_distinct("sub_category").alias("total_sub_categories"),
+            F.size(F.collect_set("sub_category")).cast("bigint").alias("total_sub_categories"),
             F.round(F.sum("total_profit"), 2).cast(SUM_TYPE).alias("total_profit"),
         )
         .orderBy(*_by_customer_order())

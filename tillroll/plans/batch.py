@@ -57,7 +57,10 @@ def write_enriched_layer(store: TableStore, tables: dict, raw: dict[str, DataFra
         "enriched_products": store.replace(enrich.enriched_products(products, lines), tables["enriched_products"]),
         "enriched_orders": store.replace(enrich.enriched_orders(lines, customers, products), tables["enriched_orders"]),
     }
-    out["profit_summary"] = store.replace(enrich.profit_summary(out["enriched_orders"]), tables["profit_summary"])
+    # Kept together by name, the summary's rows shrink to few before reports by customer move them. Ranges also go by
+    # category, so that a name with very many lines is spread over several tasks.
+    by_name = out["enriched_orders"].repartitionByRange("customer_name", "category", "sub_category")
+    out["profit_summary"] = store.replace(enrich.profit_summary(by_name), tables["profit_summary"])
     return out
 
 
