@@ -51,6 +51,15 @@ def test_lines_that_another_file_brings_stay(spark, scratch, order_files):
     assert run("all", ["a", "b", "c"]) == (Counter([(1, "old")]), set())
 
 
+def test_stored_lines_are_compared_only_if_other_files_bring_lost_ones(spark, scratch, order_files, monkeypatch):
+    store = TableStore(spark, scratch)
+    stored = spark.createDataFrame([], landing.LINE_SCHEMA)
+    landing.append_order_files(spark, store, stored, order_files)
+    monkeypatch.setattr(landing.merge, "new_order_lines", lambda *_: pytest.fail("all order lines were compared"))
+    landing.withdraw_files(store, stored, {"order_files": order_files})
+    assert landing.appended_lines(store).isEmpty()
+
+
 def test_withdrawal_that_stopped_is_completed_by_the_next(spark, scratch, order_files):
     stored, store = spark.createDataFrame([], LINE_DDL), TableStore(spark, scratch)
     landing.append_order_files(spark, store, stored, order_files)

@@ -59,6 +59,8 @@ REJECT_SCHEMA = T.StructType(
 )
 
 APPENDED = "order_lines_appended"
+BROUGHT_AGAIN = "withdrawn_lines_in_other_files"
+KEPT_LINES = "withdrawn_lines_kept"
 LEDGER = "loaded_order_files"
 ORDER_REJECTS = "order_json_rejects"
 PARSED = "parsed_order_files"
@@ -164,7 +166,11 @@ def withdraw_files(store: TableStore, order_lines: DataFrame, faulty: Mapping[st
     parsed = not_withdrawn(store, store.read_all_versions(PARSED, orders_json.PARSED_SCHEMA), "order_files")
     records = orders_json.order_elements(parsed).where("valid").select("file_name", "arrived_at", "record_index", *ORDER_LINE_COLUMNS)
     same = reduce(lambda a, b: a & b, [records[c].eqNullSafe(lost[c]) for c in ORDER_LINE_COLUMNS])
-    found = merge.new_order_lines(order_line_table(store, order_lines), records.join(lost, same, "left_semi"))
+    # Few lines come from several files. They are saved, so that the large table is read only if there are any, and once.
+    brought_again = store.replace(records.join(lost, same, "left_semi"), BROUGHT_AGAIN)
+    if brought_again.isEmpty():
+        return
+    found = store.replace(merge.new_order_lines(order_line_table(store, order_lines), brought_again), KEPT_LINES)
     if not found.isEmpty():
         store.commit_version(found, APPENDED)
 
